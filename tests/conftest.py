@@ -81,6 +81,9 @@ def _same(a, b) -> bool:
         if math.isnan(a) or math.isnan(b):
             return math.isnan(a) and math.isnan(b)
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-7)
+    if isinstance(a, datetime.datetime) and isinstance(b, datetime.datetime):
+        # times computed from fitted lines may differ in the last microsecond
+        return abs((a - b).total_seconds()) <= 1e-3
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
     return a == b
