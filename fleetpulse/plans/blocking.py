@@ -95,7 +95,7 @@ def blocking_chains(spark: SparkSession, folder: str) -> DataFrame:
     return chains(clean_sessions(Store(spark, folder).session_snapshots))
 
 
-CHAINS_SQL = f"""WITH RECURSIVE s AS ({SESSIONS_SQL}),
+_CHAIN_CTES = f"""s AS ({SESSIONS_SQL}),
 walk AS (
     SELECT server_id, captured_at, session_id AS start, blocker AS cur, 1 AS depth, [session_id] AS path, false AS cyc
     FROM s WHERE blocker IS NOT NULL
@@ -105,13 +105,19 @@ walk AS (
     FROM walk w JOIN s n ON n.server_id = w.server_id AND n.captured_at = w.captured_at AND n.session_id = w.cur
     WHERE n.blocker IS NOT NULL AND NOT w.cyc
 ),
-last AS (SELECT *, row_number() OVER (PARTITION BY server_id, captured_at, start ORDER BY depth DESC) AS rn FROM walk)
-SELECT l.server_id, l.captured_at, l.start AS session_id, b.blocker,
-       CASE WHEN l.cyc THEN NULL ELSE l.cur END AS head, CAST(CASE WHEN l.cyc THEN NULL ELSE l.depth END AS INTEGER) AS depth,
-       l.cyc AS in_cycle, CASE WHEN l.cyc THEN NULL ELSE h.login_name END AS head_login
-FROM last l JOIN s b ON b.server_id = l.server_id AND b.captured_at = l.captured_at AND b.session_id = l.start
-LEFT JOIN s h ON h.server_id = l.server_id AND h.captured_at = l.captured_at AND h.session_id = l.cur
-WHERE l.rn = 1"""
+last AS (SELECT *, row_number() OVER (PARTITION BY server_id, captured_at, start ORDER BY depth DESC) AS rn FROM walk),
+ch AS (
+    SELECT l.server_id, l.captured_at, l.start AS session_id, b.blocker,
+           CASE WHEN l.cyc THEN NULL ELSE l.cur END AS head,
+           CAST(CASE WHEN l.cyc THEN NULL ELSE l.depth END AS INTEGER) AS depth,
+           l.cyc AS in_cycle, CASE WHEN l.cyc THEN NULL ELSE h.login_name END AS head_login
+    FROM last l JOIN s b ON b.server_id = l.server_id AND b.captured_at = l.captured_at AND b.session_id = l.start
+    LEFT JOIN s h ON h.server_id = l.server_id AND h.captured_at = l.captured_at AND h.session_id = l.cur
+    WHERE l.rn = 1
+)"""
+
+CHAINS_SQL = f"""WITH RECURSIVE {_CHAIN_CTES}
+SELECT * FROM ch"""
 
 
 def episodes(sessions: DataFrame, chain_rows: DataFrame, gap_minutes: int = 10) -> DataFrame:
@@ -161,6 +167,29 @@ def deadlock_cycles(spark: SparkSession, folder: str) -> DataFrame:
     return cycles(clean_sessions(Store(spark, folder).session_snapshots))
 
 
+EPISODES_SQL = f"""WITH RECURSIVE {_CHAIN_CTES},
+cap AS (SELECT server_id, captured_at, count(*) AS blocked, max(wait_time_ms) AS mx, list(database_name) AS dbs
+        FROM s WHERE blocker IS NOT NULL GROUP BY ALL),
+g AS (SELECT *, sum(CASE WHEN prev IS NULL OR captured_at - prev > INTERVAL 10 MINUTE THEN 1 ELSE 0 END) OVER (
+          PARTITION BY server_id ORDER BY captured_at ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ep
+      FROM (SELECT *, lag(captured_at) OVER (PARTITION BY server_id ORDER BY captured_at) AS prev FROM cap)),
+e AS (SELECT server_id, ep, min(captured_at) AS episode_start, max(captured_at) AS episode_end, count(*) AS captures,
+             max(blocked) AS max_blocked, max(mx) AS max_wait_ms, list_sort(list_distinct(flatten(list(dbs)))) AS databases
+      FROM g GROUP BY server_id, ep)
+SELECT e.server_id, e.episode_start, e.episode_end, e.captures, e.max_blocked, e.max_wait_ms,
+       coalesce((SELECT list_sort(list_distinct(list(ch.head))) FROM ch WHERE ch.server_id = e.server_id
+                 AND ch.head IS NOT NULL AND ch.captured_at BETWEEN e.episode_start AND e.episode_end), []) AS heads,
+       e.databases
+FROM e"""
+
+
+TOP_LOGINS_SQL = f"""WITH RECURSIVE {_CHAIN_CTES},
+g AS (SELECT server_id, head_login, count(*) AS blocked_pairs, count(DISTINCT captured_at) AS captures,
+             max(depth) AS max_depth FROM ch WHERE NOT in_cycle AND head_login IS NOT NULL GROUP BY ALL)
+SELECT *, CAST(row_number() OVER (PARTITION BY server_id ORDER BY blocked_pairs DESC, head_login) AS INTEGER) AS rank
+FROM g"""
+
+
 def top_logins(chain_rows: DataFrame) -> DataFrame:
     """Logins heading the most blocking per server (blocked sessions, captures, deepest chain, rank)."""
     c = chain_rows.filter(~F.col("in_cycle") & F.col("head_login").isNotNull())

@@ -526,6 +526,15 @@ def volume_free_space_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return free_space_trend(_valid(Store(spark, folder), counter_ids=[FREE_SPACE]))
 
 
+FREE_SPACE_SQL = f"""WITH {READINGS},
+r AS (SELECT *, (epoch_us(collected_at) - epoch_us(TIMESTAMP '2026-03-02')) / 86400e6 AS t FROM readings WHERE counter_id = 16)
+SELECT server_id, instance, count(*) AS n, regr_slope(value, t) AS slope_pct_per_day, regr_intercept(value, t) AS intercept_pct,
+       CASE WHEN var_pop(value) > 0 THEN regr_r2(value, t) END AS r2, arg_max(value, (collected_at, sample_id)) AS last_value,
+       CASE WHEN regr_slope(value, t) < 0 THEN make_timestamp(CAST(epoch_us(TIMESTAMP '2026-03-02')
+            + (10 - regr_intercept(value, t)) / regr_slope(value, t) * 86400e6 AS BIGINT)) END AS low_at
+FROM r GROUP BY ALL HAVING count(*) >= 3"""
+
+
 # ---------------------------------------------------------------- baseline deviations
 
 def hourly_means(valid: DataFrame) -> DataFrame:

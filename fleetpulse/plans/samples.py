@@ -16,6 +16,7 @@ from fleetpulse.operators import readings as rd
 from fleetpulse.operators.sequence import with_neighbour
 from fleetpulse.operators.stats import exact_percentiles_compressed
 from fleetpulse.plans.counters import hourly_rollup, store_readings
+from fleetpulse.plans.sql import READINGS
 from fleetpulse.plans.tables import exists, overwrite_partitions, replace_table
 from fleetpulse.session import new_work_dir
 from fleetpulse.sources.schemas import COUNTER_SAMPLES
@@ -283,6 +284,19 @@ def resample_grid(readings: DataFrame, step_minutes: int = 15, max_age_minutes:
         F.when(ok, age.cast("double") / 1e6).alias("age_seconds"))
 
 
+GRID_SQL = f"""WITH {READINGS},
+g AS (SELECT * FROM readings WHERE kind = 'gauge'),
+last_per_time AS (SELECT server_id, counter_id, instance, collected_at, arg_max(value, sample_id) AS value FROM g GROUP BY ALL),
+span AS (SELECT server_id, counter_id, instance, time_bucket(INTERVAL 15 MINUTE, min(collected_at)) AS a,
+                time_bucket(INTERVAL 15 MINUTE, max(collected_at)) AS b FROM g GROUP BY ALL),
+grid AS (SELECT server_id, counter_id, instance, unnest(generate_series(a, b, INTERVAL 15 MINUTE)) AS grid_at FROM span)
+SELECT grid.server_id, grid.counter_id, grid.instance, grid.grid_at,
+       CASE WHEN grid.grid_at - l.collected_at <= INTERVAL 2 HOUR THEN l.value END AS value,
+       CASE WHEN grid.grid_at - l.collected_at <= INTERVAL 2 HOUR THEN (epoch_us(grid.grid_at) - epoch_us(l.collected_at)) / 1e6 END AS age_seconds
+FROM grid ASOF LEFT JOIN last_per_time l ON l.server_id = grid.server_id AND l.counter_id = grid.counter_id
+     AND l.instance = grid.instance AND l.collected_at <= grid.grid_at"""
+
+
 def series_resample_grid(spark: SparkSession, folder: str) -> DataFrame:
     return resample_grid(store_readings(Store(spark, folder), kinds=["gauge"]))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions import time as t
 from fleetpulse.operators.sequence import with_neighbour
-from fleetpulse.plans.samples import gaps
+from fleetpulse.plans.samples import GAPS_SQL, gaps
 from fleetpulse.plans.tables import append_new
 from fleetpulse.session import new_work_dir
 from fleetpulse.sources.tables import Store
@@ -173,3 +173,17 @@ def availability(samples: DataFrame, snapshots: DataFrame) -> DataFrame:
 def server_availability(spark: SparkSession, folder: str) -> DataFrame:
     s = Store(spark, folder)
     return availability(s.counter_samples, s.wait_snapshots)
+
+
+AVAILABILITY_SQL = f"""WITH g AS ({GAPS_SQL}),
+span AS (SELECT server_id, CAST(min(collected_at AT TIME ZONE 'UTC') AS DATE) AS a,
+                CAST(max(collected_at AT TIME ZONE 'UTC') AS DATE) AS b FROM counter_samples GROUP BY 1),
+days AS (SELECT server_id, CAST(unnest(generate_series(a, b, INTERVAL 1 DAY)) AS DATE) AS day FROM span),
+ov AS (SELECT d.server_id, d.day, sum(greatest(0, epoch_us(least(g.gap_end, d.day + INTERVAL 1 DAY))
+                                       - epoch_us(greatest(g.gap_start, CAST(d.day AS TIMESTAMP))))) / 1e6 AS s
+       FROM days d JOIN g ON g.server_id = d.server_id AND g.gap_start < d.day + INTERVAL 1 DAY AND g.gap_end > d.day
+       GROUP BY ALL),
+r AS (SELECT server_id, CAST(started_at AS DATE) AS day, count(*) AS n FROM ({RESTARTS_SQL}) WHERE is_restart GROUP BY ALL)
+SELECT d.server_id, d.day, coalesce(ov.s, 0.0) AS gap_seconds, 1 - coalesce(ov.s, 0.0) / 86400 AS availability,
+       coalesce(r.n, 0) AS restarts
+FROM days d LEFT JOIN ov USING (server_id, day) LEFT JOIN r USING (server_id, day)"""
