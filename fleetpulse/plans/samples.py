@@ -345,16 +345,12 @@ RETENTION_SQL = f"""SELECT * FROM ({CLEAN_SQL}) WHERE day >= DATE '2026-03-16'""
 ROLLUP_COLUMNS = ["server_id", "counter_id", "instance", "hour_start", "n", "min_value", "max_value", "mean_value"]
 
 
-def apply_rollup_load(spark: SparkSession, load: DataFrame, load_id: int, counters: DataFrame, readings_path: str,
-                      rollup_path: str) -> None:
-    """Merge one load of delivered samples into the hourly rollup.
-
-    1. The load's valid readings whose sample_id was not counted by an earlier load
-       are written to the readings table under ``load=<load_id>`` (that partition is
-       replaced, so reapplying the load writes the same rows).
-    2. The days the load touched are recomputed from the readings table and their
-       rollup partitions replaced.
-    A stop anywhere is repaired by applying the same load again.
+def record_new_readings(spark: SparkSession, load: DataFrame, load_id: int, counters: DataFrame,
+                        readings_path: str) -> DataFrame:
+    """Store the load's valid readings whose sample_id no earlier load counted, under ``load=<load_id>``.
+
+    That partition is replaced, so recording the same load again writes the same
+    rows.  Returns the recorded rows (checkpointed).
     """
     new = clean_samples(load, counters).withColumn("load", F.lit(load_id))
     if exists(spark, readings_path):
@@ -362,15 +358,31 @@ def apply_rollup_load(spark: SparkSession, load: DataFrame, load_id: int, counte
         new = new.join(seen, "sample_id", "left_anti")
     frozen = new.checkpoint(eager=True)
     overwrite_partitions(frozen, readings_path, ["day", "load"])
-    touched = frozen.select("day").distinct()
-    if touched.count() == 0:
-        return
-    counted = spark.read.parquet(readings_path).join(F.broadcast(touched), "day", "left_semi")
-    hourly = hourly_rollup(counted).withColumn(
-        "day", t.utc_date("hour_start"))
+    return frozen
+
+
+def refresh_rollup_days(spark: SparkSession, days: DataFrame, readings_path: str, rollup_path: str) -> None:
+    """Recompute the hourly rollup of the given days from the readings table and replace those day partitions."""
+    counted = spark.read.parquet(readings_path).join(F.broadcast(days), "day", "left_semi")
+    hourly = hourly_rollup(counted).withColumn("day", t.utc_date("hour_start"))
     overwrite_partitions(hourly.checkpoint(eager=True), rollup_path, ["day"])
 
 
+def apply_rollup_load(spark: SparkSession, load: DataFrame, load_id: int, counters: DataFrame, readings_path: str,
+                      rollup_path: str) -> int:
+    """Merge one load of delivered samples into the hourly rollup; returns how many readings it added.
+
+    New readings are recorded first (:func:`record_new_readings`), then the days
+    they touch are recomputed.  A stop anywhere is repaired by applying the same
+    load again; reapplying a load changes nothing.
+    """
+    new = record_new_readings(spark, load, load_id, counters, readings_path)
+    touched = new.select("day").distinct().checkpoint(eager=True)
+    if touched.count():
+        refresh_rollup_days(spark, touched, readings_path, rollup_path)
+    return new.count()
+
+
 def daily_loads(samples: DataFrame) -> list:
     """Boundaries of the daily ingestion ranges of a delivery (one small aggregate)."""
     days = samples.select(t.unix_day("ingested_at").alias("d")).distinct().orderBy("d").collect()
