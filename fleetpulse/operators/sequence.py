@@ -64,11 +64,10 @@ def with_neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str], col
         raise ValueError(direction)
     carry = carry.select(*keys, BUCKET, "_carry")
     withn = d.withColumn("_nb", local)
-    joined = withn.join(carry, [*keys, BUCKET], "left").withColumn("_nb", F.coalesce("_nb", "_carry"))
-    out = joined
-    for c in carried:
-        out = out.withColumn(prefix + c, F.col("_nb")[c])
-    return out.drop("_nb", "_carry", BUCKET)
+    joined = withn.join(carry, [*keys, BUCKET], "left")
+    nb = F.coalesce("_nb", "_carry")
+    kept = [c for c in df.columns]
+    return joined.select(*kept, *[nb[c].alias(prefix + c) for c in carried])
 
 
 def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column | str, out: str,

@@ -103,8 +103,8 @@ def start_counter_alerts(spark: SparkSession, landing: str, counters: DataFrame,
         touched = new.select(*SERIES).distinct()
         history = spark.read.parquet(readings_path).join(touched, SERIES, "left_semi").join(kinds, "counter_id")
         fired = al.sustained_runs(al.rule_applications(history, rules))
-        muted = al.muting(fired, windows)
-        fresh = al.with_recipient(al.kept_alerts(fired, muted, rules), rules).select(*ALERT_COLUMNS)
+        muted = al.muting(fired, windows, ("severity",))
+        fresh = al.with_recipient(al.kept_alerts(muted, rules), rules).select(*ALERT_COLUMNS)
         if exists(spark, alerts_path):
             kept = spark.read.parquet(alerts_path).join(touched, SERIES, "left_anti").select(*ALERT_COLUMNS)
             fresh = kept.unionByName(fresh)

@@ -76,7 +76,7 @@ def test_counter_alert_stream_equals_batch_chain(spark):
     every = spark.createDataFrame(hot + later + late, COUNTER_SAMPLES)
     r = c.rd.readings(every, _counters(spark))
     fired = al.sustained_runs(al.rule_applications(r, rules))
-    expected = al.with_recipient(al.kept_alerts(fired, al.muting(fired, windows), rules), rules)
+    expected = al.with_recipient(al.kept_alerts(al.muting(fired, windows, ("severity",)), rules), rules)
     got = _rows(jobs.alerts_table(spark, folder))
     assert got == _rows(expected.select(*jobs.ALERT_COLUMNS))
     assert {x[-1] for x in got} == {"ops@x.example"}
