@@ -17,7 +17,7 @@ from fleetpulse.functions import time as t
 from fleetpulse.operators import readings as rd
 from fleetpulse.operators.sequence import with_neighbour
 from fleetpulse.operators.stats import exact_percentiles, exact_percentiles_compressed, linear_fit
-from fleetpulse.plans.sql import RATES, READINGS
+from fleetpulse.plans.sql import CPU_READINGS, FREE_SPACE_READINGS, GAUGE_READINGS, RATES, READINGS
 from fleetpulse.sources.tables import Store
 
 SERIES = list(rd.SERIES)
@@ -46,6 +46,16 @@ def _valid(store: Store, **kw) -> DataFrame:
     return store_readings(store, **kw)
 
 
+def _own_readings(store: Store, kinds: list[str] | None = None, counter_ids: list[int] | None = None) -> DataFrame:
+    """Valid readings of some counters only, one per sample_id among *those* rows.
+
+    For reports defined on one counter (or one kind) alone: the restriction is
+    applied before the dedup, so a copy under another counter cannot hide a
+    reading, and the filter reaches the Parquet scan ahead of the shuffle.
+    """
+    return rd.readings(store.counter_samples, store.perf_counters, kinds, counter_ids)
+
+
 # ---------------------------------------------------------------- hourly rollup
 
 def hourly_rollup(valid: DataFrame) -> DataFrame:
@@ -270,10 +280,10 @@ def trailing_mean(valid: DataFrame, span_seconds: int = 3600) -> DataFrame:
 
 
 def rolling_mean(spark: SparkSession, folder: str) -> DataFrame:
-    return trailing_mean(_valid(Store(spark, folder), kinds=["gauge"]))
+    return trailing_mean(_own_readings(Store(spark, folder), kinds=["gauge"]))
 
 
-ROLLING_MEAN_SQL = f"""WITH {READINGS}
+ROLLING_MEAN_SQL = f"""WITH {GAUGE_READINGS}
 SELECT sample_id, server_id, counter_id, instance, collected_at, value,
        count(*) OVER w AS n, avg(value) OVER w AS mean_1h
 FROM readings WHERE kind = 'gauge'
@@ -297,10 +307,10 @@ def top_k(valid: DataFrame, k: int = 3) -> DataFrame:
 
 
 def top_k_samples(spark: SparkSession, folder: str) -> DataFrame:
-    return top_k(_valid(Store(spark, folder), counter_ids=[CPU]))
+    return top_k(_own_readings(Store(spark, folder), counter_ids=[CPU]))
 
 
-TOP_K_SQL = f"""WITH {READINGS}
+TOP_K_SQL = f"""WITH {CPU_READINGS}
 SELECT * FROM (
     SELECT server_id, CAST(row_number() OVER (PARTITION BY server_id ORDER BY value DESC, sample_id) AS INTEGER) AS rank,
            sample_id, collected_at, value
@@ -327,10 +337,10 @@ def cpu_histogram(valid: DataFrame, bins: int = 10, width: float = 10.0) -> Data
 
 
 def value_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return cpu_histogram(_valid(Store(spark, folder), counter_ids=[CPU]))
+    return cpu_histogram(_own_readings(Store(spark, folder), counter_ids=[CPU]))
 
 
-HISTOGRAM_SQL = f"""WITH {READINGS},
+HISTOGRAM_SQL = f"""WITH {CPU_READINGS},
 c AS (SELECT server_id, CAST(least(floor(value / 10), 9) AS INTEGER) AS bin FROM readings WHERE counter_id = 1),
 s AS (SELECT server_id, count(*) AS total FROM c GROUP BY 1),
 g AS (SELECT s.server_id, CAST(b.bin AS INTEGER) AS bin, s.total FROM s, range(10) AS b(bin))
@@ -348,10 +358,10 @@ def hour_of_week(valid: DataFrame) -> DataFrame:
 
 
 def hour_of_week_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return hour_of_week(_valid(Store(spark, folder), counter_ids=[CPU]))
+    return hour_of_week(_own_readings(Store(spark, folder), counter_ids=[CPU]))
 
 
-HOUR_OF_WEEK_SQL = f"""WITH {READINGS}
+HOUR_OF_WEEK_SQL = f"""WITH {CPU_READINGS}
 SELECT server_id, CAST(isodow(collected_at) AS INTEGER) AS weekday, CAST(hour(collected_at) AS INTEGER) AS hour,
        count(*) AS n, avg(value) AS mean_value, max(value) AS max_value
 FROM readings WHERE counter_id = 1 GROUP BY ALL"""
@@ -376,10 +386,10 @@ def week_over_week_of(valid: DataFrame) -> DataFrame:
 
 
 def week_over_week(spark: SparkSession, folder: str) -> DataFrame:
-    return week_over_week_of(_valid(Store(spark, folder), kinds=["gauge"]))
+    return week_over_week_of(_own_readings(Store(spark, folder), kinds=["gauge"]))
 
 
-WEEK_OVER_WEEK_SQL = f"""WITH {READINGS},
+WEEK_OVER_WEEK_SQL = f"""WITH {GAUGE_READINGS},
 d AS (SELECT server_id, counter_id, instance, CAST(collected_at AS DATE) AS day, avg(value) AS mean_value
       FROM readings WHERE kind = 'gauge' GROUP BY ALL)
 SELECT d.*, p.mean_value AS prev_mean,
@@ -464,10 +474,10 @@ def thresholds(valid: DataFrame, start: str = "2026-03-16 00:00:00", end: str =
 
 
 def suggested_thresholds(spark: SparkSession, folder: str) -> DataFrame:
-    return thresholds(_valid(Store(spark, folder), kinds=["gauge"]))
+    return thresholds(_own_readings(Store(spark, folder), kinds=["gauge"]))
 
 
-THRESHOLDS_SQL = f"""WITH {READINGS},
+THRESHOLDS_SQL = f"""WITH {GAUGE_READINGS},
 r AS (SELECT * FROM readings WHERE kind = 'gauge' AND collected_at >= TIMESTAMP '2026-03-16' AND collected_at < TIMESTAMP '2026-03-30'),
 p AS (SELECT server_id, counter_id, instance, count(*) AS n, quantile_cont(value, 0.995) AS p99_5 FROM r GROUP BY ALL HAVING count(*) >= 20)
 SELECT p.server_id, p.counter_id, p.instance, p.n, p.p99_5, p.p99_5 * 1.1 AS high_threshold,
@@ -489,10 +499,10 @@ def top_servers(valid: DataFrame, k: int = 10) -> DataFrame:
 
 
 def fleet_top_servers(spark: SparkSession, folder: str) -> DataFrame:
-    return top_servers(_valid(Store(spark, folder), counter_ids=[CPU]))
+    return top_servers(_own_readings(Store(spark, folder), counter_ids=[CPU]))
 
 
-TOP_SERVERS_SQL = f"""WITH {READINGS},
+TOP_SERVERS_SQL = f"""WITH {CPU_READINGS},
 p AS (SELECT CAST(collected_at AS DATE) AS day, server_id, quantile_cont(value, 0.95) AS p95, count(*) AS n
       FROM readings WHERE counter_id = 1 GROUP BY ALL)
 SELECT day, rank, server_id, p95, n FROM (
@@ -523,10 +533,10 @@ def free_space_trend(valid: DataFrame, origin: str = "2026-03-02 00:00:00", low:
 
 
 def volume_free_space_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return free_space_trend(_valid(Store(spark, folder), counter_ids=[FREE_SPACE]))
+    return free_space_trend(_own_readings(Store(spark, folder), counter_ids=[FREE_SPACE]))
 
 
-FREE_SPACE_SQL = f"""WITH {READINGS},
+FREE_SPACE_SQL = f"""WITH {FREE_SPACE_READINGS},
 r AS (SELECT *, (epoch_us(collected_at) - epoch_us(TIMESTAMP '2026-03-02')) / 86400e6 AS t FROM readings WHERE counter_id = 16)
 SELECT server_id, instance, count(*) AS n, regr_slope(value, t) AS slope_pct_per_day, regr_intercept(value, t) AS intercept_pct,
        CASE WHEN var_pop(value) > 0 THEN regr_r2(value, t) END AS r2, arg_max(value, (collected_at, sample_id)) AS last_value,

@@ -6,18 +6,32 @@ Times are turned into naive UTC timestamps (``AT TIME ZONE 'UTC'``) so results
 do not depend on the client's zone.
 """
 
-# Valid readings, one per sample_id (earliest copy), with the series instance.
-READINGS = """readings AS (
+def readings_cte(restrict: str = "") -> str:
+    """``readings`` CTE: valid rows, one per sample_id (earliest copy), with the series instance.
+
+    ``restrict`` (a condition on ``s`` = counter_samples, ``c`` = perf_counters)
+    limits the rows *before* copies are removed, for reports defined on some
+    counters only.
+    """
+    extra = f" AND ({restrict})" if restrict else ""
+    return f"""readings AS (
     SELECT sample_id, server_id, counter_id, instance, collected_at, value, kind FROM (
         SELECT s.sample_id, s.server_id, s.counter_id, coalesce(s.instance_name, '') AS instance,
                s.collected_at AT TIME ZONE 'UTC' AS collected_at, s.value, c.kind,
                row_number() OVER (PARTITION BY s.sample_id ORDER BY s.ingested_at, s.server_id, s.counter_id,
                    coalesce(s.instance_name, ''), s.collected_at, s.value) AS copy_no
         FROM counter_samples s JOIN perf_counters c ON c.counter_id = s.counter_id
-        WHERE s.value IS NOT NULL AND NOT isnan(s.value) AND NOT (c.kind = 'gauge' AND s.value < 0)
+        WHERE s.value IS NOT NULL AND NOT isnan(s.value) AND NOT (c.kind = 'gauge' AND s.value < 0){extra}
     ) WHERE copy_no = 1
 )"""
 
+
+# Valid readings of all counters, one per sample_id.
+READINGS = readings_cte()
+GAUGE_READINGS = readings_cte("c.kind = 'gauge'")
+CPU_READINGS = readings_cte("s.counter_id = 1")
+FREE_SPACE_READINGS = readings_cte("s.counter_id = 16")
+
 # Per-second rates of cumulative counters between consecutive readings of a series.
 RATES = """rates AS (
     SELECT sample_id, server_id, counter_id, instance, collected_at, prev_at AS prev_collected_at,
