@@ -1,0 +1,26 @@
+"""Size-checked broadcast for the small side of a join.
+
+Dimension tables (counter catalog, alert rules, lists of touched days) are
+normally tiny and are best shipped to every task.  A broadcast hint on a table
+that turns out to be large would instead pull it through the driver into every
+executor, so the hint is given only after counting, at most ``max_rows + 1``
+rows, that the table is within its bound.  Beyond the bound the join is left to
+the planner (shuffled sort-merge join, which adaptive execution may still turn
+into a broadcast from runtime sizes).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count hinted for broadcast; a few hundred bytes per row keeps the
+# broadcast table within tens of megabytes.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint if it holds at most ``max_rows`` rows, else ``df`` unchanged."""
+    if df.isStreaming:
+        return df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.operators.joins import broadcast_if_small
+
 SERIES = ("server_id", "counter_id", "instance")
 
 # Validation reasons, in the order they are checked.
@@ -27,7 +29,7 @@ def catalog_kinds(counters: DataFrame) -> DataFrame:
     The catalog is a fixed list of counter definitions (tens of rows, it does not
     grow with the fleet or time), so joins against it are broadcast.
     """
-    return F.broadcast(counters.select("counter_id", "kind", "base_counter_id"))
+    return broadcast_if_small(counters.select("counter_id", "kind", "base_counter_id"))
 
 
 def instance_of(col: str = "instance_name") -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions import time as t
 from fleetpulse.operators import readings as rd
+from fleetpulse.operators.joins import broadcast_if_small
 from fleetpulse.operators.sequence import with_neighbour
 from fleetpulse.operators.stats import exact_percentiles_compressed
 from fleetpulse.plans.counters import hourly_rollup, store_readings
@@ -83,7 +84,7 @@ def _merge_days(spark: SparkSession, new: DataFrame, path: str, columns: list[st
     if exists(spark, path):
         old = spark.read.parquet(path).select(*columns)
         touched = new.select("day").distinct()
-        old = old.join(F.broadcast(touched), "day", "left_semi").select(*columns)
+        old = old.join(broadcast_if_small(touched), "day", "left_semi").select(*columns)
         merged = dedup(new.unionByName(old)).select(*columns)
     else:
         merged = new
@@ -199,7 +200,7 @@ def unknown(samples: DataFrame, counters: DataFrame, inventory: DataFrame) -> Da
     first = _first_copies(samples.select("sample_id", "server_id", "counter_id", "instance_name", "collected_at",
                                          "value", "ingested_at"))
     servers = inventory.select("server_id").distinct().withColumn("_known_server", F.lit(True))
-    cat = F.broadcast(counters.select("counter_id").withColumn("_known_counter", F.lit(True)))
+    cat = broadcast_if_small(counters.select("counter_id").withColumn("_known_counter", F.lit(True)))
     j = first.join(servers, "server_id", "left").join(cat, "counter_id", "left")
     us, uc = F.col("_known_server").isNull(), F.col("_known_counter").isNull()
     reason = F.when(us & uc, "both").when(us, "unknown_server").otherwise("unknown_counter")
@@ -363,7 +364,7 @@ def record_new_readings(spark: SparkSession, load: DataFrame, load_id: int, coun
 
 def refresh_rollup_days(spark: SparkSession, days: DataFrame, readings_path: str, rollup_path: str) -> None:
     """Recompute the hourly rollup of the given days from the readings table and replace those day partitions."""
-    counted = spark.read.parquet(readings_path).join(F.broadcast(days), "day", "left_semi")
+    counted = spark.read.parquet(readings_path).join(broadcast_if_small(days), "day", "left_semi")
     hourly = hourly_rollup(counted).withColumn("day", t.utc_date("hour_start"))
     overwrite_partitions(hourly.checkpoint(eager=True), rollup_path, ["day"])
 

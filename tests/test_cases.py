@@ -1,6 +1,8 @@
 """Hand-built edge cases the stored tables may not contain: ties, resets, bucket edges, exact gaps."""
 
+import contextlib
 import datetime as dt
+import io
 
 import pytest
 from pyspark.sql import functions as F
@@ -162,3 +164,27 @@ def test_percentile_of_two_values_is_their_mean(spark, q):
             (3, 1, 2, "", T0, 7.0, "gauge")]
     got = {r.counter_id: (r.n, r.p50, r.stddev) for r in c.daily_percentiles(readings(spark, rows)).collect()}
     assert got == {1: (2, 2.5, pytest.approx(2.1213203435596424)), 2: (1, 7.0, None)}
+
+
+def test_broadcast_hint_only_within_row_bound(spark):
+    from fleetpulse.operators.joins import broadcast_if_small
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(5).withColumnRenamed("id", "k")
+
+    def plan(df):
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            df.explain()
+        return out.getvalue()
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hinted = big.join(broadcast_if_small(small, max_rows=5), "k")
+        assert "BroadcastHashJoin" in plan(hinted)
+        unhinted = big.join(broadcast_if_small(small, max_rows=4), "k")
+        assert "BroadcastHashJoin" not in plan(unhinted)
+        assert hinted.count() == unhinted.count() == 5
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
