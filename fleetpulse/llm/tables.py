@@ -37,3 +37,25 @@ def numbered(df: DataFrame, group: list[str], order: list[str], name: str) -> Da
     own = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
     return (df.withColumn("_own", own).join(first, keys)
             .withColumn(name, (F.col("_first") + F.col("_own")).cast("long")).drop("_part", "_own", "_first"))
+
+
+def components(links: DataFrame) -> DataFrame:
+    """Connected groups of the links ``(a, b)``: one row ``(node, root)`` per node, the root being the smallest node.
+
+    Each round hangs every node's larger neighbours, then its smaller ones, below the smallest
+    of them, until all nodes hang below their root.  The rounds needed grow with the logarithm
+    of a group's width, and no group is ever gathered in one place.
+    """
+    state = lambda df: df.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % (1 << 40))).first()
+    edges = saved(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    before, now = None, state(edges)
+    while before != now:
+        both = edges.union(edges.select("b", "a"))
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        own = larger.groupBy("a").agg(F.min("b").alias("least"))
+        smaller = larger.join(own, "a").select(F.explode(F.array(F.struct(F.col("b").alias("a"), F.col("least").alias("b")),
+                                                                 F.struct("a", F.col("least").alias("b")))).alias("e"))
+        edges = saved(smaller.select("e.a", "e.b").where("a != b").distinct(), "links")
+        before, now = now, state(edges)
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())
