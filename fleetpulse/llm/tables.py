@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,24 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def marked(ids: DataFrame, slots: int = 1 << 20):
+    """A column function that is true for every value in ``ids`` (one column) and for few others.
+
+    It keeps most rows that an inner join would drop out of the join's shuffle.  What it holds
+    are ``slots`` flags, however many ids there are; with very many it drops little.
+    """
+    own = np.zeros(slots, bool)
+    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(slots)).cast("int")
+    own[[r[0] for r in ids.select(slot(F.col(ids.columns[0]))).distinct().collect()]] = True
+    flags = ids.sparkSession.sparkContext.broadcast(own)
+
+    @F.pandas_udf("boolean")
+    def known(at: pd.Series) -> pd.Series:
+        return pd.Series(flags.value[at.to_numpy()])
+
+    return lambda column: known(slot(column))
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 

@@ -48,20 +48,14 @@ def batches(texts, size: int = 1 << 21) -> Iterator[tuple[int, list[bytes]]]:
         yield first, own
 
 
-class Texts:
-    """Encoded texts end to end, with the bounds of each text and each of its words."""
+class Joined:
+    """Encoded texts end to end, with the bounds of each."""
 
     def __init__(self, texts: list[bytes]):
         lengths = np.fromiter(map(len, texts), np.int64, len(texts))
         self.bytes = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
         self.start = np.concatenate(([0], np.cumsum(lengths + 1)[:-1])) if len(texts) else lengths
         self.end = self.start + lengths
-        self.in_word = ~SPACE[self.bytes]
-        edges = np.flatnonzero(np.diff(self.in_word, prepend=False))  # the last byte is a space
-        self.word_start, self.word_end = edges[::2], edges[1::2]
-        self.first_word = np.searchsorted(self.word_start, np.append(self.start, len(self.bytes)))
-        self.n_words = np.diff(self.first_word)
-        self.text_of_word = np.repeat(np.arange(len(texts)), self.n_words)
         self._sums = None
 
     def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -72,6 +66,19 @@ class Texts:
             np.cumsum(_BYTE[self.bytes] * _powers(_BASE, n), dtype=np.uint64, out=self._sums[1:])
         return mix((self._sums[end] - self._sums[start]) * _powers(_BACK, len(self.bytes) + 1)[start] + (end - start).astype(np.uint64))
 
+
+class Texts(Joined):
+    """Joined texts with the bounds of each word."""
+
+    def __init__(self, texts: list[bytes]):
+        super().__init__(texts)
+        self.in_word = ~SPACE[self.bytes]
+        edges = np.flatnonzero(np.diff(self.in_word, prepend=False))  # the last byte is a space
+        self.word_start, self.word_end = edges[::2], edges[1::2]
+        self.first_word = np.searchsorted(self.word_start, np.append(self.start, len(self.bytes)))
+        self.n_words = np.diff(self.first_word)
+        self.text_of_word = np.repeat(np.arange(len(texts)), self.n_words)
+
     def word_hashes(self) -> np.ndarray:
         return self.hashes(self.word_start, self.word_end)
 
