@@ -205,7 +205,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id:
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096) -> DataFrame:
+    """Tokenize whole texts and pack their pieces."""
+    return pack(saved(token_pieces(docs, tokenizer, capacity), "pieces"), capacity)
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents of a store in sequences of at most 4096 tokens."""
-    pieces = saved(token_pieces(documents(spark, folder), tokenizer_file("word_bpe_49k.json")), "pieces")
-    return pack(pieces)
+    return pack_documents(documents(spark, folder), tokenizer_file("word_bpe_49k.json"))
