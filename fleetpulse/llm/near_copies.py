@@ -9,8 +9,10 @@ over the whole corpus.  Short documents with too few filled segments also index
 segments with any one shingle left out.
 
 Documents that meet are compared exactly.  First each is compared with one centre of its
-segment's documents; then only those that are still in different groups are compared.
-Documents with equal sets take part as one.
+segment's documents; then only those that are still in different groups are compared, and
+of them only pairs whose sketches (the parity of the shingles in each of 2048 bins) differ
+in no more bins than the sets may differ in shingles.  Documents with equal sets take part
+as one.
 """
 
 from __future__ import annotations
@@ -22,11 +24,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.tables import components, documents, saved
+from fleetpulse.llm.tables import components, documents, marked, saved, whole_groups
 from fleetpulse.llm.words import Texts, batches, mix
 
 WORDS = 5
-CLASSES, CHUNKS = 1 << 20, 64
+CLASSES, CHUNKS, BINS = 1 << 20, 64, 2048
 #: Segments indexed per bucket of the join, on average.
 BUCKET = 2_000_000
 _SALT = np.uint64(0x9E3779B97F4A7C15)
@@ -65,15 +67,27 @@ def set_keys(h: np.ndarray, start: np.ndarray) -> np.ndarray:
     return mix(_sums(mix(h ^ _SALT), start) + np.diff(start).astype(np.uint64)).view(np.int64)
 
 
+def parities(h: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """One row of ``BINS`` bits per set: whether it has an odd number of shingles in the bin."""
+    out = np.zeros((len(start) - 1, BINS), np.uint8)
+    of = np.repeat(np.arange(len(out)), np.diff(start))
+    np.add.at(out.reshape(-1), of * BINS + ((h >> np.uint64(20)) % np.uint64(BINS)).astype(np.int64), np.uint8(1))
+    return np.packbits(out & 1, axis=1)
+
+
 def _measure(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each document's set in short, then how many of the task's sets hold shingles of each hash class."""
+    """Each document's set in short, then how many of the task's sets hold shingles of each hash class.
+
+    ``counts`` is the parity sketch in the first kind of row (``chunk`` -1).
+    """
     counts = np.zeros(CLASSES, np.int64)
     for part in parts:
         for first, texts in batches(part["text"]):
             h, start = shingle_sets(texts)
             counts += np.bincount((h % np.uint64(CLASSES)).astype(np.int64), minlength=CLASSES)
             yield pd.DataFrame({"doc_id": part["doc_id"].iloc[first:first + len(texts)].astype("Int64").array,
-                                "n_shingles": np.diff(start), "set_key": set_keys(h, start), "chunk": -1, "counts": None})
+                                "n_shingles": np.diff(start), "set_key": set_keys(h, start), "chunk": -1,
+                                "counts": [bits.tobytes() for bits in parities(h, start)]})
     for k, own in enumerate(np.split(counts, CHUNKS)):
         if own.any():
             yield pd.DataFrame({"doc_id": pd.array([None], "Int64"), "n_shingles": 0, "set_key": 0, "chunk": k,
@@ -220,11 +234,47 @@ def _linked(docs: DataFrame, classes: DataFrame, pairs: DataFrame, percent: int,
                             out.append((a, key))
                 yield pd.DataFrame(out, columns=["a", "b"]).astype("int64")
 
-    return (docs.select("doc_id", "text").join(wanted, "doc_id").repartition("a", "part")
+    near = docs.select("doc_id", "text").where(marked(wanted.select("doc_id"))(F.col("doc_id")))
+    return (near.join(wanted, "doc_id").repartition("a", "part")
             .sortWithinPartitions("a", "part", "role").select("a", "part", "set_key", "role", "text")
             .mapInPandas(compare, "a long, b long"))
 
 
+def _close(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pairs in different groups whose sketches do not rule out a link."""
+    for rows in whole_groups(parts, ["met", "one", "two"], 2048):
+        keys, roots, n = (rows[c].to_numpy() for c in ("node", "root", "n"))
+        bits = np.unpackbits(np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), -1), axis=1)
+        signs, out = 1 - 2 * bits.astype(np.float32), []
+        group = rows[["met", "one", "two"]].to_numpy()
+        cuts = np.flatnonzero((group[1:] != group[:-1]).any(1)) + 1
+        for first, stop in zip([0, *cuts], [*cuts, len(rows)]):
+            for at in range(first, stop, 512):
+                own, all_ = slice(at, min(at + 512, stop)), slice(first, stop)
+                differ = (BINS - signs[own] @ signs[all_].T) / 2
+                a, b = np.nonzero((differ <= (n[own, None] + n[all_]) // 7) & (roots[own, None] != roots[all_]))
+                out.append(np.stack([keys[own][a], keys[all_][b]], 1))
+        pairs = np.concatenate(out)
+        yield pd.DataFrame(np.unique(pairs[pairs[:, 0] < pairs[:, 1]], axis=0), columns=["a", "b"])
+
+
+def _still_apart(met: DataFrame, roots: DataFrame, classes: DataFrame, block: int = 4096) -> DataFrame:
+    """Distinct pairs of sets that met, are in different groups and may be similar enough.
+
+    Sets that met in great numbers are dealt into blocks, and each two blocks are one task's work.
+    """
+    group = (met.select(F.xxhash64("owners").alias("met"), F.size("owners").alias("many"), F.explode("owners").alias("node"))
+             .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    split = group.groupBy("met").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("met")
+    blocks = F.ceil(F.col("many") / block).cast("int")
+    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
+    dealt = (group.join(split, "met").join(classes.select(F.col("set_key").alias("node"), "n", "sketch"), "node")
+             .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))))
+    cells = dealt.select("met", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "node", "root", "n", "sketch")
+    return (cells.repartition("met", "one", "two").sortWithinPartitions("met", "one", "two")
+            .mapInPandas(_close, "a long, b long").distinct())
+
+
 def near_copy_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``docs`` (``doc_id``, ``text``).
 
@@ -237,12 +287,12 @@ def near_copy_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         raise ValueError("segments are laid out for a similarity of 75 percent or more")
     measured = saved(docs.select("doc_id", "text").mapInPandas(
         _measure, "doc_id long, n_shingles long, set_key long, chunk int, counts binary"), "shingle-sets")
-    sets = measured.where("chunk < 0").select("doc_id", "n_shingles", "set_key")
+    sets = measured.where("chunk < 0").select("doc_id", "n_shingles", "set_key", F.col("counts").alias("sketch"))
     counts = np.zeros((CHUNKS, CLASSES // CHUNKS), np.int64)
     for r in measured.where("chunk >= 0").select("chunk", "counts").groupBy("chunk").applyInPandas(_add, "chunk int, counts binary").collect():
         counts[r["chunk"]] = np.frombuffer(r["counts"], "<u4")
     classes = saved(sets.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")), "set-classes")
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")), "set-classes")
     total = classes.agg(F.sum("n")).first()[0] or 0
     met = saved(_meetings(docs.where("doc_id is not null"), counts.ravel(), max(1, -(-total // (2 * BUCKET)))), "meetings")
 
@@ -250,14 +300,7 @@ def near_copy_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     links = saved(_linked(docs, classes, stars, percent), "links-found")
     roots = components(links)
 
-    group = met.select(F.xxhash64("owners").alias("met"), F.explode("owners").alias("node")).join(roots, "node", "left")
-    apart = (group.groupBy("met").agg(F.collect_list(F.struct(F.coalesce("root", "node").alias("root"), "node")).alias("all"),
-                                      F.min(F.coalesce("root", "node")).alias("low"), F.max(F.coalesce("root", "node")).alias("high"))
-             .where("low != high"))
-    rest = (apart.select(F.explode("all").alias("x"), "all").select("x", F.explode("all").alias("y"))
-            .where("x.node < y.node and x.root != y.root").select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-            .distinct().join(stars, ["a", "b"], "left_anti"))
-    rest = saved(rest, "pairs")
+    rest = saved(_still_apart(met, roots, classes).join(stars, ["a", "b"], "left_anti"), "pairs")
     if not rest.isEmpty():
         roots = components(links.union(_linked(docs, classes, rest, percent)))
 
@@ -265,7 +308,7 @@ def near_copy_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         "set_key", "doc_id", F.coalesce("root", "set_key").alias("root"))
     least = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     by_set = named.join(least, "root").select("set_key", "component_id")
-    out = sets.join(by_set, "set_key", "left")
+    out = sets.drop("sketch").join(by_set, "set_key", "left")
     return out.select("doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
 
 

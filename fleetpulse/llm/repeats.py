@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.tables import documents, marked, saved
+from fleetpulse.llm.tables import documents, marked, saved, whole_groups
 from fleetpulse.llm.words import Joined
 
 GRAM, PIECE = 48, 1 << 21
@@ -94,7 +94,7 @@ def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
     return rank
 
 
-def _repeated_starts(length: int, keep_first: bool, size: int = 1 << 22):
+def _repeated_starts(length: int, keep_first: bool, size: int = 10_000):
     """Compare the texts of runs that share an anchor; yields ``doc``, ``start`` and ``stop`` of what is repeated."""
     def compare(p: pd.DataFrame) -> pd.DataFrame:
         p = p.drop_duplicates(["doc", "low"]).sort_values(["doc", "low"])  # positions follow the texts' order
@@ -118,19 +118,8 @@ def _repeated_starts(length: int, keep_first: bool, size: int = 1 << 22):
         return pd.DataFrame({"doc": doc[of[a]], "start": low[of[a]] + inner[a], "stop": low[of[a]] + inner[b] + length})
 
     def groups(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept, held = [], 0
-        for part in parts:
-            kept.append(part)
-            held += part["text"].map(len).sum()
-            if held >= size:
-                rows = pd.concat(kept)
-                open_group = rows["anchor"] == rows["anchor"].iloc[-1]  # its other rows may still come
-                if not open_group.all():
-                    yield compare(rows[~open_group])
-                kept = [rows[open_group]]
-                held = kept[0]["text"].map(len).sum()
-        if held:
-            yield compare(pd.concat(kept))
+        for rows in whole_groups(parts, ["anchor"], size):
+            yield compare(rows)
     return groups
 
 

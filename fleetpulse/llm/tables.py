@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -38,6 +40,23 @@ def marked(ids: DataFrame, slots: int = 1 << 20):
     return lambda column: known(slot(column))
 
 
+def whole_groups(parts: Iterator[pd.DataFrame], key: list[str], least: int) -> Iterator[pd.DataFrame]:
+    """Join the batches of a partition sorted by ``key`` into tables of ``least`` rows or more that cut no group."""
+    held, n = [], 0
+    for part in parts:
+        held.append(part)
+        n += len(part)
+        if n >= least:
+            rows = pd.concat(held, ignore_index=True)
+            last = (rows[key] == rows[key].iloc[-1]).all(axis=1)  # its other rows may still come
+            if not last.all():
+                yield rows[~last]
+            held = [rows[last]]
+            n = len(held[0])
+    if n:
+        yield pd.concat(held, ignore_index=True)
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
