@@ -198,7 +198,7 @@ def _meetings(docs: DataFrame, counts: np.ndarray, buckets: int) -> DataFrame:
         first = np.flatnonzero(np.append(True, s[1:] != s[:-1]))
         size = np.diff(np.append(first, len(s)))
         found = {owner[a:a + n].tobytes() for a, n in zip(first[size > 1].tolist(), size[size > 1].tolist())}
-        return pd.DataFrame({"owners": [np.frombuffer(x, np.int64) for x in found]})
+        return pd.DataFrame({"owners": pd.Series([np.frombuffer(x, np.int64) for x in found], dtype=object)})
 
     rows = docs.select("text").mapInPandas(index, "bucket int, signatures binary, keys binary, times binary")
     return rows.groupBy("bucket").applyInPandas(meet, "owners array<long>").distinct()

@@ -71,11 +71,8 @@ def _find_runs(length: int):
     return find
 
 
-def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
-    """Rank of every position by the ``length`` (8 or more) bytes that follow; equal bytes, equal ranks.
-
-    The last ``length - 1`` positions have too few bytes and rank as if zeros followed.
-    """
+def suffix_ranks(data: np.ndarray, length: int, at: np.ndarray) -> np.ndarray:
+    """Rank of the positions ``at`` by the ``length`` (more than 8) bytes that follow; equal bytes, equal ranks."""
     def dense(key: np.ndarray) -> np.ndarray:
         order = np.argsort(key)
         rank = np.empty(len(key), np.uint64)
@@ -87,11 +84,10 @@ def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
     for k in range(8):
         key = (key << np.uint64(8)) | padded[k:k + len(data)]
     rank, known = dense(key), 8
-    while known < length:
-        step = min(known, length - known)
-        rank = dense((rank << np.uint64(32)) | later(rank, step))
-        known += step
-    return rank
+    while 2 * known < length:
+        rank = dense((rank << np.uint64(32)) | later(rank, known))
+        known *= 2
+    return dense((rank[at] << np.uint64(32)) | rank[at + length - known])
 
 
 def _repeated_starts(length: int, keep_first: bool, size: int = 10_000):
@@ -99,11 +95,10 @@ def _repeated_starts(length: int, keep_first: bool, size: int = 10_000):
     def compare(p: pd.DataFrame) -> pd.DataFrame:
         p = p.drop_duplicates(["doc", "low"]).sort_values(["doc", "low"])  # positions follow the texts' order
         low, n = p["low"].to_numpy(), (p["high"] - p["low"] + 1).to_numpy()
-        rank = suffix_ranks(np.frombuffer(b"".join(p["text"]), np.uint8), length)
         begin = np.cumsum(n + length - 1) - (n + length - 1)
         of = np.repeat(np.arange(len(p)), n)
         inner = np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n)
-        own = rank[begin[of] + inner]
+        own = suffix_ranks(np.frombuffer(b"".join(p["text"]), np.uint8), length, begin[of] + inner)
         order = np.argsort(own, kind="stable")
         same = own[order][1:] == own[order][:-1]  # the place before holds the previous smaller position
         found = np.zeros(len(own), bool)
@@ -124,7 +119,7 @@ def _repeated_starts(length: int, keep_first: bool, size: int = 10_000):
 
 
 def repeated_places(docs: DataFrame, length: int = 200, keep_first: bool = True) -> DataFrame:
-    """Where ``docs`` (``doc``, binary ``text``) repeat ``length`` bytes: one row per document, ``doc`` and ``places``."""
+    """Where ``docs`` (``doc``, binary ``text``) repeat ``length`` bytes: one row per document, with arrays ``start`` and ``stop``."""
     found = saved(docs.mapInPandas(_find_runs(length), "doc long, low long, high long, anchor long, content long"), "runs")
     kinds = found.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(F.struct("doc", "low", "high")).alias("first"))
     shared = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("n").alias("runs")).where("runs > 1")
@@ -136,36 +131,35 @@ def repeated_places(docs: DataFrame, length: int = 200, keep_first: bool = True)
     again = again.select("doc", F.col("low").alias("start"), (F.col("high") + length).alias("stop"))
 
     edges = known.where("kinds > 1").select("anchor", "first.*")
-    spans = edges.groupBy("doc").agg(F.collect_list(F.struct("low", "high", "anchor")).alias("spans"))
+    spans = (edges.groupBy("doc").agg(F.collect_list(F.struct("low", "high", "anchor")).alias("s"))
+             .select("doc", "s.low", "s.high", "s.anchor"))
 
     def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            for doc, text, own in zip(part["doc"], part["text"], part["spans"]):
-                rows = [tuple(s.values()) if isinstance(s, dict) else tuple(s) for s in own]
-                out = pd.DataFrame(rows, columns=["low", "high", "anchor"])
-                yield out.assign(doc=doc, text=[text[a:b + length] for a, b, _ in rows])[["doc", "low", "high", "anchor", "text"]]
+            n = part["low"].map(len).to_numpy()
+            low, high, anchor = (np.concatenate(list(part[c])) for c in ("low", "high", "anchor"))
+            texts = part["text"].to_numpy()
+            own = [texts[k][a:b] for k, a, b in zip(np.repeat(np.arange(len(n)), n), low.tolist(), (high + length).tolist())]
+            yield pd.DataFrame({"doc": np.repeat(part["doc"].to_numpy(), n), "low": low, "high": high, "anchor": anchor, "text": own})
 
     texts = (docs.where(marked(edges.select("doc"))(F.col("doc"))).join(spans, "doc")
              .mapInPandas(cut, "doc long, low long, high long, anchor long, text binary"))
     compared = (texts.repartition("anchor").sortWithinPartitions("anchor")
                 .mapInPandas(_repeated_starts(length, keep_first), "doc long, start long, stop long"))
-    return saved(again.union(compared).groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("places")), "repeats")
+    return saved(again.union(compared).groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("places"))
+                 .select("doc", "places.start", "places.stop"), "repeats")
 
 
-def _without(text: pd.Series, places: pd.Series) -> pd.DataFrame:
-    """What is left of each text without its ``places``."""
+def _without(text: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.DataFrame:
+    """What is left of each text without the places from ``starts`` to ``stops``."""
     out = []
-    for t, own in zip(text, places):
-        kept, at, gone, spans = [], 0, 0, 0
-        for start, stop in sorted(tuple(p.values()) if isinstance(p, dict) else tuple(p) for p in own):
-            if start > at or not spans:
-                spans += 1
-                kept.append(t[at:start])
-                at = start
-            if stop > at:
-                gone += stop - at
-                at = stop
-        out.append((b"".join([*kept, t[at:]]), gone, spans))
+    for t, a, b in zip(text, starts, stops):
+        order = np.argsort(a)
+        a, reach = np.asarray(a, np.int64)[order], np.maximum.accumulate(np.asarray(b, np.int64)[order])
+        first = np.flatnonzero(np.append(True, a[1:] > reach[:-1])[:len(a)])
+        low, high = a[first], reach[np.append(first[1:], len(a)) - 1] if len(a) else a
+        kept = b"".join([t[x:y] for x, y in zip([0, *high.tolist()], [*low.tolist(), len(t)])])
+        out.append((kept, len(t) - len(kept), len(first)))
     return pd.DataFrame(out, columns=["kept", "n_removed", "n_spans"])
 
 
@@ -179,15 +173,15 @@ def without_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True)
     """
     names = docs.columns
     cut = F.pandas_udf(_without, "kept binary, n_removed long, n_spans long")
+    none = lambda c: F.coalesce(c, F.array().cast("array<bigint>"))
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
     raw = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     places = repeated_places(docs.select(doc.alias("doc"), raw.alias("text")), length, keep_first)
     rows = docs.withColumn("_touched", marked(places.select("doc"))(doc))
     whole = F.struct(raw.alias("kept"), F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"))
     touched = (rows.where("_touched").withColumn("_doc", doc)
-               .join(places.select(F.col("doc").alias("_doc"), F.col("places").alias("_places")), "_doc", "left")
-               .withColumn("_places", F.coalesce("_places", F.array().cast("array<struct<start:bigint,stop:bigint>>")))
-               .select(*names, cut(raw, F.col("_places")).alias("repeats")))
+               .join(places.select(F.col("doc").alias("_doc"), F.col("start").alias("_start"), F.col("stop").alias("_stop")), "_doc", "left")
+               .select(*names, cut(raw, none("_start"), none("_stop")).alias("repeats")))
     return rows.where("not _touched").select(*names, whole.alias("repeats")).union(touched)
 
 
