@@ -31,7 +31,7 @@ class PieceModel:
     the model has none.  ``max_words`` bounds the remembered words.
     """
 
-    def __init__(self, path: str, max_words: int = 400_000):
+    def __init__(self, path: str, max_words: int = 150_000):
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from fleetpulse.llm.tables import documents, marked, saved, whole_groups
 from fleetpulse.llm.words import Joined
 
-GRAM, PIECE = 48, 1 << 21
+GRAM, PIECE = 48, 1 << 20
 _TOP = np.uint64(0xFFFFFFFF00000000)
 
 
@@ -90,7 +90,7 @@ def suffix_ranks(data: np.ndarray, length: int, at: np.ndarray) -> np.ndarray:
     return dense((rank[at] << np.uint64(32)) | rank[at + length - known])
 
 
-def _repeated_starts(length: int, keep_first: bool, size: int = 10_000):
+def _repeated_starts(length: int, keep_first: bool, size: int = 5_000):
     """Compare the texts of runs that share an anchor; yields ``doc``, ``start`` and ``stop`` of what is repeated."""
     def compare(p: pd.DataFrame) -> pd.DataFrame:
         p = p.drop_duplicates(["doc", "low"]).sort_values(["doc", "low"])  # positions follow the texts' order

@@ -34,7 +34,7 @@ class WordEncoder:
     which costs time and never changes a result.
     """
 
-    def __init__(self, path: str, max_words: int = 400_000):
+    def __init__(self, path: str, max_words: int = 150_000):
         import json
 
         import regex
