@@ -92,3 +92,12 @@ def utc_micros(text: str) -> int:
 def utc_timestamp(text: str) -> Column:
     """A literal UTC instant, independent of the session time zone."""
     return F.timestamp_micros(F.lit(utc_micros(text)))
+
+
+#: The last microsecond of the year 9999, the end of Spark's timestamps.
+LAST_MICROS = 253_402_300_799_999_999
+
+
+def timestamp_or_null(micros_: Column) -> Column:
+    """The instant of a number of microseconds; null beyond the range of timestamps."""
+    return F.when(F.abs(micros_) <= LAST_MICROS, F.timestamp_micros(micros_.try_cast("long")))

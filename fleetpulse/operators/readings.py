@@ -15,8 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.operators.joins import broadcast_if_small
-
 SERIES = ("server_id", "counter_id", "instance")
 
 # Validation reasons, in the order they are checked.
@@ -26,10 +24,9 @@ REASONS = ("unknown_counter", "null_value", "nan_value", "negative_gauge")
 def catalog_kinds(counters: DataFrame) -> DataFrame:
     """``counter_id, kind, base_counter_id`` of the counter catalog.
 
-    The catalog is a fixed list of counter definitions (tens of rows, it does not
-    grow with the fleet or time), so joins against it are broadcast.
+    Joined as a plain scan: Spark broadcasts it when its size in bytes allows.
     """
-    return broadcast_if_small(counters.select("counter_id", "kind", "base_counter_id"))
+    return counters.select("counter_id", "kind", "base_counter_id")
 
 
 def instance_of(col: str = "instance_name") -> Column:

@@ -46,7 +46,7 @@ def _valid(store: Store, **kw) -> DataFrame:
     return store_readings(store, **kw)
 
 
-def _own_readings(store: Store, kinds: list[str] | None = None, counter_ids: list[int] | None = None) -> DataFrame:
+def own_readings(store: Store, kinds: list[str] | None = None, counter_ids: list[int] | None = None) -> DataFrame:
     """Valid readings of some counters only, one per sample_id among *those* rows.
 
     For reports defined on one counter (or one kind) alone: the restriction is
@@ -280,7 +280,7 @@ def trailing_mean(valid: DataFrame, span_seconds: int = 3600) -> DataFrame:
 
 
 def rolling_mean(spark: SparkSession, folder: str) -> DataFrame:
-    return trailing_mean(_own_readings(Store(spark, folder), kinds=["gauge"]))
+    return trailing_mean(own_readings(Store(spark, folder), kinds=["gauge"]))
 
 
 ROLLING_MEAN_SQL = f"""WITH {GAUGE_READINGS}
@@ -307,7 +307,7 @@ def top_k(valid: DataFrame, k: int = 3) -> DataFrame:
 
 
 def top_k_samples(spark: SparkSession, folder: str) -> DataFrame:
-    return top_k(_own_readings(Store(spark, folder), counter_ids=[CPU]))
+    return top_k(own_readings(Store(spark, folder), counter_ids=[CPU]))
 
 
 TOP_K_SQL = f"""WITH {CPU_READINGS}
@@ -337,7 +337,7 @@ def cpu_histogram(valid: DataFrame, bins: int = 10, width: float = 10.0) -> Data
 
 
 def value_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return cpu_histogram(_own_readings(Store(spark, folder), counter_ids=[CPU]))
+    return cpu_histogram(own_readings(Store(spark, folder), counter_ids=[CPU]))
 
 
 HISTOGRAM_SQL = f"""WITH {CPU_READINGS},
@@ -358,7 +358,7 @@ def hour_of_week(valid: DataFrame) -> DataFrame:
 
 
 def hour_of_week_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return hour_of_week(_own_readings(Store(spark, folder), counter_ids=[CPU]))
+    return hour_of_week(own_readings(Store(spark, folder), counter_ids=[CPU]))
 
 
 HOUR_OF_WEEK_SQL = f"""WITH {CPU_READINGS}
@@ -386,7 +386,7 @@ def week_over_week_of(valid: DataFrame) -> DataFrame:
 
 
 def week_over_week(spark: SparkSession, folder: str) -> DataFrame:
-    return week_over_week_of(_own_readings(Store(spark, folder), kinds=["gauge"]))
+    return week_over_week_of(own_readings(Store(spark, folder), kinds=["gauge"]))
 
 
 WEEK_OVER_WEEK_SQL = f"""WITH {GAUGE_READINGS},
@@ -474,7 +474,7 @@ def thresholds(valid: DataFrame, start: str = "2026-03-16 00:00:00", end: str =
 
 
 def suggested_thresholds(spark: SparkSession, folder: str) -> DataFrame:
-    return thresholds(_own_readings(Store(spark, folder), kinds=["gauge"]))
+    return thresholds(own_readings(Store(spark, folder), kinds=["gauge"]))
 
 
 THRESHOLDS_SQL = f"""WITH {GAUGE_READINGS},
@@ -499,7 +499,7 @@ def top_servers(valid: DataFrame, k: int = 10) -> DataFrame:
 
 
 def fleet_top_servers(spark: SparkSession, folder: str) -> DataFrame:
-    return top_servers(_own_readings(Store(spark, folder), counter_ids=[CPU]))
+    return top_servers(own_readings(Store(spark, folder), counter_ids=[CPU]))
 
 
 TOP_SERVERS_SQL = f"""WITH {CPU_READINGS},
@@ -528,12 +528,12 @@ def free_space_trend(valid: DataFrame, origin: str = "2026-03-02 00:00:00", low:
     return fit.filter(F.col("n") >= 3).select(
         "server_id", "instance", "n", F.col("slope").alias("slope_pct_per_day"), F.col("intercept").alias("intercept_pct"),
         "r2", F.col("_last.value").alias("last_value"),
-        F.when(F.col("slope") < 0, F.timestamp_micros(F.lit(origin_us) + (low_t * t.MICROS_PER_DAY).cast("long")))
+        F.when(F.col("slope") < 0, t.timestamp_or_null(low_t * t.MICROS_PER_DAY + origin_us))
         .alias("low_at"))
 
 
 def volume_free_space_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return free_space_trend(_own_readings(Store(spark, folder), counter_ids=[FREE_SPACE]))
+    return free_space_trend(own_readings(Store(spark, folder), counter_ids=[FREE_SPACE]))
 
 
 FREE_SPACE_SQL = f"""WITH {FREE_SPACE_READINGS},

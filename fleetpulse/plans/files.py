@@ -129,7 +129,7 @@ def growth_forecast(stats: DataFrame, origin: str = "2026-03-02 00:00:00", min_r
         *FILE, "n", F.col("slope").alias("slope_mb_per_day"), F.col("intercept").alias("intercept_mb"), "r2",
         mx.alias("max_size_mb"),
         F.when((F.col("slope") > 0) & mx.isNotNull(),
-               F.timestamp_micros(F.lit(origin_us) + (full_t * t.MICROS_PER_DAY).cast("long"))).alias("full_at"))
+               t.timestamp_or_null(full_t * t.MICROS_PER_DAY + origin_us)).alias("full_at"))
 
 
 def db_growth_forecast(spark: SparkSession, folder: str) -> DataFrame:

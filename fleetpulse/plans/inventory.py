@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import time as t
-from fleetpulse.plans.counters import CPU, store_readings
-from fleetpulse.plans.sql import READINGS
+from fleetpulse.plans.counters import CPU, own_readings, store_readings
+from fleetpulse.plans.sql import CPU_READINGS, READINGS
 from fleetpulse.plans.tables import exists, replace_table
 from fleetpulse.sources.tables import Store
 
@@ -194,10 +194,10 @@ def fleet_cube(readings: DataFrame, feed: DataFrame) -> DataFrame:
 
 def fleet_rollup_cube(spark: SparkSession, folder: str) -> DataFrame:
     s = Store(spark, folder)
-    return fleet_cube(store_readings(s), s.server_inventory)
+    return fleet_cube(own_readings(s, counter_ids=[CPU]), s.server_inventory)
 
 
-FLEET_CUBE_SQL = f"""WITH {READINGS},
+FLEET_CUBE_SQL = f"""WITH {CPU_READINGS},
 cur AS ({MERGE_INVENTORY_SQL}),
 r AS (SELECT r.server_id, r.value, CAST(r.collected_at AS DATE) AS day, coalesce(c.environment, 'unknown') AS environment,
              coalesce(c.product_version, 'unknown') AS product_version

@@ -133,7 +133,7 @@ def duration_anomalies(run_rows: DataFrame, history_runs: int = 10, min_runs: in
     b = r.select("*", F.percentile("duration_s", 0.5).over(w).alias("baseline_s"), F.count(F.lit(1)).over(w).alias("_n"))
     return b.filter((F.col("_n") >= min_runs) & (F.col("duration_s") > factor * F.col("baseline_s"))
                     & (F.col("duration_s") - F.col("baseline_s") >= min_excess_s)).select(
-        "run_id", *JOB, "started_at", "duration_s", "baseline_s", (F.col("duration_s") / F.col("baseline_s")).alias("ratio"))
+        "run_id", *JOB, "started_at", "duration_s", "baseline_s", F.try_divide("duration_s", "baseline_s").alias("ratio"))
 
 
 def job_duration_anomalies(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,7 +181,7 @@ def missed_runs(run_rows: DataFrame, factor: float = 1.5, min_runs: int = 3) ->
     j = d.join(per.filter(F.col("_n") >= min_runs - 1), JOB)
     return j.filter(F.col("_diff") > factor * F.col("period_s")).select(
         *JOB, "gap_start", "gap_end", "period_s",
-        (F.round(F.col("_diff") / F.col("period_s")) - 1).cast("long").alias("missed"))
+        (F.round(F.try_divide("_diff", "period_s")) - 1).cast("long").alias("missed"))
 
 
 def missed_job_runs(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,28 +21,31 @@ SERIES = ["server_id", "counter_id", "instance"]
 
 # ---------------------------------------------------------------- forecast
 
-def hourly_forecast(readings: DataFrame, history_days: int = 7) -> DataFrame:
+def hourly_forecast(readings: DataFrame) -> DataFrame:
     """Forecast every series for each UTC hour of the day after the last reading of the whole input.
 
     The forecast of hour-of-day ``h`` is the mean of the series' hourly means at
-    ``h`` over the last ``history_days`` days, shifted by the series' daily trend
-    (least-squares slope of its daily means) times the days ahead.  The band is
-    two standard deviations of those hourly means.  The end of the period is a
-    scalar subquery, so no table is joined to a one-row table.
+    ``h``, shifted by the series' daily trend (least-squares slope of its daily
+    means) times the days ahead.  An hour at which the series was never read takes
+    the mean of all its hours.  The band is two standard deviations of those means.
+    The end of the period is a scalar subquery, so no table is joined to a one-row table.
     """
     hourly = hourly_rollup(readings).select(*SERIES, "hour_start", "mean_value")
     end_day = readings.select(F.max(t.unix_day("collected_at"))).scalar()
-    recent = hourly.withColumn("_d", t.unix_day("hour_start")).filter(F.col("_d") > end_day - history_days)
-    prof = recent.groupBy(*SERIES, t.utc_hour_of_day("hour_start").alias("hour")).agg(
+    days = hourly.withColumn("_d", t.unix_day("hour_start"))
+    prof = days.groupBy(*SERIES, t.utc_hour_of_day("hour_start").alias("hour")).agg(
         F.avg("mean_value").alias("_m"), F.stddev_samp("mean_value").alias("_sd"), F.count(F.lit(1)).alias("n"),
         F.avg("_d").alias("_dbar"))
-    daily = recent.groupBy(*SERIES, "_d").agg(F.avg("mean_value").alias("_dm"))
+    daily = days.groupBy(*SERIES, "_d").agg(F.avg("mean_value").alias("_dm"))
     trend = daily.groupBy(*SERIES).agg(F.coalesce(F.regr_slope("_dm", "_d"), F.lit(0.0)).alias("_slope"))
-    j = prof.join(trend, SERIES, "left")
+    whole = days.groupBy(*SERIES).agg(F.avg("mean_value").alias("_all"), F.stddev_samp("mean_value").alias("_all_sd"),
+                                      F.avg("_d").alias("_all_dbar"))
+    hours = whole.join(trend, SERIES).withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+    j = hours.join(prof.withColumn("hour", F.col("hour").cast("int")), [*SERIES, "hour"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
     target = end_day + 1
-    ahead = F.lit(target).cast("double") - F.col("_dbar")
-    fc = F.col("_m") + F.coalesce(F.col("_slope"), F.lit(0.0)) * ahead
-    band = 2 * F.coalesce(F.col("_sd"), F.lit(0.0))
+    ahead = F.lit(target).cast("double") - F.coalesce("_dbar", "_all_dbar")
+    fc = F.coalesce("_m", "_all") + F.col("_slope") * ahead
+    band = 2 * F.coalesce(F.when(F.col("_m").isNull(), F.col("_all_sd")).otherwise(F.col("_sd")), F.lit(0.0))
     at = F.timestamp_micros((F.lit(target).cast("long") * t.MICROS_PER_DAY) + F.col("hour").cast("long") * t.MICROS_PER_HOUR)
     return j.select(*SERIES, at.alias("forecast_at"), fc.alias("forecast"), (fc - band).alias("lower"),
                     (fc + band).alias("upper"), "n")
@@ -90,6 +93,7 @@ def multivariate_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
 def change_points(readings: DataFrame, span_hours: int = 12, min_score: float = 4.0) -> DataFrame:
     """Hours at which a series' level shifts: the mean of the next ``span`` hourly means differs from the
     previous ``span`` by more than ``min_score`` pooled standard errors, at the locally strongest hour.
+    A shift between two perfectly level stretches is the strongest there is (score infinity).
 
     Windows run per series over hourly means (a few hundred rows per series per
     week), so no raw reading is sorted.
@@ -106,7 +110,7 @@ def change_points(readings: DataFrame, span_hours: int = 12, min_score: float =
     se = F.sqrt(F.col("_vb") / F.col("_nb") + F.col("_va") / F.col("_na"))
     shift = F.col("level_after") - F.col("level_before")
     scored = s.filter((F.col("_nb") == span_hours) & (F.col("_na") == span_hours)).withColumn(
-        "score", F.when(se > 0, F.abs(shift) / se)).withColumn("shift", shift)
+        "score", F.when(se > 0, F.abs(shift) / se).when(shift != 0, F.lit(float("inf")))).withColumn("shift", shift)
     local = Window.partitionBy(*SERIES).orderBy("hour_start").rowsBetween(-span_hours, span_hours)
     peaks = scored.withColumn("_best", F.max("score").over(local)).filter(
         (F.col("score") >= min_score) & (F.col("score") == F.col("_best")))
@@ -137,11 +141,11 @@ def workload_clusters(readings: DataFrame, k: int = 3, seed: int = 7) -> DataFra
         F.coalesce(F.avg("batch"), F.lit(0.0)).alias("batch_mean"),
         F.coalesce(F.percentile("batch", 0.95), F.lit(0.0)).alias("batch_p95"))
     cols = ["cpu_mean", "cpu_p95", "batch_mean", "batch_p95"]
-    vec = VectorAssembler(inputCols=cols, outputCol="_raw").transform(feats)
-    scaled = StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True).fit(vec).transform(vec)
     n = feats.count()
     if n == 0:
         return feats.withColumn("cluster", F.lit(None).cast("int")).select("server_id", "cluster", *cols)
+    vec = VectorAssembler(inputCols=cols, outputCol="_raw").transform(feats)
+    scaled = StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True).fit(vec).transform(vec)
     model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="_x", predictionCol="cluster").fit(scaled)
     return model.transform(scaled).select("server_id", F.col("cluster").cast("int").alias("cluster"), *cols)
 

@@ -131,7 +131,7 @@ def regressions(deltas: DataFrame, factor: float = 2.0) -> DataFrame:
     return prev.filter(F.col("old_avg_us").isNotNull() & (F.col("avg_us") >= factor * F.col("old_avg_us"))).select(
         "server_id", "query_hash", "old_plan_hash", F.col("plan_hash").alias("new_plan_hash"), "old_created_at",
         F.col("plan_created_at").alias("new_created_at"), "old_avg_us", F.col("avg_us").alias("new_avg_us"),
-        (F.col("avg_us") / F.col("old_avg_us")).alias("ratio"))
+        F.try_divide("avg_us", "old_avg_us").alias("ratio"))
 
 
 def plan_regressions(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,8 +150,8 @@ FROM p WHERE old_avg_us IS NOT NULL AND avg_us >= 2 * old_avg_us"""
 
 
 # Normalisation patterns of query texts (Java regular expressions), applied in this order.
-STRING_LITERAL = r"(?:(?<![A-Za-z0-9_])[Nn])?'(?:[^']++|'')*+'"
-NUMBER = r"(?<![A-Za-z0-9_@])[0-9]+(?:\.[0-9]+)?"
+STRING_LITERAL = r"(?:(?<![\p{L}\p{N}_])[Nn])?'(?:[^']++|'')*+'"
+NUMBER = r"(?<![\p{L}\p{N}_@])[0-9]+(?:\.[0-9]+)?"
 PLACEHOLDER_LIST = r"\(\s*\?(?:\s*,\s*\?)*\s*\)"
 WHITESPACE = r"\s+"
 

@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions import time as t
 from fleetpulse.operators import readings as rd
-from fleetpulse.operators.joins import broadcast_if_small
 from fleetpulse.operators.sequence import with_neighbour
 from fleetpulse.operators.stats import exact_percentiles_compressed
-from fleetpulse.plans.counters import hourly_rollup, store_readings
-from fleetpulse.plans.sql import READINGS
+from fleetpulse.plans.counters import hourly_rollup, own_readings, store_readings
+from fleetpulse.plans.sql import GAUGE_READINGS, READINGS
 from fleetpulse.plans.tables import exists, overwrite_partitions, replace_table
 from fleetpulse.session import new_work_dir
 from fleetpulse.sources.schemas import COUNTER_SAMPLES
@@ -84,7 +83,7 @@ def _merge_days(spark: SparkSession, new: DataFrame, path: str, columns: list[st
     if exists(spark, path):
         old = spark.read.parquet(path).select(*columns)
         touched = new.select("day").distinct()
-        old = old.join(broadcast_if_small(touched), "day", "left_semi").select(*columns)
+        old = old.join(touched, "day", "left_semi").select(*columns)
         merged = dedup(new.unionByName(old)).select(*columns)
     else:
         merged = new
@@ -200,7 +199,7 @@ def unknown(samples: DataFrame, counters: DataFrame, inventory: DataFrame) -> Da
     first = _first_copies(samples.select("sample_id", "server_id", "counter_id", "instance_name", "collected_at",
                                          "value", "ingested_at"))
     servers = inventory.select("server_id").distinct().withColumn("_known_server", F.lit(True))
-    cat = broadcast_if_small(counters.select("counter_id").withColumn("_known_counter", F.lit(True)))
+    cat = counters.select("counter_id").withColumn("_known_counter", F.lit(True))
     j = first.join(servers, "server_id", "left").join(cat, "counter_id", "left")
     us, uc = F.col("_known_server").isNull(), F.col("_known_counter").isNull()
     reason = F.when(us & uc, "both").when(us, "unknown_server").otherwise("unknown_counter")
@@ -285,7 +284,7 @@ def resample_grid(readings: DataFrame, step_minutes: int = 15, max_age_minutes:
         F.when(ok, age.cast("double") / 1e6).alias("age_seconds"))
 
 
-GRID_SQL = f"""WITH {READINGS},
+GRID_SQL = f"""WITH {GAUGE_READINGS},
 g AS (SELECT * FROM readings WHERE kind = 'gauge'),
 last_per_time AS (SELECT server_id, counter_id, instance, collected_at, arg_max(value, sample_id) AS value FROM g GROUP BY ALL),
 span AS (SELECT server_id, counter_id, instance, time_bucket(INTERVAL 15 MINUTE, min(collected_at)) AS a,
@@ -299,7 +298,7 @@ FROM grid ASOF LEFT JOIN last_per_time l ON l.server_id = grid.server_id AND l.c
 
 
 def series_resample_grid(spark: SparkSession, folder: str) -> DataFrame:
-    return resample_grid(store_readings(Store(spark, folder), kinds=["gauge"]))
+    return resample_grid(own_readings(Store(spark, folder), kinds=["gauge"]))
 
 
 # ---------------------------------------------------------------- retention
@@ -364,7 +363,7 @@ def record_new_readings(spark: SparkSession, load: DataFrame, load_id: int, coun
 
 def refresh_rollup_days(spark: SparkSession, days: DataFrame, readings_path: str, rollup_path: str) -> None:
     """Recompute the hourly rollup of the given days from the readings table and replace those day partitions."""
-    counted = spark.read.parquet(readings_path).join(broadcast_if_small(days), "day", "left_semi")
+    counted = spark.read.parquet(readings_path).join(days, "day", "left_semi")
     hourly = hourly_rollup(counted).withColumn("day", t.utc_date("hour_start"))
     overwrite_partitions(hourly.checkpoint(eager=True), rollup_path, ["day"])
 

@@ -1,8 +1,6 @@
 """Hand-built edge cases the stored tables may not contain: ties, resets, bucket edges, exact gaps."""
 
-import contextlib
 import datetime as dt
-import io
 
 import pytest
 from pyspark.sql import functions as F
@@ -166,25 +164,27 @@ def test_percentile_of_two_values_is_their_mean(spark, q):
     assert got == {1: (2, 2.5, pytest.approx(2.1213203435596424)), 2: (1, 7.0, None)}
 
 
-def test_broadcast_hint_only_within_row_bound(spark):
-    from fleetpulse.operators.joins import broadcast_if_small
-
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    small = spark.range(5).withColumnRenamed("id", "k")
-
-    def plan(df):
-        out = io.StringIO()
-        with contextlib.redirect_stdout(out):
-            df.explain()
-        return out.getvalue()
-
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        hinted = big.join(broadcast_if_small(small, max_rows=5), "k")
-        assert "BroadcastHashJoin" in plan(hinted)
-        unhinted = big.join(broadcast_if_small(small, max_rows=4), "k")
-        assert "BroadcastHashJoin" not in plan(unhinted)
-        assert hinted.count() == unhinted.count() == 5
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+@pytest.mark.parametrize("slope,full", [(1.0, True), (1e-12, False)])
+def test_full_time_beyond_timestamps_is_null(spark, slope, full):
+    from fleetpulse.plans.files import growth_forecast
+
+    rows = [(1, "db", 1, "ROWS", T0 + dt.timedelta(days=k), 100.0 + slope * k, 1e6 if not full else 200.0) for k in range(4)]
+    df = spark.createDataFrame(rows, "server_id long, database_name string, file_id int, file_type string, captured_at timestamp, used_mb double, max_size_mb double")
+    (r,) = growth_forecast(df).collect()
+    assert (r.full_at is not None) == full
+
+
+def test_jobs_that_took_no_time_have_no_ratio(spark):
+    from fleetpulse.plans.jobs import duration_anomalies, missed_runs
+
+    rows = [(k, 1, "backup", T0, 0 if k < 6 else 100, "succeeded") for k in range(7)] + [(9, 1, "backup", T0 + dt.timedelta(hours=1), 0, "succeeded")]
+    df = spark.createDataFrame(rows, "run_id long, server_id long, job_name string, started_at timestamp, duration_s long, outcome string")
+    assert [(r.run_id, r.ratio) for r in duration_anomalies(df).collect()] == [(6, None)]
+    assert [r.missed for r in missed_runs(df).collect()] == [None]
+
+
+def test_digits_after_any_letter_are_part_of_a_name(spark):
+    from fleetpulse.plans.querystats import fingerprint
+
+    df = spark.createDataFrame([("SELECT é1, 12 FROM t2",)], "q string")
+    assert df.select(fingerprint(df.q)).first()[0] == "select é1, ? from t2"

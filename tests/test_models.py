@@ -55,3 +55,21 @@ def test_every_server_gets_a_cluster(spark):
     got = {r.server_id: r.cluster for r in m.workload_clusters(df, k=2).collect()}
     assert set(got) == set(range(1, 7))
     assert got[1] == got[2] == got[3] != got[4]
+
+
+def test_every_series_is_forecast_for_all_hours(spark):
+    silent = _hourly(spark, [5.0] * 30, server=2, start_id=1000)
+    daily = [(2000 + d, 3, 1, "", T0 + dt.timedelta(days=d, hours=9), 7.0, "gauge") for d in range(20)]
+    df = spark.createDataFrame(_hourly(spark, [1.0] * (24 * 20)) + silent + daily, READING)
+    rows = m.hourly_forecast(df).collect()
+    assert {s: sum(r.server_id == s for r in rows) for s in (1, 2, 3)} == {1: 24, 2: 24, 3: 24}
+    assert all(abs(r.forecast - {1: 1.0, 2: 5.0, 3: 7.0}[r.server_id]) < 1e-9 for r in rows)
+
+
+def test_clean_step_is_found_once_at_its_hour(spark):
+    df = spark.createDataFrame(_hourly(spark, [10.0] * 48 + [30.0] * 48), READING)
+    assert [r.change_at for r in m.change_points(df).collect()] == [T0 + dt.timedelta(hours=48)]
+
+
+def test_no_readings_give_no_clusters(spark):
+    assert m.workload_clusters(spark.createDataFrame([], READING)).count() == 0
