@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from fleetpulse.llm.tables import documents, marked, saved, whole_groups
 from fleetpulse.llm.words import Joined
 
-GRAM, PIECE = 48, 1 << 20
+GRAM, PIECE = 48, 1 << 19
 _TOP = np.uint64(0xFFFFFFFF00000000)
 
 
@@ -188,16 +188,13 @@ def without_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True)
 def keep_first_copies(docs: DataFrame, length: int = 200) -> DataFrame:
     """All documents without the passages they repeat from earlier ones; documents that lose all are dropped.
 
-    Where a cut would split a character, what is left of it goes too.
+    Where a cut splits a character, what is left of it goes too, and so do replacement characters.
     """
-    @F.pandas_udf("string")
-    def decoded(kept: pd.Series) -> pd.Series:
-        return kept.map(lambda x: x.decode("utf-8", "ignore"))
-
+    kept = F.col("repeats.kept")
+    rest = F.translate(F.make_valid_utf8(kept.cast("string")), "\ufffd", "")
     changed = F.col("repeats.n_removed") > 0
-    rest = F.when(changed, decoded(F.col("repeats.kept"))).otherwise(F.col("text"))
-    return (without_repeats(docs, length).where(~changed | (F.octet_length("repeats.kept") > 0))
-            .withColumn("text", rest).select(*docs.columns))
+    return (without_repeats(docs, length).where(~changed | (F.octet_length(kept) > 0))
+            .withColumn("text", F.when(changed, rest).otherwise(F.col("text"))).select(*docs.columns))
 
 
 def repeat_report(spark: SparkSession, folder: str) -> DataFrame:

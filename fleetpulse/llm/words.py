@@ -35,7 +35,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def batches(texts, size: int = 1 << 20) -> Iterator[tuple[int, list[bytes]]]:
+def batches(texts, size: int = 1 << 19) -> Iterator[tuple[int, list[bytes]]]:
     """Cut texts (null: empty) into runs of about ``size`` bytes: ``(first index, encoded texts)``."""
     first, own, n = 0, [], 0
     for k, text in enumerate(texts):
