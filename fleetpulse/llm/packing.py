@@ -182,15 +182,17 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     return ranked.mapInPandas(place, schema)
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1,
+                 max_words: int = 400_000) -> DataFrame:
     """Ids of each whole text and an end id, cut into pieces of at most ``capacity``.
 
     One row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it),
     ``length`` and ``ids_crc32``.  A null or empty text is one piece that holds the end id alone.
+    ``max_words`` bounds the words each worker remembers: fewer take less memory and more time.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, end = encoder(tokenizer).encode, int(end_id).to_bytes(4, "little")
+        encode, end = encoder(tokenizer, max_words).encode, int(end_id).to_bytes(4, "little")
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
@@ -205,9 +207,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id:
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, max_words: int = 400_000) -> DataFrame:
     """Tokenize whole texts and pack their pieces."""
-    return pack(saved(token_pieces(docs, tokenizer, capacity), "pieces"), capacity)
+    return pack(saved(token_pieces(docs, tokenizer, capacity, max_words=max_words), "pieces"), capacity)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

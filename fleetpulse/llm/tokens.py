@@ -34,7 +34,7 @@ class WordEncoder:
     which costs time and never changes a result.
     """
 
-    def __init__(self, path: str, max_words: int = 150_000):
+    def __init__(self, path: str, max_words: int = 400_000):
         import json
 
         import regex
@@ -94,10 +94,11 @@ class WordEncoder:
 _ENCODERS: dict[str, WordEncoder] = {}
 
 
-def encoder(path: str) -> WordEncoder:
+def encoder(path: str, max_words: int = 400_000) -> WordEncoder:
     """The encoder of this worker process for a tokenizer file, kept between tasks."""
     if path not in _ENCODERS:
         _ENCODERS[path] = WordEncoder(path)
+    _ENCODERS[path].max_words = max_words
     return _ENCODERS[path]
 
 
