@@ -159,6 +159,17 @@ def signatures(h: np.ndarray, start: np.ndarray, counts: np.ndarray) -> tuple[np
     return (np.concatenate(sigs), np.concatenate(owners)) if sigs else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
 
 
+def _packed(signatures: np.ndarray) -> bytes:
+    """The low six bytes of each signature: enough within a bucket, as sets that meet are compared anyway."""
+    return signatures.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    out = np.zeros((len(data) // 6, 8), np.uint8)
+    out[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return out.view("<u8").ravel()
+
+
 def _meetings(docs: DataFrame, counts: np.ndarray, buckets: int) -> DataFrame:
     """Distinct lists ``owners`` of the set keys that share a signature."""
     shared = docs.sparkSession.sparkContext.broadcast(counts)  # CLASSES numbers, whatever the corpus
@@ -184,11 +195,11 @@ def _meetings(docs: DataFrame, counts: np.ndarray, buckets: int) -> DataFrame:
                 for b in np.flatnonzero(np.diff(cuts)):
                     own = slice(cuts[b], cuts[b + 1])
                     who, times = np.unique(of[own], return_counts=True)
-                    rows.append((b, s[own].tobytes(), keys[who].tobytes(), times.astype("<u4").tobytes()))
+                    rows.append((b, _packed(s[own]), keys[who].tobytes(), times.astype("<u4").tobytes()))
                 yield pd.DataFrame(rows, columns=["bucket", "signatures", "keys", "times"])
 
     def meet(part: pd.DataFrame) -> pd.DataFrame:
-        s = np.frombuffer(b"".join(part["signatures"]), np.uint64)
+        s = _unpacked(b"".join(part["signatures"]))
         owner = np.repeat(np.frombuffer(b"".join(part["keys"]), np.int64), np.frombuffer(b"".join(part["times"]), "<u4"))
         order = np.lexsort((owner, s))
         s, owner = s[order], owner[order]
