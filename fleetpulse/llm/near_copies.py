@@ -9,9 +9,9 @@ over the whole corpus.  Short documents with too few filled segments also index
 segments with any one shingle left out.
 
 Documents that meet are compared exactly.  First each is compared with one centre of its
-segment's documents; then only those that are still in different groups are compared, and
-of them only pairs whose sketches (the parity of the shingles in each of 2048 bins) differ
-in no more bins than the sets may differ in shingles.  Documents with equal sets take part
+segment's documents; then only those that are still in different groups are compared.
+Pairs are compared only if their sketches (the parity of the shingles in each of 2048 bins)
+differ in no more bins than the sets may differ in shingles.  Documents with equal sets take part
 as one.
 """
 
@@ -215,6 +215,19 @@ def _meetings(docs: DataFrame, counts: np.ndarray, buckets: int) -> DataFrame:
     return rows.groupBy("bucket").applyInPandas(meet, "owners array<long>").distinct()
 
 
+def _plausible(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` whose sketches do not rule out a link, so that fewer texts need to travel."""
+    def judge(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            one, two = (np.frombuffer(b"".join(part[c]), np.uint8).reshape(len(part), -1) for c in ("sketch_a", "sketch_b"))
+            differ = np.bitwise_count(one ^ two).sum(1, dtype=np.int64)
+            yield part.loc[differ <= (part["n_a"] + part["n_b"]).to_numpy() // 7, ["a", "b"]]
+
+    sets = classes.select("set_key", "n", "sketch")
+    return (pairs.join(sets.toDF("b", "n_b", "sketch_b"), "b").join(sets.toDF("a", "n_a", "sketch_a"), "a")
+            .mapInPandas(judge, "a long, b long"))
+
+
 def _linked(docs: DataFrame, classes: DataFrame, pairs: DataFrame, percent: int, crowd: int = 256) -> DataFrame:
     """The pairs ``(a, b)`` of set keys whose sets are similar enough, by comparing the texts.
 
@@ -307,7 +320,8 @@ def near_copy_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     total = classes.agg(F.sum("n")).first()[0] or 0
     met = saved(_meetings(docs.where("doc_id is not null"), counts.ravel(), max(1, -(-total // (2 * BUCKET)))), "meetings")
 
-    stars = saved(met.select(F.element_at("owners", 1).alias("a"), F.explode(F.slice("owners", 2, 2**31 - 1)).alias("b")).distinct(), "pairs")
+    stars = met.select(F.element_at("owners", 1).alias("a"), F.explode(F.slice("owners", 2, 2**31 - 1)).alias("b")).distinct()
+    stars = saved(_plausible(stars, classes), "pairs")
     links = saved(_linked(docs, classes, stars, percent), "links-found")
     roots = components(links)
 
