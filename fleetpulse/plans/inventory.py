@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from fleetpulse.functions import time as t
 from fleetpulse.plans.counters import CPU, own_readings, store_readings
 from fleetpulse.plans.sql import CPU_READINGS, READINGS
-from fleetpulse.plans.tables import exists, replace_table
+from fleetpulse.plans.tables import current, replace_table
+from fleetpulse.session import new_work_dir
 from fleetpulse.sources.tables import Store
 
 CURRENT_COLUMNS = ["server_id", "reported_at", "host_name", "instance_name", "environment", "product_version",
@@ -51,7 +52,10 @@ def current_servers(feed: DataFrame) -> DataFrame:
 
 
 def merge_server_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    return current_servers(Store(spark, folder).server_inventory)
+    """Merges a store's inventory feed into a fresh table of current servers and returns it."""
+    work = new_work_dir(spark, "inventory")
+    merge_inventory_load(spark, Store(spark, folder).server_inventory, f"{work}/state", f"{work}/current")
+    return current(spark, f"{work}/current")
 
 
 def merge_inventory_load(spark: SparkSession, load: DataFrame, state_path: str, current_path: str) -> None:
@@ -63,8 +67,7 @@ def merge_inventory_load(spark: SparkSession, load: DataFrame, state_path: str,
     twice, or loads in any grouping, gives the same tables.
     """
     feed = load.select("server_id", *_RAW)
-    if exists(spark, state_path):
-        feed = feed.unionByName(spark.read.parquet(state_path))
+    feed = feed.unionByName(current(spark, state_path, feed.schema))
     best = F.max(F.struct(*[F.col(c) for c in _RAW])).alias("_v")
     state = feed.groupBy("server_id").agg(best).select("server_id", *[F.col("_v")[c].alias(c) for c in _RAW])
     state = replace_table(spark, state, state_path)
@@ -91,14 +94,16 @@ def history(feed: DataFrame) -> DataFrame:
 
 
 def server_inventory_history(spark: SparkSession, folder: str) -> DataFrame:
-    return history(Store(spark, folder).server_inventory)
+    """Merges a store's inventory feed into a fresh versioned dimension and returns it."""
+    work = new_work_dir(spark, "inventory-history")
+    merge_history_load(spark, Store(spark, folder).server_inventory, f"{work}/history", f"{work}/versions")
+    return current(spark, f"{work}/history")
 
 
 def merge_history_load(spark: SparkSession, load: DataFrame, history_path: str, raw_path: str) -> None:
     """Add a load's versions to the versioned dimension, closing the interval of the version before each."""
     feed = load.select("server_id", *_RAW)
-    if exists(spark, raw_path):
-        feed = feed.unionByName(spark.read.parquet(raw_path))
+    feed = feed.unionByName(current(spark, raw_path, feed.schema))
     raw = replace_table(spark, versions(feed), raw_path)
     replace_table(spark, history(raw), history_path)
 

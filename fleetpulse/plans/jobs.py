@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetpulse.functions import time as t
 from fleetpulse.operators.intervals import points_in_intervals
 from fleetpulse.operators.sequence import running_total, with_neighbour
-from fleetpulse.plans.tables import exists, replace_table
+from fleetpulse.plans.tables import current, replace_table
 from fleetpulse.session import new_work_dir
 from fleetpulse.sources.tables import Store
 
@@ -45,7 +45,7 @@ def runs(history: DataFrame) -> DataFrame:
 def ingest_job_history(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "job-runs")
     merge_job_load(spark, Store(spark, folder).job_runs, f"{work}/raw", f"{work}/runs")
-    return spark.read.parquet(f"{work}/runs").select(*RUN_COLUMNS)
+    return current(spark, f"{work}/runs").select(*RUN_COLUMNS)
 
 
 def merge_job_load(spark: SparkSession, load: DataFrame, raw_path: str, runs_path: str) -> None:
@@ -54,10 +54,8 @@ def merge_job_load(spark: SparkSession, load: DataFrame, raw_path: str, runs_pat
     A run still running in one load is updated when its outcome row arrives in a
     later one; applying a load twice changes nothing.
     """
-    raw = load
-    if exists(spark, raw_path):
-        old = spark.read.schema(load.schema).parquet(raw_path)
-        raw = load.unionByName(old.join(load.select("run_id"), "run_id", "left_anti"))
+    old = current(spark, raw_path, load.schema)
+    raw = load.unionByName(old.join(load.select("run_id"), "run_id", "left_anti"))
     raw = replace_table(spark, raw, raw_path)
     replace_table(spark, runs(raw), runs_path)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions import time as t
 from fleetpulse.operators.sequence import with_neighbour
-from fleetpulse.plans.tables import append_new, exists, replace_table
+from fleetpulse.plans.tables import append_new, current, replace_table
 from fleetpulse.session import new_work_dir
 from fleetpulse.sources.tables import Store
 
@@ -52,11 +52,9 @@ def ingest_stats(spark: SparkSession, stats: DataFrame, deltas_path: str, texts_
     added = append_new(spark, query_deltas(stats), deltas_path,
                        ["server_id", "query_hash", "plan_hash", "plan_created_at", "interval_end"])
     texts = query_texts(stats)
-    if exists(spark, texts_path):
-        old = spark.read.parquet(texts_path)
-        texts = texts.unionByName(old).groupBy("query_hash").agg(
-            F.max(F.struct("captured_at", "query_text")).alias("_t")).select(
-            "query_hash", F.col("_t.query_text").alias("query_text"), F.col("_t.captured_at").alias("captured_at"))
+    texts = texts.unionByName(current(spark, texts_path, texts.schema)).groupBy("query_hash").agg(
+        F.max(F.struct("captured_at", "query_text")).alias("_t")).select(
+        "query_hash", F.col("_t.query_text").alias("query_text"), F.col("_t.captured_at").alias("captured_at"))
     replace_table(spark, texts, texts_path)
     return added
 

@@ -8,8 +8,11 @@ purge old raw readings while their rollups stay.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetpulse.functions import time as t
 from fleetpulse.operators import readings as rd
@@ -17,7 +20,7 @@ from fleetpulse.operators.sequence import with_neighbour
 from fleetpulse.operators.stats import exact_percentiles_compressed
 from fleetpulse.plans.counters import hourly_rollup, own_readings, store_readings
 from fleetpulse.plans.sql import GAUGE_READINGS, READINGS
-from fleetpulse.plans.tables import exists, overwrite_partitions, replace_table
+from fleetpulse.plans.tables import append_new, current, overwrite_partitions, replace_table, stored
 from fleetpulse.session import new_work_dir
 from fleetpulse.sources.schemas import COUNTER_SAMPLES
 from fleetpulse.sources.tables import Store
@@ -66,29 +69,14 @@ def ingest_load(spark: SparkSession, landed: DataFrame, counters: DataFrame, cle
                 quarantine_path: str) -> None:
     """Load one delivery of samples into the clean table and the quarantine.
 
-    Only the days a load touches are rewritten: their current rows and the load's
-    rows are merged, one per sample_id, and those day partitions are replaced
-    (dynamic partition overwrite).  Rerunning a load, or rerunning after a stop in
-    the middle of a write, leaves the same rows.
+    Rows whose sample_id an earlier load has stored, on whatever day, are redeliveries and
+    are left out; stored rows are never rewritten.  Rerunning a load, or rerunning after a
+    stop in the middle of a write, leaves the same rows.
     """
-    new_clean = clean_samples(landed, counters)
-    new_bad = quarantine(landed, counters).withColumn("day", t.utc_date("collected_at"))
-    _merge_days(spark, new_clean, clean_path, CLEAN_COLUMNS, lambda df: rd.one_per_sample(df))
-    _merge_days(spark, new_bad, quarantine_path, QUARANTINE_COLUMNS + ["day"],
-                lambda df: rd.one_per_sample(df.withColumn("instance", rd.instance_of())).drop("instance"))
-
-
-def _merge_days(spark: SparkSession, new: DataFrame, path: str, columns: list[str], dedup) -> None:
-    new = new.select(*columns)
-    if exists(spark, path):
-        old = spark.read.parquet(path).select(*columns)
-        touched = new.select("day").distinct()
-        old = old.join(touched, "day", "left_semi").select(*columns)
-        merged = dedup(new.unionByName(old)).select(*columns)
-    else:
-        merged = new
-    frozen = merged.checkpoint(eager=True)
-    overwrite_partitions(frozen, path, ["day"])
+    clean = clean_samples(landed, counters).select(*CLEAN_COLUMNS)
+    bad = quarantine(landed, counters).withColumn("day", t.utc_date("collected_at")).select(*QUARANTINE_COLUMNS, "day")
+    append_new(spark, clean, clean_path, ["sample_id"], ["day"])
+    append_new(spark, bad, quarantine_path, ["sample_id"], ["day"])
 
 
 def ingest_samples(spark: SparkSession, landing: str, counters: DataFrame, clean_path: str,
@@ -303,28 +291,34 @@ def series_resample_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- retention
 
-def purge_old_days(spark: SparkSession, clean_path: str, rollup_path: str, as_of: str = "2026-03-30 00:00:00",
-                   retention_days: int = 14) -> DataFrame:
-    """Keep only days on or after ``as_of - retention_days`` in the clean table; returns rows removed per day.
+def kept_from(spark: SparkSession, purges_path: str) -> datetime.date:
+    """The first day whose raw readings are kept, by the purges so far."""
+    day = current(spark, purges_path, T.StructType([T.StructField("kept_from", T.DateType())])).agg(F.max("kept_from")).first()[0]
+    return day or datetime.date.min
+
+
+def kept_samples(spark: SparkSession, clean_path: str, purges_path: str) -> DataFrame:
+    """The clean table without purged days, whose partitions are not read."""
+    return spark.read.parquet(clean_path).filter(F.col("day") >= F.lit(str(kept_from(spark, purges_path))).cast("date")).select(*CLEAN_COLUMNS)
+
 
-    Before raw rows go, the hourly rollup of every hour of the clean table is
-    merged into the rollup table (hours already there are recomputed identically),
-    so purged days keep their rollups.  Running it twice changes nothing.
+def purge_old_days(spark: SparkSession, clean_path: str, rollup_path: str, purges_path: str,
+                   as_of: str = "2026-03-30 00:00:00", retention_days: int = 14) -> DataFrame:
+    """Give up raw readings of days before ``as_of - retention_days``; returns the rows given up per day.
+
+    The hourly rollup of all days not purged before is refreshed first, then the new first day
+    is recorded in one small write, so a stopped purge can run again.  Rollups of purged days
+    stay as they are: a reading that arrives after its day was purged changes neither table.
+    No kept file is rewritten.  The partitions of purged days are no longer read and can be
+    deleted by the store's owner at any time.
     """
-    cutoff = F.date_sub(t.utc_date(t.utc_timestamp(as_of)), retention_days)
-    clean = spark.read.parquet(clean_path)
-    old = clean.filter(F.col("day") < cutoff)
-    removed = old.groupBy("day").agg(F.count(F.lit(1)).alias("rows_removed")).checkpoint(eager=True)
-    if removed.count() == 0:
-        return removed
-    rollup = hourly_rollup(clean).withColumn(
-        "day", t.utc_date("hour_start"))
-    if exists(spark, rollup_path):
-        kept = spark.read.parquet(rollup_path).join(rollup.select("day").distinct(), "day", "left_anti")
-        rollup = rollup.unionByName(kept.select(*rollup.columns))
-    replace_table(spark, rollup, rollup_path, ["day"])
-    replace_table(spark, clean.filter(F.col("day") >= cutoff), clean_path, ["day"])
-    return removed
+    before = kept_from(spark, purges_path)
+    cutoff = datetime.datetime.fromisoformat(as_of).date() - datetime.timedelta(days=retention_days)
+    clean = spark.read.parquet(clean_path).filter(F.col("day") >= F.lit(str(before)).cast("date"))
+    overwrite_partitions(hourly_rollup(clean).withColumn("day", t.utc_date("hour_start")), rollup_path, ["day"])
+    if cutoff > before:
+        replace_table(spark, spark.range(1).select(F.lit(cutoff).alias("kept_from")), purges_path)
+    return clean.filter(F.col("day") < F.lit(cutoff)).groupBy("day").agg(F.count(F.lit(1)).alias("rows_removed"))
 
 
 def retention_purge(spark: SparkSession, folder: str) -> DataFrame:
@@ -333,8 +327,8 @@ def retention_purge(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "retention")
     clean_path = f"{work}/clean"
     ingest_load(spark, s.counter_samples, s.perf_counters, clean_path, f"{work}/quarantine")
-    purge_old_days(spark, clean_path, f"{work}/rollup")
-    return spark.read.parquet(clean_path).select(*CLEAN_COLUMNS)
+    purge_old_days(spark, clean_path, f"{work}/rollup", f"{work}/purges")
+    return kept_samples(spark, clean_path, f"{work}/purges")
 
 
 RETENTION_SQL = f"""SELECT * FROM ({CLEAN_SQL}) WHERE day >= DATE '2026-03-16'"""
@@ -343,6 +337,13 @@ RETENTION_SQL = f"""SELECT * FROM ({CLEAN_SQL}) WHERE day >= DATE '2026-03-16'""
 # ---------------------------------------------------------------- incremental hourly rollup
 
 ROLLUP_COLUMNS = ["server_id", "counter_id", "instance", "hour_start", "n", "min_value", "max_value", "mean_value"]
+ROLLUP_SCHEMA = T.StructType([T.StructField(name, kind) for name, kind in zip(ROLLUP_COLUMNS, [
+    T.LongType(), T.IntegerType(), T.StringType(), T.TimestampType(), T.LongType(), *[T.DoubleType()] * 3])])
+
+
+def rollup_rows(spark: SparkSession, rollup_path: str) -> DataFrame:
+    """The hourly rollup table; no rows before the first valid reading."""
+    return stored(spark, rollup_path, ROLLUP_SCHEMA).select(*ROLLUP_COLUMNS)
 
 
 def record_new_readings(spark: SparkSession, load: DataFrame, load_id: int, counters: DataFrame,
@@ -353,17 +354,15 @@ def record_new_readings(spark: SparkSession, load: DataFrame, load_id: int, coun
     rows.  Returns the recorded rows (checkpointed).
     """
     new = clean_samples(load, counters).withColumn("load", F.lit(load_id))
-    if exists(spark, readings_path):
-        seen = spark.read.parquet(readings_path).filter(F.col("load") < load_id).select("sample_id")
-        new = new.join(seen, "sample_id", "left_anti")
-    frozen = new.checkpoint(eager=True)
+    seen = stored(spark, readings_path, new.schema).filter(F.col("load") < load_id).select("sample_id")
+    frozen = new.join(seen, "sample_id", "left_anti").checkpoint(eager=True)
     overwrite_partitions(frozen, readings_path, ["day", "load"])
     return frozen
 
 
 def refresh_rollup_days(spark: SparkSession, days: DataFrame, readings_path: str, rollup_path: str) -> None:
     """Recompute the hourly rollup of the given days from the readings table and replace those day partitions."""
-    counted = spark.read.parquet(readings_path).join(days, "day", "left_semi")
+    counted = spark.read.parquet(readings_path).join(days, "day", "left_semi")  # the days come from stored rows
     hourly = hourly_rollup(counted).withColumn("day", t.utc_date("hour_start"))
     overwrite_partitions(hourly.checkpoint(eager=True), rollup_path, ["day"])
 
@@ -397,4 +396,4 @@ def incremental_hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
     for i, d in enumerate(daily_loads(samples)):
         load = samples.filter(t.unix_day("ingested_at") == d)
         apply_rollup_load(spark, load, i, s.perf_counters, f"{work}/readings", f"{work}/rollup")
-    return spark.read.parquet(f"{work}/rollup").select(*ROLLUP_COLUMNS)
+    return rollup_rows(spark, f"{work}/rollup")

@@ -1,42 +1,78 @@
 """Writing job results: replace a table, append only new keys, overwrite day partitions.
 
-Plain Parquet folders are the tables.  Jobs that rewrite a table they also read
-first checkpoint the new content (into the cluster's checkpoint folder), which
-cuts the lineage to the old files before they are replaced.
+Plain Parquet folders are the tables.  A job may stop at any point and run again:
+
+* a replaced table is written as a new version beside the old one, and counts only once Spark
+  has marked it complete, so readers and reruns always find a whole table;
+* appended rows are those whose key is not stored yet;
+* reads name their columns, so a folder that a stopped first write has left behind is an empty table.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+#: Versions that this process has written, oldest first, by table.
+_written: dict[str, list[str]] = defaultdict(list)
+
+
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a table folder exists (through the Hadoop file system of the path)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    p, fs = _file_system(spark, path)
     return fs.exists(p)
 
 
-def read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+def stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of an appended or partitioned table; none before its first complete write."""
     if exists(spark, path):
-        return spark.read.schema(like.schema).parquet(path)
-    return spark.createDataFrame([], like.schema)
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
+def _versions(spark: SparkSession, path: str, complete: bool) -> list[int]:
+    p, fs = _file_system(spark, f"{path}/version=*" + ("/_SUCCESS" if complete else ""))
+    found = [f.getPath() for f in fs.globStatus(p) or []]
+    return sorted(int((f.getParent() if complete else f).getName().partition("=")[2]) for f in found)
+
 
+def was_replaced(spark: SparkSession, path: str) -> bool:
+    """Whether :func:`replace_table` has completed at least once."""
+    return bool(_versions(spark, path, complete=True))
 
-def replace_table(spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` as the whole content of ``path`` and return the table as read back.
 
-    ``df`` may be derived from ``path`` itself: it is checkpointed first.
+def current(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The latest complete version of a replaced table; with a ``schema``, no rows before the first."""
+    done = _versions(spark, path, complete=True)
+    if not done and schema is not None:
+        return spark.createDataFrame([], schema)
+    if not done:
+        raise FileNotFoundError(f"no complete version of the table {path}")
+    return spark.read.parquet(f"{path}/version={done[-1]}")
+
+
+def replace_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the whole content of the table and return it as read back.
+
+    ``df`` may be derived from the table itself.  The version before stays for readers that
+    still use it; older ones go if this process has written them.
     """
-    frozen = df.checkpoint(eager=True)
-    w = frozen.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-    return spark.read.parquet(path)
+    version = f"{path}/version={max(_versions(spark, path, complete=False), default=0) + 1}"
+    df.write.parquet(version)
+    own = _written[path]
+    own.append(version)
+    while len(own) > 2:
+        p, fs = _file_system(spark, own.pop(0))
+        fs.delete(p, True)
+    return spark.read.parquet(version)
 
 
 def append_new(spark: SparkSession, df: DataFrame, path: str, key: Sequence[str],
@@ -46,10 +82,8 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, key: Sequence[str]
     Returns the rows that were appended (checkpointed, so the same rows are
     written and returned).
     """
-    new = df
-    if exists(spark, path):
-        new = df.join(spark.read.parquet(path).select(*key), list(key), "left_anti")
-    new = new.checkpoint(eager=True)
+    seen = stored(spark, path, df.schema).select(*key)
+    new = df.join(seen, list(key), "left_anti").select(*df.columns).checkpoint(eager=True)
     w = new.write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)

@@ -24,8 +24,8 @@ from fleetpulse.operators import readings as rd
 from fleetpulse.operators.sequence import gap_groups, running_total, with_neighbour
 from fleetpulse.plans import alerts as al
 from fleetpulse.plans.errors import login_failures
-from fleetpulse.plans.samples import ROLLUP_COLUMNS, apply_rollup_load, record_new_readings
-from fleetpulse.plans.tables import append_new, exists, overwrite_partitions, replace_table
+from fleetpulse.plans.samples import apply_rollup_load, record_new_readings, rollup_rows
+from fleetpulse.plans.tables import append_new, current, overwrite_partitions, replace_table, stored, was_replaced
 from fleetpulse.sources.tables import read_landing_stream
 
 SERIES = ["server_id", "counter_id", "instance"]
@@ -74,7 +74,7 @@ def start_hourly_rollup(spark: SparkSession, landing: str, counters: DataFrame,
 
 
 def rollup_table(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/rollup").select(*ROLLUP_COLUMNS)
+    return rollup_rows(spark, f"{folder}/rollup")
 
 
 # ---------------------------------------------------------------- counter alerts
@@ -98,23 +98,21 @@ def start_counter_alerts(spark: SparkSession, landing: str, counters: DataFrame,
         new = record_new_readings(spark, batch, batch_id, counters, readings_path)
         counted = new.count()
         _batch_report(spark, batch, batch_id, counters, counted, folder)
-        if counted == 0 and exists(spark, alerts_path):
+        if counted == 0 and was_replaced(spark, alerts_path):
             return
         touched = new.select(*SERIES).distinct()
-        history = spark.read.parquet(readings_path).join(touched, SERIES, "left_semi").join(kinds, "counter_id")
+        history = stored(spark, readings_path, new.schema).join(touched, SERIES, "left_semi").join(kinds, "counter_id")
         fired = al.sustained_runs(al.rule_applications(history, rules))
         muted = al.muting(fired, windows, ("severity",))
         fresh = al.with_recipient(al.kept_alerts(muted, rules), rules).select(*ALERT_COLUMNS)
-        if exists(spark, alerts_path):
-            kept = spark.read.parquet(alerts_path).join(touched, SERIES, "left_anti").select(*ALERT_COLUMNS)
-            fresh = kept.unionByName(fresh)
-        replace_table(spark, fresh, alerts_path)
+        kept = current(spark, alerts_path, fresh.schema).join(touched, SERIES, "left_anti").select(*ALERT_COLUMNS)
+        replace_table(spark, kept.unionByName(fresh), alerts_path)
 
     return _start(stream, handle, folder, available_now, "counter_alerts")
 
 
 def alerts_table(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/alerts").select(*ALERT_COLUMNS)
+    return current(spark, f"{folder}/alerts").select(*ALERT_COLUMNS)
 
 
 # ---------------------------------------------------------------- collector heartbeat
@@ -138,22 +136,19 @@ def start_collector_heartbeat(spark: SparkSession, landing: str, folder: str, ho
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         moments_path, out = f"{folder}/moments", f"{folder}/silences"
-        new = append_new(spark, batch.select("server_id", "collected_at").distinct(), moments_path,
-                         ["server_id", "collected_at"])
-        servers = new.select("server_id").distinct()
-        if servers.count() == 0 and exists(spark, out):
-            return
+        moments = batch.select("server_id", "collected_at").distinct()
+        append_new(spark, moments, moments_path, ["server_id", "collected_at"])
+        servers = batch.select("server_id").distinct()  # of all rows: a stopped batch may have stored its moments already
         m = spark.read.parquet(moments_path).join(servers, "server_id", "left_semi")
         fresh = silences(m, hours)
-        if exists(spark, out):
-            fresh = spark.read.parquet(out).join(servers, "server_id", "left_anti").unionByName(fresh)
-        replace_table(spark, fresh.select(*SILENCE_COLUMNS), out)
+        kept = current(spark, out, fresh.schema).join(servers, "server_id", "left_anti")
+        replace_table(spark, kept.unionByName(fresh).select(*SILENCE_COLUMNS), out)
 
     return _start(stream, handle, folder, available_now, "collector_heartbeat")
 
 
 def silences_table(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/silences").select(*SILENCE_COLUMNS)
+    return current(spark, f"{folder}/silences").select(*SILENCE_COLUMNS)
 
 
 # ---------------------------------------------------------------- failed-login bursts
@@ -183,15 +178,13 @@ def start_login_bursts(spark: SparkSession, landing: str, folder: str, available
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fails_path, out, alerts_path = f"{folder}/failures", f"{folder}/bursts", f"{folder}/alerts"
-        new = append_new(spark, login_failures(batch), fails_path, ["entry_id"])
-        keys = new.select("server_id", "client").distinct()
-        if keys.count() == 0 and exists(spark, out):
-            return
-        f = spark.read.parquet(fails_path).join(keys, ["server_id", "client"], "left_semi")
+        failures = login_failures(batch)
+        append_new(spark, failures, fails_path, ["entry_id"])
+        keys = failures.select("server_id", "client").distinct()
+        f = stored(spark, fails_path, failures.schema).join(keys, ["server_id", "client"], "left_semi")
         fresh = bursts_with_alert_time(f)
-        if exists(spark, out):
-            fresh = spark.read.parquet(out).join(keys, ["server_id", "client"], "left_anti").unionByName(fresh)
-        table = replace_table(spark, fresh.select(*BURST_COLUMNS), out)
+        kept = current(spark, out, fresh.schema).join(keys, ["server_id", "client"], "left_anti")
+        table = replace_table(spark, kept.unionByName(fresh).select(*BURST_COLUMNS), out)
         append_new(spark, table.select("server_id", "client", "burst_start", "alerted_at"), alerts_path,
                    ["server_id", "client", "burst_start"])
 
@@ -199,4 +192,4 @@ def start_login_bursts(spark: SparkSession, landing: str, folder: str, available
 
 
 def bursts_table(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/bursts").select(*BURST_COLUMNS)
+    return current(spark, f"{folder}/bursts").select(*BURST_COLUMNS)
