@@ -36,8 +36,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    # Workers still hold memory of the stages before, so they remember fewer words here.
-    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), max_words=150_000)
+    # Workers serve the other stages too, so they remember fewer words here and give them back.
+    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), max_words=150_000, keep=False)
 
 
 STAGES = [("quality classifier", classify), ("quality rules", apply_rules), ("near copies", drop_near_copies),
