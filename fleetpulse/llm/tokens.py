@@ -102,11 +102,6 @@ def encoder(path: str, max_words: int = 400_000) -> WordEncoder:
     return _ENCODERS[path]
 
 
-def release(path: str) -> None:
-    """Give back the memory that this worker process holds for a tokenizer file."""
-    _ENCODERS.pop(path, None)
-
-
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file; the folder defaults to the one TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
