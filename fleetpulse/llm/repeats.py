@@ -7,6 +7,8 @@ whole text is met again are repeats as they are.  Where runs have an anchor in c
 differ, at the edges of a passage, their texts are brought together and their suffixes
 sorted by their first ``length`` bytes: among equal ones, the previous smaller position is
 an earlier copy.  That gives each start its longest previous factor, cut off at ``length``.
+An anchor with very many different runs, as at the edges of a licence text, is not brought
+together: its starts are grouped by the hash of the bytes that follow, over all tasks.
 
 Either all copies of a passage go, or all but the first in order of ``doc_id``.
 """
@@ -17,13 +19,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.tables import documents, marked, saved, whole_groups
 from fleetpulse.llm.words import Joined
 
 GRAM, PIECE = 48, 1 << 19
+CROWD = 1_000  # different runs of one anchor that one task compares
 _TOP = np.uint64(0xFFFFFFFF00000000)
 
 
@@ -118,6 +121,35 @@ def _repeated_starts(length: int, keep_first: bool, size: int = 5_000):
     return groups
 
 
+def _starts(length: int, rows: int = 1_000):
+    """Every start of the runs, with the hash of the ``length`` bytes that follow."""
+    def find(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            for k in range(0, len(part), rows):
+                p = part[k:k + rows]
+                t, low, n = Joined(list(p["text"])), p["low"].to_numpy(), (p["high"] - p["low"] + 1).to_numpy()
+                of = np.repeat(np.arange(len(p)), n)
+                inner = np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n)
+                at = t.start[of] + inner
+                yield pd.DataFrame({"doc": p["doc"].to_numpy()[of], "low": low[of], "start": low[of] + inner,
+                                    "anchor": p["anchor"].to_numpy()[of], "content": t.hashes(at, at + length).view(np.int64)})
+    return find
+
+
+def _repeated_in_crowds(texts: DataFrame, length: int, keep_first: bool) -> DataFrame:
+    """What ``_repeated_starts`` finds, without bringing the runs of an anchor together."""
+    starts = saved(texts.mapInPandas(_starts(length), "doc long, low long, start long, anchor long, content long"), "starts")
+    place = F.struct("doc", "start")
+    known = saved(starts.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                  .where("first != last").select("anchor", "content", "first"), "shared-starts")
+    again = starts.join(known, ["anchor", "content"])
+    if keep_first:
+        again = again.where("doc != first.doc or start != first.start")
+    stretch = F.col("start") - F.dense_rank().over(Window.partitionBy("doc", "low").orderBy("start"))  # equal for neighbours
+    return (again.select("doc", "low", "start", stretch.alias("stretch")).groupBy("doc", "low", "stretch")
+            .agg(F.min("start").alias("start"), (F.max("start") + length).alias("stop")).select("doc", "start", "stop"))
+
+
 def repeated_places(docs: DataFrame, length: int = 200, keep_first: bool = True) -> DataFrame:
     """Where ``docs`` (``doc``, binary ``text``) repeat ``length`` bytes: one row per document, with arrays ``start`` and ``stop``."""
     found = saved(docs.mapInPandas(_find_runs(length), "doc long, low long, high long, anchor long, content long"), "runs")
@@ -130,10 +162,6 @@ def repeated_places(docs: DataFrame, length: int = 200, keep_first: bool = True)
         again = again.where("doc != first.doc or low != first.low")
     again = again.select("doc", F.col("low").alias("start"), (F.col("high") + length).alias("stop"))
 
-    edges = known.where("kinds > 1").select("anchor", "first.*")
-    spans = (edges.groupBy("doc").agg(F.collect_list(F.struct("low", "high", "anchor")).alias("s"))
-             .select("doc", "s.low", "s.high", "s.anchor"))
-
     def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             n = part["low"].map(len).to_numpy()
@@ -142,10 +170,18 @@ def repeated_places(docs: DataFrame, length: int = 200, keep_first: bool = True)
             own = [texts[k][a:b] for k, a, b in zip(np.repeat(np.arange(len(n)), n), low.tolist(), (high + length).tolist())]
             yield pd.DataFrame({"doc": np.repeat(part["doc"].to_numpy(), n), "low": low, "high": high, "anchor": anchor, "text": own})
 
-    texts = (docs.where(marked(edges.select("doc"))(F.col("doc"))).join(spans, "doc")
-             .mapInPandas(cut, "doc long, low long, high long, anchor long, text binary"))
-    compared = (texts.repartition("anchor").sortWithinPartitions("anchor")
+    def texts(edges: DataFrame) -> DataFrame:
+        spans = (edges.groupBy("doc").agg(F.collect_list(F.struct("low", "high", "anchor")).alias("s"))
+                 .select("doc", "s.low", "s.high", "s.anchor"))
+        return (docs.where(marked(edges.select("doc"))(F.col("doc"))).join(spans, "doc")
+                .mapInPandas(cut, "doc long, low long, high long, anchor long, text binary"))
+
+    edges = known.where("kinds > 1").select("anchor", "kinds", "first.*")
+    few, crowds = edges.where(F.col("kinds") <= CROWD), edges.where(F.col("kinds") > CROWD)
+    compared = (texts(few).repartition("anchor").sortWithinPartitions("anchor")
                 .mapInPandas(_repeated_starts(length, keep_first), "doc long, start long, stop long"))
+    if not crowds.isEmpty():
+        compared = compared.union(_repeated_in_crowds(texts(crowds), length, keep_first))
     return saved(again.union(compared).groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("places"))
                  .select("doc", "places.start", "places.stop"), "repeats")
 

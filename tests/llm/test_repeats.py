@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from fleetpulse.llm import repeats
 from fleetpulse.llm.repeats import keep_first_copies, without_repeats
 from tests.llm.conftest import ODD
 
@@ -47,6 +48,33 @@ def test_removed_bytes_match_brute_force(spark, keep_first):
     assert {k: (bytes(v[0]), *v[1:]) for k, v in got.items()} == expected(rows, keep_first)
 
 
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_crowded_anchors_match_brute_force(spark, monkeypatch, keep_first):
+    monkeypatch.setattr(repeats, "CROWD", 2)
+    rows = shared_passages(6)
+    docs = spark.createDataFrame(rows + rows[:3], "doc_id long, text string").repartition(5)
+    got = {r["doc_id"]: tuple(r["repeats"]) for r in without_repeats(docs, keep_first=keep_first).collect()}
+    assert {k: (bytes(v[0]), *v[1:]) for k, v in got.items()} == expected(rows + rows[:3], keep_first)
+
+
+def test_common_passage_is_not_compared_in_one_task(spark, monkeypatch):
+    ranks = repeats.suffix_ranks
+
+    def bounded(data, length, at):
+        assert len(data) < 1 << 20, "too many texts in one task"
+        return ranks(data, length, at)
+
+    monkeypatch.setattr(repeats, "suffix_ranks", bounded)
+    rng = random.Random(3)
+    text = lambda n: "".join(rng.choices("abcdefghijklmnop", k=n))
+    passage = "<" + text(400) + ">"
+    rows = [(k, text(220) + passage + text(220)) for k in range(6_000)]  # invented texts around one passage
+    got = without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "repeats.n_removed").collect()
+    removed = {r["doc_id"]: r["n_removed"] for r in got}
+    assert removed.pop(0) == 0 and len(removed) == 5_999
+    assert min(removed.values()) == len(passage) and max(removed.values()) < len(passage) + 12  # neighbours may agree by chance
+
+
 def test_odd_rows(spark, odd_documents):
     got = without_repeats(odd_documents, keep_first=False).collect()
     want = expected(ODD, False)
