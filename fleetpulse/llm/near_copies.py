@@ -338,9 +338,18 @@ def near_copy_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
 
 
 def first_of_each_group(docs: DataFrame) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id, with all its columns."""
-    kept = near_copy_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group of near copies, the one with the smallest id, with all its columns.
+
+    Rows without an id come after all ids below 2**62, in an order made from their texts: one
+    stays if its group has no such id.  Null, empty and blank texts are in no group and all stay.
+    """
+    unnamed = F.lit(2**63 - 1) - F.pmod(F.xxhash64("text"), F.lit(2**62))
+    groups = near_copy_groups(docs.select(F.coalesce(F.col("doc_id").cast("long"), unnamed).alias("doc_id"), "text"))
+    kept = saved(groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("_kept")).agg(F.max("n_shingles").alias("_shingles")), "first-copies")
+    named = docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi")
+    others = docs.where("doc_id is null").withColumn("_name", unnamed).join(kept, F.col("_name") == F.col("_kept"))
+    once = others.where("_shingles > 0").dropDuplicates(["_name"])
+    return named.union(others.where("_shingles = 0").union(once).select(*docs.columns)).select(*docs.columns)
 
 
 def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:

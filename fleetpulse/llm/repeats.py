@@ -205,12 +205,14 @@ def without_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True)
     A byte is removed if a string of ``length`` bytes that covers it occurs elsewhere in the
     corpus, in the same document included (``keep_first``: occurs earlier).  ``n_spans`` counts
     the removed stretches.  Null texts read as empty.  An id is expected to name one text: rows
-    that repeat it with the same text all lose what the text repeats elsewhere.
+    that repeat it with the same text all lose what the text repeats elsewhere.  So do rows
+    without an id, which come first.
     """
     names = docs.columns
     cut = F.pandas_udf(_without, "kept binary, n_removed long, n_spans long")
     none = lambda c: F.coalesce(c, F.array().cast("array<bigint>"))
-    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
+    unnamed = F.lit(-(2**63)) + F.pmod(F.xxhash64("text"), F.lit(2**62))  # before other ids, one for each text
+    doc = F.coalesce(F.col("doc_id").cast("long"), unnamed)
     raw = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     places = repeated_places(docs.select(doc.alias("doc"), raw.alias("text")), length, keep_first)
     rows = docs.withColumn("_touched", marked(places.select("doc"))(doc))

@@ -51,7 +51,15 @@ def test_odd_rows(spark, odd_documents):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got if r["doc_id"] is not None} == want
     kept = first_of_each_group(odd_documents)
     assert kept.columns == odd_documents.columns
-    assert {r["doc_id"] for r in kept.collect()} == {d for d, (_, c) in want.items() if d == c}
+    assert {r["doc_id"] for r in kept.collect()} == {d for d, (_, c) in want.items() if d == c} | {None}
+
+
+def test_documents_without_an_id_stay_unless_another_stands_for_them(spark):
+    text = lambda name: " ".join(f"{name}{k}" for k in range(60))  # invented words
+    rows = [(1, text("a")), (None, text("a")), (None, text("a") + " more"), (None, text("b")), (None, text("b")),
+            (None, text("c")), (None, text("c") + " more"), (None, text("d")), (None, None), (None, ""), (None, "")]
+    kept = [tuple(r) for r in first_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sorted((d or 0, (t or "")[:1]) for d, t in kept) == [(0, ""), (0, ""), (0, ""), (0, "b"), (0, "c"), (0, "d"), (1, "a")]
 
 
 def test_empty_table(spark):

@@ -84,6 +84,14 @@ def test_odd_rows(spark, odd_documents):
         assert (bytes(kept), removed, spans) == want[-1 if r["doc_id"] is None else r["doc_id"]]
 
 
+def test_documents_without_an_id_are_cut_by_themselves(spark):
+    text = lambda seed, n: "".join(random.Random(seed).choices("abcdefgh", k=n))
+    passage = "<" + text(1, 300) + ">"
+    rows = [(None, text(2, 500)), (None, "one" + passage), (7, "three " + passage + text(3, 90))]
+    got = {bytes(r["repeats"]["kept"]).decode() for r in without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {text(2, 500), "one" + passage, "three " + text(3, 90)}
+
+
 def test_first_copy_stays(spark):
     passage = "".join(random.Random(1).choices("abcdefgh ", k=400))
     docs = spark.createDataFrame([(1, "one " + passage), (2, "two " + passage), (3, passage), (4, None)], "doc_id long, text string")
