@@ -46,42 +46,50 @@ class Evidence:
 def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, least_documents: int = 8) -> Evidence:
     """Fit on at most ``sample_rows`` labelled documents; good means quality 1 and not toxic.
 
-    One half of the sample tells which words mark bad documents (words met in fewer than
-    ``least_documents`` say nothing), the other half fits the trees.
+    All of the sample tells which words mark bad documents (words met in fewer than
+    ``least_documents`` say nothing) and fits the trees.  To fit them, each half is judged by
+    the words of the other one, so that no document's own label is among its evidence.
     """
     good = (F.col("quality") > 0) & (F.coalesce(F.col("toxic"), F.lit(0)) == 0)
-    sample = saved(labelled_sample(docs, labels, good, sample_rows), "labelled")
-    half = F.pmod(F.xxhash64(F.lit(7), "doc_id"), F.lit(2))
+    half = F.pmod(F.xxhash64(F.lit(7), "doc_id"), F.lit(2)).cast("int")
+    sample = saved(labelled_sample(docs, labels, good, sample_rows).withColumn("half", half), "labelled")
+    sums_of = ["bad0", "good0", "bad1", "good1"]
 
     def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = np.zeros((2, BUCKETS + 1), np.int64)
+        sums = np.zeros((4, BUCKETS + 1), np.int64)
         for part in parts:
             for first, texts in batches(part["text"]):
                 t = Texts([text.lower() for text in texts])
                 word = (t.word_hashes() % np.uint64(BUCKETS)).astype(np.int64)
                 once = np.unique(t.text_of_word * BUCKETS + word)
-                classes = part["good"].to_numpy()[first:first + len(texts)]
-                for c in (0, 1):
+                classes = (2 * part["half"] + part["good"]).to_numpy()[first:first + len(texts)]
+                for c in range(4):
                     sums[c, :BUCKETS] += np.bincount(once[classes[once // BUCKETS] == c] % BUCKETS, minlength=BUCKETS)
                     sums[c, BUCKETS] += int((classes == c).sum())
         own = np.flatnonzero(sums.any(0))
-        yield pd.DataFrame({"bucket": own, "bad": sums[0, own], "good": sums[1, own]})
+        yield pd.DataFrame({"bucket": own, **{c: sums[k, own] for k, c in enumerate(sums_of)}})
 
-    table = (sample.where(half == 0).mapInPandas(count, "bucket int, bad long, good long").groupBy("bucket")
-             .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
-             .where((F.col("bad") + F.col("good") >= least_documents) | (F.col("bucket") == BUCKETS)).toPandas())
-    seen = np.zeros((2, BUCKETS + 1))
-    seen[0, table["bucket"]], seen[1, table["bucket"]] = table["bad"], table["good"]
-    rate = (seen[:, :-1] + 0.5) / (seen[:, -1:] + 1)
-    out = Evidence(np.where(seen[:, :-1].any(0), np.log(rate[1] / rate[0]), 0).astype(np.float32))
+    table = (sample.mapInPandas(count, "bucket int, bad0 long, good0 long, bad1 long, good1 long").groupBy("bucket")
+             .agg(*(F.sum(c).alias(c) for c in sums_of))
+             .where((F.col("bad0") + F.col("good0") + F.col("bad1") + F.col("good1") >= least_documents) | (F.col("bucket") == BUCKETS)).toPandas())
+    seen = np.zeros((2, 2, BUCKETS + 1))
+    seen[:, :, table["bucket"]] = table[sums_of].to_numpy().T.reshape(2, 2, -1)
+
+    def learned(seen: np.ndarray) -> Evidence:
+        rate = (seen[:, :-1] + 0.5) / (seen[:, -1:] + 1)
+        return Evidence(np.where(seen[:, :-1].sum(0) >= least_documents, np.log(rate[1] / rate[0]), 0).astype(np.float32))
+
+    out, other = learned(seen.sum(0)), [learned(seen[1]), learned(seen[0])]
 
     def rows(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            for first, texts in batches(part["text"]):
-                own = part.iloc[first:first + len(texts)]
-                yield pd.DataFrame({"x": list(out.features(texts)), "good": own["good"].to_numpy(), "doc_id": own["doc_id"].to_numpy()})
+            for h in (0, 1):
+                of_half = part[part["half"] == h]
+                for first, texts in batches(of_half["text"]):
+                    own = of_half.iloc[first:first + len(texts)]
+                    yield pd.DataFrame({"x": list(other[h].features(texts)), "good": own["good"].to_numpy(), "doc_id": own["doc_id"].to_numpy()})
 
-    got = sample.where(half == 1).mapInPandas(rows, "x array<double>, good int, doc_id long").toPandas()
+    got = sample.mapInPandas(rows, "x array<double>, good int, doc_id long").toPandas()
     got = got.sort_values(["doc_id", "good"])
     width = out.features([b""]).shape[1]
     out.forest = fit(np.array(got["x"].tolist(), float).reshape(-1, width), got["good"].to_numpy(float),

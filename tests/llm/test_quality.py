@@ -63,6 +63,7 @@ def test_site_classifier_on_held_out_labels(spark):
     rows = out.join(hidden, "doc_id").select("quality", "toxic", "site_quality.kept").collect()
     clean = [r["kept"] for r in rows if r["quality"] and not r["toxic"]]
     assert np.mean(clean) > 0.97 and not any(r["kept"] for r in rows if not r["quality"])
+    assert np.mean([not r["kept"] for r in rows if r["quality"] and r["toxic"]]) > 0.7
 
 
 def test_neighbours_shift_a_document_and_sparse_sites_hardly_do(spark):
