@@ -6,7 +6,7 @@ equal stretches have equal anchors.  All starts that share an anchor form a run.
 whole text is met again are repeats as they are.  Where runs have an anchor in common but
 differ, at the edges of a passage, their texts are brought together and their suffixes
 sorted by their first ``length`` bytes: among equal ones, the previous smaller position is
-an earlier copy.  That gives each start its longest previous factor, cut off at ``length``.
+an earlier copy.  How far a match goes on beyond ``length`` is not needed and not computed.
 An anchor with very many different runs, as at the edges of a licence text, is not brought
 together: its starts are grouped by the hash of the bytes that follow, over all tasks.
 
