@@ -5,10 +5,11 @@ hash functions; two sets agree in a function with a probability equal to their s
 Signatures are cut into bands, and documents with an equal band meet.  Two sets with 85 % of
 their union in common agree in some band of five minima but for one pair in ten billion.
 
-Of the documents that meet in a band, each is first compared with one centre.  Connected
-groups then show which documents are still apart, and only those are compared with each
-other.  Signatures (and the parity of the shingles in each of 2048 bins) rule out most pairs,
-so that few texts travel to be compared exactly.  Documents with equal sets take part as one.
+Signatures (and the parity of the shingles in each of 2048 bins) rule out most pairs that meet,
+so that few texts travel to be compared exactly.  Each document is first compared with its most
+similar band centre.  Connected groups then show which documents are still apart, and each is
+compared with the few most similar ones of other groups, then with more, until nothing plausible
+is left untested.  Documents with equal sets take part as one.
 """
 
 from __future__ import annotations
@@ -73,22 +74,24 @@ def _bytes(column: pd.Series) -> np.ndarray:
 
 
 def _plausible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` that neither signatures nor sketches rule out."""
+    """The pairs ``(a, b)`` that neither signatures nor sketches rule out, with the share of bins that ``differ``."""
     def judge(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             agree = (_bytes(part["signature_a"]) == _bytes(part["signature_b"])).sum(1)
             differ = np.bitwise_count(_bytes(part["sketch_a"]) ^ _bytes(part["sketch_b"])).sum(1, dtype=np.int64)
-            yield part.loc[_may_link(agree, differ, (part["n_a"] + part["n_b"]).to_numpy(), percent), ["a", "b"]]
+            sizes = (part["n_a"] + part["n_b"]).to_numpy()
+            yield part.assign(differ=differ / sizes).loc[_may_link(agree, differ, sizes, percent), ["a", "b", "differ"]]
 
     sets = classes.select("set_key", "n", "signature", "sketch")
     return (pairs.join(sets.toDF("b", "n_b", "signature_b", "sketch_b"), "b")
-            .join(sets.toDF("a", "n_a", "signature_a", "sketch_a"), "a").mapInPandas(judge, "a long, b long"))
+            .join(sets.toDF("a", "n_a", "signature_a", "sketch_a"), "a").mapInPandas(judge, "a long, b long, differ double"))
 
 
-def _still_apart(met: DataFrame, roots: DataFrame, classes: DataFrame, percent: int, block: int = 4096) -> DataFrame:
-    """Distinct plausible pairs of sets that share a band and are in different groups.
+def _still_apart(met: DataFrame, roots: DataFrame, classes: DataFrame, percent: int, width: int, block: int = 4096) -> DataFrame:
+    """For each set, its ``width`` most similar ones that share a band and are in other groups, as pairs ``(a, b)``.
 
-    Large bands are dealt into blocks, and each two blocks are one task's work.
+    A row of nulls says that some set has more plausible partners than that.  Large bands are
+    dealt into blocks, and each two blocks are one task's work.
     """
     group = met.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
     split = group.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.ceil(F.count("*") / block).cast("int").alias("blocks"))
@@ -102,19 +105,27 @@ def _still_apart(met: DataFrame, roots: DataFrame, classes: DataFrame, percent:
             keys, roots_, n = (rows[c].to_numpy() for c in ("set_key", "root", "n"))
             signs = 1 - 2 * np.unpackbits(_bytes(rows["sketch"]), axis=1).astype(np.float32)
             lows, group_ = _bytes(rows["signature"]), rows[["band", "one", "two"]].to_numpy()
-            cuts, out = np.flatnonzero((group_[1:] != group_[:-1]).any(1)) + 1, [np.zeros((0, 2), np.int64)]
+            cuts, out, more = np.flatnonzero((group_[1:] != group_[:-1]).any(1)) + 1, [np.zeros((0, 2), np.int64)], False
             for first, stop in zip([0, *cuts], [*cuts, len(rows)]):
                 for at in range(first, stop, 512):
                     mine, all_ = slice(at, min(at + 512, stop)), slice(first, stop)
                     differ, sizes = (BINS - signs[mine] @ signs[all_].T) / 2, n[mine, None] + n[all_]
-                    a, b = np.nonzero((roots_[mine, None] != roots_[all_]) & (keys[mine, None] < keys[all_])
-                                      & _may_link(np.int64(BANDS * ROWS), differ, sizes, percent))
-                    a, b = a + at, b + first
-                    for k in range(0, len(a), 1 << 16):
-                        x, y = a[k:k + (1 << 16)], b[k:k + (1 << 16)]
-                        near = _may_link((lows[x] == lows[y]).sum(1), np.int64(0), n[x], percent)
-                        out.append(np.stack([keys[x[near]], keys[y[near]]], 1))
+                    may = (roots_[mine, None] != roots_[all_]) & _may_link(np.int64(BANDS * ROWS), differ, sizes, percent)
+                    if not may.any():
+                        continue
+                    share = np.where(may, differ / sizes, np.inf)
+                    if width < stop - first:
+                        more |= bool((may.sum(1) > width).any())
+                        nearest = np.argpartition(share, width - 1, axis=1)[:, :width]
+                    else:
+                        nearest = np.broadcast_to(np.arange(stop - first), share.shape)
+                    a, k = np.nonzero(np.isfinite(np.take_along_axis(share, nearest, 1)))
+                    a, b = a + at, nearest[a, k] + first
+                    near = _may_link((lows[a] == lows[b]).sum(1), np.int64(0), n[a], percent)
+                    out.append(np.sort(np.stack([keys[a[near]], keys[b[near]]], 1), axis=1))
             yield pd.DataFrame(np.unique(np.concatenate(out), axis=0), columns=["a", "b"])
+            if more:
+                yield pd.DataFrame({"a": [None], "b": [None]}, dtype="Int64")
 
     return (cells.join(classes.select("set_key", "n", "signature", "sketch"), "set_key")
             .repartition("band", "one", "two").sortWithinPartitions("band", "one", "two").mapInPandas(compare, "a long, b long").distinct())
@@ -170,10 +181,17 @@ def duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     centres = banded.groupBy("band").agg(F.min("set_key").alias("a"), F.count("*").alias("n")).where("n > 1")
     met = saved(banded.join(centres.drop("n"), "band"), "met-in-bands")
 
-    stars = saved(_plausible(met.where("a != set_key").select("a", F.col("set_key").alias("b")).distinct(), classes, percent), "pairs")
-    links = saved(_confirmed(docs, classes, stars.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), percent), "confirmed")
-    rest = saved(_still_apart(met.select("set_key", "band"), components(links), classes, percent), "pairs")
-    roots = components(links.union(_confirmed(docs, classes, rest, percent)))
+    stars = _plausible(met.where("a != set_key").select("a", F.col("set_key").alias("b")).distinct(), classes, percent)
+    tested = saved(stars.groupBy("b").agg(F.min_by("a", F.struct("differ", "a")).alias("a")).select("a", "b"), "pairs")
+    links = saved(_confirmed(docs, classes, tested, percent), "confirmed")
+    roots, width, more = components(links), 4, True
+    while more:
+        found = saved(_still_apart(met.select("set_key", "band"), roots, classes, percent, width), "pairs")
+        new = saved(found.where("a is not null").join(tested, ["a", "b"], "left_anti"), "pairs")
+        if not new.isEmpty():
+            links = links.union(saved(_confirmed(docs, classes, new, percent), "confirmed"))
+            roots, tested = components(links), tested.union(new)
+        width, more = width * 8, not found.where("a is null").isEmpty()
 
     named = classes.select("set_key", "doc_id").join(roots.toDF("set_key", "root"), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
     least = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
