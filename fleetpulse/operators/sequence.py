@@ -8,6 +8,7 @@ bucket edges from a small per-bucket summary table:
 
 * :func:`with_neighbour` attaches the previous (or next) row's columns; the first
   row of a bucket gets the last row of the nearest earlier bucket that has rows.
+* :func:`with_next_match` attaches the first row of another table at or after each row.
 * :func:`running_total` computes a prefix sum per key; each bucket adds the totals
   of all earlier buckets.
 
@@ -102,3 +103,24 @@ def gap_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str], max_gap
     starts = F.col("_gp_" + ts).isNull() | ((gap > max_gap_micros) if inclusive else (gap >= max_gap_micros))
     flagged = with_prev.withColumn("_start", starts.cast("long")).drop("_gp_" + ts)
     return running_total(flagged, keys, order, "_start", out, bucket_micros).drop("_start")
+
+
+def with_next_match(df: DataFrame, events: DataFrame, keys: Sequence[str], ts: str, event_ts: str, cols: Sequence[str],
+                    bucket_micros: int = MICROS_PER_DAY) -> DataFrame:
+    """Add ``event_ts`` and ``cols`` of the first row of ``events`` with the same ``keys`` at or after ``ts``.
+
+    At equal times the row with the smallest ``cols`` is taken.  The added columns are null if no
+    event follows.  Key columns and ``event_ts`` must not be null.
+    """
+    keys = list(keys)
+    rows = df.select(*keys, F.col(ts).alias("_at"), F.struct(*df.columns).alias("_row"))
+    marks = events.select(*keys, F.col(event_ts).alias("_at"), F.struct(event_ts, *cols).alias("_event"))
+    both = rows.unionByName(marks, allowMissingColumns=True).withColumn(BUCKET, time_bucket("_at", bucket_micros))
+    late_first = [F.col("_at").desc(), F.col("_event").isNull(), F.col("_event").desc()]
+    w = Window.partitionBy(*keys, BUCKET).orderBy(*late_first).rowsBetween(Window.unboundedPreceding, 0)
+    later = Window.partitionBy(*keys).orderBy(F.col(BUCKET).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    first = both.groupBy(*keys, BUCKET).agg(F.min("_event").alias("_first"))
+    carry = first.select(*keys, BUCKET, F.last("_first", ignorenulls=True).over(later).alias("_carry"))
+    found = both.withColumn("_found", F.last("_event", ignorenulls=True).over(w)).filter(F.col("_row").isNotNull())
+    event = F.coalesce("_found", "_carry")
+    return found.join(carry, [*keys, BUCKET], "left").select("_row.*", *[event[c].alias(c) for c in [event_ts, *cols]])

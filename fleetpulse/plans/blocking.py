@@ -12,14 +12,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import time as t
-from fleetpulse.operators.sequence import gap_groups
-from fleetpulse.plans.tables import overwrite_partitions
+from fleetpulse.operators.sequence import gap_groups, with_neighbour
+from fleetpulse.plans.tables import refresh_days, stored
 from fleetpulse.session import new_work_dir
 from fleetpulse.sources.tables import Store
 
 CAPTURE = ["server_id", "captured_at"]
 SESSION_COLUMNS = ["server_id", "captured_at", "session_id", "blocker", "wait_type", "wait_time_ms", "status",
                    "database_name", "login_name", "client_host", "program_name", "open_transactions", "sql_text"]
+SESSION_SCHEMA = ("server_id long, captured_at timestamp, session_id int, blocker int, wait_type string, wait_time_ms long, "
+                  "status string, database_name string, login_name string, client_host string, program_name string, "
+                  "open_transactions int, sql_text string, day date")
 _REST = ["wait_time_ms", "blocking_session_id", "wait_type", "status", "database_name", "login_name", "client_host",
          "program_name", "open_transactions", "sql_text"]
 
@@ -38,15 +41,25 @@ def clean_sessions(raw: DataFrame) -> DataFrame:
 
 
 def ingest_sessions(spark: SparkSession, raw: DataFrame, path: str) -> None:
-    """Write the clean capture table partitioned by UTC day (days present are replaced, so reruns are safe)."""
-    clean = clean_sessions(raw).withColumn("day", t.utc_date("captured_at"))
-    overwrite_partitions(clean, path, ["day"])
+    """Add a load of captured rows and bring the clean table ``path/sessions``, partitioned by UTC day, up to date.
+
+    Rows stay in ``path/rows`` as delivered, so a capture that arrives in several loads is cleaned as a whole.
+    """
+    content = F.sha2(F.to_json(F.struct(*[F.col(c) for c in raw.columns])), 256)
+    load = raw.withColumns({"content": content, "day": t.utc_date("captured_at")})
+    refresh_days(spark, load, ["content"], f"{path}/rows", f"{path}/sessions",
+                 lambda rows: clean_sessions(rows).withColumn("day", t.utc_date("captured_at")))
+
+
+def stored_sessions(spark: SparkSession, path: str) -> DataFrame:
+    """The clean captures stored so far."""
+    return stored(spark, f"{path}/sessions", SESSION_SCHEMA).select(*SESSION_COLUMNS)
 
 
 def ingest_session_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     path = new_work_dir(spark, "sessions")
     ingest_sessions(spark, Store(spark, folder).session_snapshots, path)
-    return spark.read.parquet(path).select(*SESSION_COLUMNS)
+    return stored_sessions(spark, path)
 
 
 _UTC = "AT TIME ZONE 'UTC'"
@@ -202,3 +215,35 @@ def top_logins(chain_rows: DataFrame) -> DataFrame:
 
 def top_blocking_logins(spark: SparkSession, folder: str) -> DataFrame:
     return top_logins(chains(clean_sessions(Store(spark, folder).session_snapshots)))
+
+
+def blocking_impact(sessions: DataFrame, chain_rows: DataFrame) -> DataFrame:
+    """Time sessions spent blocked per server and UTC day, by the login at the head of their chains.
+
+    Captures repeat a long wait; each adds only what has passed since the session was last seen blocked.
+    """
+    at = [*CAPTURE, "session_id"]
+    blocked = chain_rows.join(sessions.select(*at, "wait_time_ms"), at)
+    nb = with_neighbour(blocked, ["server_id", "session_id"], ["captured_at"], [])
+    waited, since = F.col("wait_time_ms") / 1000.0, t.seconds_between("captured_at", "prev_captured_at")
+    per = nb.groupBy("server_id", t.utc_date("captured_at").alias("day"), "head_login").agg(F.sum(F.least(waited, since)).alias("blocked_s"))
+    total = per.groupBy("server_id", "day").agg(F.sum("blocked_s").alias("total_blocked_s"))
+    return per.join(total, ["server_id", "day"]).select(
+        "server_id", "day", "head_login", "blocked_s", "total_blocked_s",
+        F.when(F.col("total_blocked_s") != 0, F.col("blocked_s") / F.col("total_blocked_s")).alias("share"))
+
+
+def blocking_impact_daily(spark: SparkSession, folder: str) -> DataFrame:
+    s = clean_sessions(Store(spark, folder).session_snapshots)
+    return blocking_impact(s, chains(s))
+
+
+IMPACT_SQL = f"""WITH RECURSIVE {_CHAIN_CTES},
+b AS (SELECT ch.*, s.wait_time_ms / 1000 AS waited,
+             (epoch_us(ch.captured_at) - epoch_us(lag(ch.captured_at) OVER (PARTITION BY ch.server_id, ch.session_id ORDER BY ch.captured_at))) / 1e6 AS since
+      FROM ch JOIN s USING (server_id, captured_at, session_id)),
+g AS (SELECT server_id, CAST(captured_at AS DATE) AS day, head_login, sum(least(waited, coalesce(since, waited))) AS blocked_s FROM b GROUP BY ALL)
+SELECT *, sum(blocked_s) OVER (PARTITION BY server_id, day) AS total_blocked_s,
+       CASE WHEN sum(blocked_s) OVER (PARTITION BY server_id, day) <> 0
+            THEN blocked_s / sum(blocked_s) OVER (PARTITION BY server_id, day) END AS share
+FROM g"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetpulse.functions import time as t
 from fleetpulse.operators.alerting import cooldown
 from fleetpulse.operators.sequence import gap_groups
-from fleetpulse.plans.tables import append_new
+from fleetpulse.plans.tables import refresh_days, stored
 from fleetpulse.session import new_work_dir
 from fleetpulse.sources.tables import Store
 
@@ -24,6 +24,8 @@ LOGIN_FAILURE_PREFIX = "Logon refused for account '"
 CLIENT = r"\[client ([^\]]*)\]"
 
 EVENT_COLUMNS = ["entry_id", "server_id", "logged_at", "process_info", "error_number", "severity", "state", "text"]
+EVENT_SCHEMA = ("entry_id long, server_id long, logged_at timestamp, process_info string, error_number int, severity int, "
+                "state int, text string, day date")
 
 
 def _header_number(i: int):
@@ -50,16 +52,24 @@ def events(log: DataFrame) -> DataFrame:
         F.when(F.col("_h"), F.when(~F.col("_next_h"), F.col("_next"))).otherwise(F.col("message")).alias("text"))
 
 
-def append_events(spark: SparkSession, log: DataFrame, path: str) -> DataFrame:
-    """Append parsed events not yet in the table, partitioned by UTC day; rerun-safe."""
-    e = events(log).withColumn("day", t.utc_date("logged_at"))
-    return append_new(spark, e, path, ["entry_id"], ["day"])
+def append_events(spark: SparkSession, log: DataFrame, path: str) -> None:
+    """Add a load of log lines and bring the events ``path/events``, partitioned by UTC day, up to date.
+
+    Lines stay in ``path/lines``, so a header finds its text even if that arrives in a later load.
+    """
+    refresh_days(spark, log.withColumn("day", t.utc_date("logged_at")), ["entry_id"], f"{path}/lines", f"{path}/events",
+                 lambda lines: events(lines).withColumn("day", t.utc_date("logged_at")))
+
+
+def stored_events(spark: SparkSession, path: str) -> DataFrame:
+    """The events stored so far."""
+    return stored(spark, f"{path}/events", EVENT_SCHEMA).select(*EVENT_COLUMNS)
 
 
 def ingest_error_log(spark: SparkSession, folder: str) -> DataFrame:
     path = new_work_dir(spark, "error-events")
     append_events(spark, Store(spark, folder).error_log, path)
-    return spark.read.parquet(path).select(*EVENT_COLUMNS)
+    return stored_events(spark, path)
 
 
 _UTC = "AT TIME ZONE 'UTC'"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetpulse.functions import time as t
 from fleetpulse.operators.sequence import with_neighbour
 from fleetpulse.operators.stats import linear_fit
-from fleetpulse.plans.tables import append_new
+from fleetpulse.plans.tables import append_new, continued, remember_last, stored
 from fleetpulse.session import new_work_dir
 from fleetpulse.sources.tables import Store
 
@@ -17,6 +17,8 @@ CUMULATIVE = [("num_reads", "reads"), ("num_writes", "writes"), ("bytes_read", "
               ("bytes_written", "bytes_written"), ("io_stall_read_ms", "stall_read_ms"),
               ("io_stall_write_ms", "stall_write_ms")]
 DELTA_COLUMNS = [*FILE, "interval_start", "interval_end", *[n for _, n in CUMULATIVE], "size_mb", "used_mb"]
+DELTA_SCHEMA = ("server_id long, database_name string, file_id int, interval_start timestamp, interval_end timestamp, "
+                + "".join(f"{n} long, " for _, n in CUMULATIVE) + "size_mb double, used_mb double, day date")
 
 
 def file_deltas(stats: DataFrame) -> DataFrame:
@@ -33,15 +35,27 @@ def file_deltas(stats: DataFrame) -> DataFrame:
         "size_mb", "used_mb")
 
 
-def append_file_deltas(spark: SparkSession, stats: DataFrame, path: str) -> DataFrame:
-    """Append intervals not yet in the table (key: file and interval end); rerun-safe."""
-    return append_new(spark, file_deltas(stats), path, [*FILE, "interval_end"])
+def append_file_deltas(spark: SparkSession, stats: DataFrame, path: str) -> None:
+    """Append the intervals that a load of captures completes to ``path/deltas``, each once.
+
+    The last capture of every file stays in ``path/last`` for the next load.  Loads come in order of time.
+    """
+    load = stats.select(*FILE, "captured_at", *[c for c, _ in CUMULATIVE], "size_mb", "used_mb")
+    rows = continued(spark, load, f"{path}/last", FILE, "captured_at").checkpoint()
+    deltas = file_deltas(rows).withColumn("day", t.utc_date("interval_end"))
+    append_new(spark, deltas, f"{path}/deltas", [*FILE, "interval_end"], ["day"], key_decides_partition=True)
+    remember_last(spark, rows, f"{path}/last", FILE, "captured_at")
+
+
+def stored_file_deltas(spark: SparkSession, path: str) -> DataFrame:
+    """The file intervals stored so far."""
+    return stored(spark, f"{path}/deltas", DELTA_SCHEMA).select(*DELTA_COLUMNS)
 
 
 def ingest_file_stats(spark: SparkSession, folder: str) -> DataFrame:
     path = new_work_dir(spark, "file-deltas")
     append_file_deltas(spark, Store(spark, folder).file_stats, path)
-    return spark.read.parquet(path).select(*DELTA_COLUMNS)
+    return stored_file_deltas(spark, path)
 
 
 _UTC = "AT TIME ZONE 'UTC'"
@@ -145,3 +159,43 @@ SELECT server_id, database_name, file_id, count(*) AS n, regr_slope(used_mb, t)
             THEN make_timestamp(CAST(epoch_us(TIMESTAMP '2026-03-02') + ((arg_max_null(max_size_mb, captured_at)
                  - regr_intercept(used_mb, t)) / regr_slope(used_mb, t)) * 86400e6 AS BIGINT)) END AS full_at
 FROM r GROUP BY ALL HAVING count(*) >= 3"""
+
+
+# How the log reports a finished log backup; the database name stands between this and a semicolon.
+BACKUP_PREFIX = "Log backup finished for database "
+
+
+def backup_gaps(log: DataFrame, stats: DataFrame, as_of: str = "2026-03-30 00:00:00") -> DataFrame:
+    """Per database: log backups before ``as_of``, the last one, and the longest stretch in hours without one.
+
+    A stretch still open at ``as_of`` counts; the time before the first backup does not.
+    Databases come from the file statistics and from the backups themselves.
+    """
+    cut, name = t.utc_timestamp(as_of), ["server_id", "database_name"]
+    rest = F.substring(F.col("message"), len(BACKUP_PREFIX) + 1, 1 << 30)
+    backups = log.filter(F.col("message").startswith(BACKUP_PREFIX) & rest.contains(";") & (F.col("logged_at") < cut)).select(
+        "server_id", F.substring_index(rest, ";", 1).alias("database_name"), "logged_at", "entry_id")
+    nb = with_neighbour(backups, name, ["logged_at", "entry_id"], [])
+    per = nb.groupBy(*name).agg(F.count("*").alias("n"), F.max("logged_at").alias("last_backup_at"),
+                                F.max(t.seconds_between("logged_at", "prev_logged_at")).alias("_gap"))
+    known = stats.select(*name).union(backups.select(*name)).distinct()
+    open_ = t.seconds_between(cut, "last_backup_at")
+    return known.join(per, name, "left").select(
+        *name, F.coalesce("n", F.lit(0)).cast("long").alias("backups"), "last_backup_at",
+        (F.greatest("_gap", open_) / 3600).alias("longest_gap_h"))
+
+
+def backup_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return backup_gaps(s.error_log, s.file_stats)
+
+
+BACKUP_SQL = f"""WITH b AS (
+    SELECT server_id, split_part(substr(message, {len(BACKUP_PREFIX) + 1}), ';', 1) AS database_name, logged_at {_UTC} AS logged_at
+    FROM error_log WHERE starts_with(message, '{BACKUP_PREFIX}') AND contains(substr(message, {len(BACKUP_PREFIX) + 1}), ';')
+     AND logged_at {_UTC} < TIMESTAMP '2026-03-30'
+), g AS (SELECT *, coalesce(lead(logged_at) OVER (PARTITION BY server_id, database_name ORDER BY logged_at), TIMESTAMP '2026-03-30') AS nxt FROM b),
+k AS (SELECT DISTINCT server_id, database_name FROM file_stats UNION SELECT server_id, database_name FROM b)
+SELECT k.server_id, k.database_name, count(g.logged_at) AS backups, max(g.logged_at) AS last_backup_at,
+       max(epoch_us(g.nxt) - epoch_us(g.logged_at)) / 3600e6 AS longest_gap_h
+FROM k LEFT JOIN g USING (server_id, database_name) GROUP BY ALL"""

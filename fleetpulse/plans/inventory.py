@@ -1,4 +1,5 @@
-"""The server dimension: current servers, version history, as-of attributes, silent servers, fleet cube.
+"""The server dimension: current servers, version history, as-of attributes, silent servers, fleet cube,
+and what an upgrade did to a server.
 
 The inventory feed reports a server again whenever something about it changes.
 Versions are normalised (host name, environment and owner address trimmed and
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import time as t
+from fleetpulse.operators.intervals import points_in_intervals
 from fleetpulse.plans.counters import CPU, own_readings, store_readings
 from fleetpulse.plans.sql import CPU_READINGS, READINGS
 from fleetpulse.plans.tables import current, replace_table
@@ -211,3 +213,45 @@ SELECT CASE grouping(environment, product_version) WHEN 0 THEN 'env_version' WHE
        environment, product_version, day, count(DISTINCT server_id) AS servers, count(*) AS readings,
        avg(value) AS mean_value, max(value) AS max_value
 FROM r GROUP BY GROUPING SETS ((environment, product_version, day), (environment, day), (day))"""
+
+
+def version_impact(readings: DataFrame, feed: DataFrame, days: int = 7) -> DataFrame:
+    """Gauge series of a server in the ``days`` before and after each change of its product version.
+
+    Upgrades are few; each is listed under the days around it, and readings meet it there.
+    """
+    w = Window.partitionBy("server_id").orderBy("valid_from")
+    versions_ = history(feed).select("server_id", F.col("valid_from").alias("upgraded_at"), F.col("product_version").alias("new_version"),
+                                     F.lag("product_version").over(w).alias("old_version"), F.lag("valid_from").over(w).alias("_before"))
+    span = days * t.MICROS_PER_DAY
+    upgrades = versions_.filter(F.col("_before").isNotNull() & ~F.col("old_version").eqNullSafe(F.col("new_version"))).drop("_before").withColumns(
+        {"_from": F.timestamp_micros(t.micros("upgraded_at") - span), "_to": F.timestamp_micros(t.micros("upgraded_at") + span - 1)})
+    near = points_in_intervals(readings.select("server_id", "counter_id", "instance", "collected_at", "value"), upgrades,
+                               ["server_id"], "collected_at", "_from", "_to", t.MICROS_PER_DAY)
+    before, after = F.col("collected_at") < F.col("upgraded_at"), F.col("collected_at") >= F.col("upgraded_at")
+    g = near.groupBy("server_id", "upgraded_at", "old_version", "new_version", "counter_id", "instance").agg(
+        F.count_if(before).alias("before_n"), F.count_if(after).alias("after_n"),
+        F.avg(F.when(before, F.col("value"))).alias("before_mean"), F.avg(F.when(after, F.col("value"))).alias("after_mean"))
+    change = F.when(F.col("before_mean") != 0, (F.col("after_mean") - F.col("before_mean")) / F.col("before_mean") * 100)
+    return g.filter((F.col("before_n") > 0) & (F.col("after_n") > 0)).withColumn("change_pct", change)
+
+
+def upgrade_impact(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return version_impact(store_readings(s, kinds=["gauge"]), s.server_inventory)
+
+
+UPGRADE_SQL = f"""WITH {READINGS},
+u AS (SELECT * FROM (SELECT server_id, valid_from AS upgraded_at, product_version AS new_version,
+                            lag(product_version) OVER w AS old_version, lag(valid_from) OVER w AS prior
+                     FROM ({HISTORY_SQL}) WINDOW w AS (PARTITION BY server_id ORDER BY valid_from))
+      WHERE prior IS NOT NULL AND old_version IS DISTINCT FROM new_version),
+g AS (SELECT u.server_id, u.upgraded_at, u.old_version, u.new_version, r.counter_id, r.instance,
+             count(*) FILTER (WHERE r.collected_at < u.upgraded_at) AS before_n,
+             count(*) FILTER (WHERE r.collected_at >= u.upgraded_at) AS after_n,
+             avg(r.value) FILTER (WHERE r.collected_at < u.upgraded_at) AS before_mean,
+             avg(r.value) FILTER (WHERE r.collected_at >= u.upgraded_at) AS after_mean
+      FROM u JOIN readings r ON r.server_id = u.server_id AND r.kind = 'gauge'
+       AND r.collected_at >= u.upgraded_at - INTERVAL 7 DAY AND r.collected_at < u.upgraded_at + INTERVAL 7 DAY GROUP BY ALL)
+SELECT *, CASE WHEN before_mean <> 0 THEN (after_mean - before_mean) / before_mean * 100 END AS change_pct
+FROM g WHERE before_n > 0 AND after_n > 0"""

@@ -1,4 +1,4 @@
-"""Scheduled job history: one row per run, failure summaries and streaks, slow, stuck and missed runs.
+"""Scheduled job history: one row per run, failure summaries and streaks, slow, stuck, missed and late runs.
 
 The history lists, per run, an outcome row (step 0) whose start and duration are
 the run's, and one row per step.  Outcomes are normalised to lower case; a run
@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from fleetpulse.functions import time as t
 from fleetpulse.operators.intervals import points_in_intervals
 from fleetpulse.operators.sequence import running_total, with_neighbour
-from fleetpulse.plans.tables import current, replace_table
+from fleetpulse.plans.tables import append_new, overwrite_partitions, stored, values_of
 from fleetpulse.session import new_work_dir
 from fleetpulse.sources.tables import Store
 
 JOB = ["server_id", "job_name"]
 RUN_COLUMNS = ["run_id", "server_id", "job_name", "started_at", "duration_s", "outcome", "steps", "failed_step"]
+RUN_SCHEMA = ("run_id long, server_id long, job_name string, started_at timestamp, duration_s int, outcome string, steps int, "
+              "failed_step int, day date")
 
 
 def runs(history: DataFrame) -> DataFrame:
@@ -44,20 +46,35 @@ def runs(history: DataFrame) -> DataFrame:
 
 def ingest_job_history(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "job-runs")
-    merge_job_load(spark, Store(spark, folder).job_runs, f"{work}/raw", f"{work}/runs")
-    return current(spark, f"{work}/runs").select(*RUN_COLUMNS)
+    merge_job_load(spark, Store(spark, folder).job_runs, work)
+    return stored_runs(spark, work)
 
 
-def merge_job_load(spark: SparkSession, load: DataFrame, raw_path: str, runs_path: str) -> None:
-    """Add a load of history rows (a later copy of a row replaces the earlier one by ``run_id``) and refold.
+def merge_job_load(spark: SparkSession, load: DataFrame, path: str) -> None:
+    """Add a load of history rows to ``path/rows`` and bring the folded ``path/runs`` up to date.
 
-    A run still running in one load is updated when its outcome row arrives in a
-    later one; applying a load twice changes nothing.
+    Only days are refolded that the load touches, or whose runs last into it.  Of several copies
+    of a row, the one with an outcome counts, then the one with the longest duration: a run still
+    running in one load is updated when it has finished in a later one.  Any grouping of loads,
+    and applying a load twice, gives the same runs.
     """
-    old = current(spark, raw_path, load.schema)
-    raw = load.unionByName(old.join(load.select("run_id"), "run_id", "left_anti"))
-    raw = replace_table(spark, raw, raw_path)
-    replace_table(spark, runs(raw), runs_path)
+    load = load.withColumns({"day": t.utc_date("started_at"), "known": F.col("outcome").isNotNull()})
+    days = set(values_of(load, "day"))
+    if not days:
+        return
+    lasting = t.plus_seconds("started_at", F.col("duration_s")) >= F.lit(min(days)).cast("timestamp")
+    days |= set(values_of(stored(spark, f"{path}/runs", RUN_SCHEMA).filter(lasting), "day"))
+    append_new(spark, load, f"{path}/rows", ["run_id", "duration_s", "known"], ["day"], key_decides_partition=True)
+    rows = stored(spark, f"{path}/rows", load.schema).filter(F.col("day") >= F.lit(min(days)))
+    rest = [c for c in load.columns if c not in ("run_id", "known", "duration_s")]
+    one = rows.groupBy("run_id").agg(F.max(F.struct("known", "duration_s", *rest)).alias("_r")).select("run_id", "_r.*")
+    folded = runs(one).withColumn("day", t.utc_date("started_at")).filter(F.col("day").isin(list(days)))
+    overwrite_partitions(folded, f"{path}/runs", ["day"])
+
+
+def stored_runs(spark: SparkSession, path: str) -> DataFrame:
+    """The job runs stored so far."""
+    return stored(spark, f"{path}/runs", RUN_SCHEMA).select(*RUN_COLUMNS)
 
 
 _UTC = "AT TIME ZONE 'UTC'"
@@ -194,3 +211,39 @@ p AS (SELECT server_id, job_name, quantile_cont(diff, 0.5) AS period_s, count(*)
       WHERE gap_start IS NOT NULL GROUP BY ALL)
 SELECT d.server_id, d.job_name, d.gap_start, d.gap_end, p.period_s, CAST(round(d.diff / p.period_s) - 1 AS BIGINT) AS missed
 FROM d JOIN p USING (server_id, job_name) WHERE d.gap_start IS NOT NULL AND p.n >= 2 AND d.diff > 1.5 * p.period_s"""
+
+
+def schedule_drift(run_rows: DataFrame, min_runs: int = 3) -> DataFrame:
+    """How far each job's runs start from its schedule, per UTC day.
+
+    The schedule is fitted: it begins with the first run and repeats with the usual time between
+    runs (lower median, in whole minutes).  A run belongs to the nearest expected start, so a
+    missed run shifts nothing.
+    """
+    nb = with_neighbour(run_rows.select(*JOB, "started_at", "run_id"), JOB, ["started_at", "run_id"], [])
+    gap = t.micros("started_at") - t.micros("prev_started_at")
+    fit = nb.withColumn("_gap", gap).groupBy(*JOB).agg(
+        F.min("started_at").alias("_first"), F.count("*").alias("_n"), F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _gap)").alias("_gap"))
+    fit = fit.withColumn("_period", F.floor(F.col("_gap") / t.MICROS_PER_MINUTE + 0.5) * F.lit(t.MICROS_PER_MINUTE)).filter(
+        (F.col("_n") >= min_runs) & (F.col("_period") > 0))
+    since = t.micros("started_at") - t.micros("_first")
+    early = F.pmod(since + F.floor(F.col("_period") / 2), F.col("_period")) - F.floor(F.col("_period") / 2)
+    d = run_rows.join(fit, JOB).withColumn("_drift", early / F.lit(1e6))
+    return d.groupBy(*JOB, t.utc_date("started_at").alias("day"), F.floor(F.col("_period") / 1_000_000).alias("period_s")).agg(
+        F.count("*").alias("runs"), F.avg("_drift").alias("mean_drift_s"), F.max("_drift").alias("max_drift_s"))
+
+
+def job_schedule_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return schedule_drift(runs(Store(spark, folder).job_runs))
+
+
+DRIFT_SQL = f"""WITH r AS ({RUNS_SQL}),
+d AS (SELECT *, epoch_us(started_at) - epoch_us(lag(started_at) OVER (PARTITION BY server_id, job_name ORDER BY started_at, run_id))
+                AS gap FROM r),
+p AS (SELECT server_id, job_name, min(epoch_us(started_at)) AS t0, count(*) AS n,
+             CAST(floor(quantile_disc(gap, 0.5) / 60e6 + 0.5) * 60 AS BIGINT) AS period_s FROM d GROUP BY ALL),
+x AS (SELECT r.server_id, r.job_name, CAST(r.started_at AS DATE) AS day, p.period_s,
+             (epoch_us(r.started_at) - p.t0) / 1e6 - floor((epoch_us(r.started_at) - p.t0) / 1e6 / p.period_s + 0.5) * p.period_s AS drift
+      FROM r JOIN p USING (server_id, job_name) WHERE p.n >= 3 AND p.period_s > 0)
+SELECT server_id, job_name, day, period_s, count(*) AS runs, avg(drift) AS mean_drift_s, max(drift) AS max_drift_s
+FROM x GROUP BY ALL"""

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import time as t
+from fleetpulse.operators.alerting import cooldown
 from fleetpulse.operators.sequence import with_neighbour
-from fleetpulse.plans.tables import append_new, current, replace_table
+from fleetpulse.plans.tables import append_new, continued, current, remember_last, replace_table, stored
 from fleetpulse.session import new_work_dir
 from fleetpulse.sources.tables import Store
 
@@ -22,6 +23,8 @@ TOTALS = [("execution_count", "executions"), ("total_worker_time_us", "worker_us
           ("total_physical_reads", "physical_reads"), ("total_rows", "rows_returned")]
 DELTA_COLUMNS = ["server_id", "database_name", "query_hash", "plan_hash", "plan_created_at", "interval_start",
                  "interval_end"] + [n for _, n in TOTALS]
+DELTA_SCHEMA = ("server_id long, database_name string, query_hash string, plan_hash string, plan_created_at timestamp, "
+                "interval_start timestamp, interval_end timestamp, " + "".join(f"{n} long, " for _, n in TOTALS) + "day date")
 
 
 def query_deltas(stats: DataFrame) -> DataFrame:
@@ -47,22 +50,35 @@ def query_texts(stats: DataFrame) -> DataFrame:
         "query_hash", F.col("_t.query_text").alias("query_text"), F.col("_t.captured_at").alias("captured_at"))
 
 
-def ingest_stats(spark: SparkSession, stats: DataFrame, deltas_path: str, texts_path: str) -> DataFrame:
-    """Append new deltas (key: plan life and interval end) and refresh the one-text-per-query table."""
-    added = append_new(spark, query_deltas(stats), deltas_path,
-                       ["server_id", "query_hash", "plan_hash", "plan_created_at", "interval_end"])
+def ingest_stats(spark: SparkSession, stats: DataFrame, path: str) -> None:
+    """Append the work that a load of captures adds to ``path/deltas``, each interval once, and refresh the
+    one-text-per-query table ``path/texts``.
+
+    The last capture of every plan life stays in ``path/last`` for the next load, where it only
+    serves for comparison: its own interval is stored already.  Loads come in order of time.
+    """
+    texts_path = f"{path}/texts"
+    load = stats.select(*LIFE, "captured_at", "database_name", *[c for c, _ in TOTALS])
+    rows = continued(spark, load, f"{path}/last", LIFE, "captured_at").checkpoint()
+    deltas = query_deltas(rows).withColumn("day", t.utc_date("interval_end"))
+    append_new(spark, deltas, f"{path}/deltas", [*LIFE, "interval_end"], ["day"], key_decides_partition=True)
+    remember_last(spark, rows, f"{path}/last", LIFE, "captured_at")
     texts = query_texts(stats)
     texts = texts.unionByName(current(spark, texts_path, texts.schema)).groupBy("query_hash").agg(
         F.max(F.struct("captured_at", "query_text")).alias("_t")).select(
         "query_hash", F.col("_t.query_text").alias("query_text"), F.col("_t.captured_at").alias("captured_at"))
     replace_table(spark, texts, texts_path)
-    return added
+
+
+def stored_query_deltas(spark: SparkSession, path: str) -> DataFrame:
+    """The query intervals stored so far."""
+    return stored(spark, f"{path}/deltas", DELTA_SCHEMA).select(*DELTA_COLUMNS)
 
 
 def ingest_query_stats(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "query-deltas")
-    ingest_stats(spark, Store(spark, folder).query_stats, f"{work}/deltas", f"{work}/texts")
-    return spark.read.parquet(f"{work}/deltas").select(*DELTA_COLUMNS)
+    ingest_stats(spark, Store(spark, folder).query_stats, work)
+    return stored_query_deltas(spark, work)
 
 
 _UTC = "AT TIME ZONE 'UTC'"
@@ -229,3 +245,47 @@ SELECT server_id, database_name, CAST(interval_end AS DATE) AS day, CAST(sum(exe
        CAST(sum(logical_reads) AS BIGINT) AS logical_reads, CAST(sum(physical_reads) AS BIGINT) AS physical_reads,
        CAST(sum(rows_returned) AS BIGINT) AS rows_returned, count(DISTINCT query_hash) AS queries
 FROM d GROUP BY ALL"""
+
+
+def cpu_regressions(deltas: DataFrame, days: int = 7, min_captures: int = 5, factor: float = 2.0, wait_hours: int = 24) -> DataFrame:
+    """Queries whose CPU per execution rises to ``factor`` times their own average of the ``days`` before.
+
+    All plans of a query count together.  At most one alert per query in ``wait_hours``.
+    """
+    query = ["server_id", "query_hash"]
+    sums = deltas.groupBy(*query, "interval_end").agg(F.sum("worker_us").alias("_w"), F.sum("executions").alias("_e")).filter(
+        F.col("_e") != 0).withColumn("_t", t.micros("interval_end"))
+    w = Window.partitionBy(*query).orderBy("_t").rangeBetween(-days * t.MICROS_PER_DAY, -1)  # a few captures a day
+    seen = sums.select(*query, F.col("interval_end").alias("fired_at"), (F.col("_w") / F.col("_e")).alias("avg_us"),
+                       F.try_divide(F.sum("_w").over(w), F.sum("_e").over(w)).alias("baseline_us"), F.count("*").over(w).alias("_n"))
+    rises = seen.filter((F.col("_n") >= min_captures) & (F.col("baseline_us") > 0) & (F.col("avg_us") >= factor * F.col("baseline_us")))
+    candidates = rises.select(*query, "fired_at", "avg_us", "baseline_us", (F.col("avg_us") / F.col("baseline_us")).alias("ratio"))
+    return cooldown(candidates, query, "fired_at", None, wait_hours * t.MICROS_PER_HOUR)
+
+
+def append_regression_alerts(spark: SparkSession, deltas: DataFrame, path: str) -> DataFrame:
+    """Add the alerts that the table does not hold yet; returns the added ones."""
+    return append_new(spark, cpu_regressions(deltas), path, ["server_id", "query_hash", "fired_at"])
+
+
+def query_regression_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Raises a store's regression alerts into a fresh alert table and returns them."""
+    return append_regression_alerts(spark, query_deltas(Store(spark, folder).query_stats), new_work_dir(spark, "query-alerts"))
+
+
+# The cooldown is walked candidate by candidate.
+CPU_REGRESSIONS_SQL = f"""WITH RECURSIVE d AS ({QUERY_DELTAS_SQL}),
+q AS (SELECT server_id, query_hash, interval_end AS seen_at, sum(worker_us) AS w, sum(executions) AS e FROM d GROUP BY ALL HAVING sum(executions) <> 0),
+b AS (SELECT *, sum(w) OVER p / sum(e) OVER p AS baseline_us, count(*) OVER p AS n FROM q WINDOW p AS (
+          PARTITION BY server_id, query_hash ORDER BY seen_at RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)),
+c AS (SELECT server_id, query_hash, seen_at AS fired_at, w / e AS avg_us, baseline_us, w / e / baseline_us AS ratio,
+             row_number() OVER (PARTITION BY server_id, query_hash ORDER BY seen_at) AS pos
+      FROM b WHERE n >= 5 AND baseline_us > 0 AND w / e >= 2 * baseline_us),
+walk AS (SELECT server_id, query_hash, pos, fired_at AS last_kept, true AS kept FROM c WHERE pos = 1
+         UNION ALL
+         SELECT c.server_id, c.query_hash, c.pos, CASE WHEN c.fired_at - k.last_kept >= INTERVAL 24 HOUR THEN c.fired_at ELSE k.last_kept END,
+                c.fired_at - k.last_kept >= INTERVAL 24 HOUR
+         FROM walk k JOIN c ON c.server_id = k.server_id AND c.query_hash = k.query_hash AND c.pos = k.pos + 1)
+SELECT c.server_id, c.query_hash, c.fired_at, c.avg_us, c.baseline_us, c.ratio,
+       (SELECT count(*) FROM walk o WHERE o.server_id = c.server_id AND o.query_hash = c.query_hash AND o.last_kept = c.fired_at AND NOT o.kept) AS suppressed
+FROM c JOIN walk k ON k.server_id = c.server_id AND k.query_hash = c.query_hash AND k.pos = c.pos WHERE k.kept"""

@@ -26,6 +26,8 @@ from fleetpulse.sources.schemas import COUNTER_SAMPLES
 from fleetpulse.sources.tables import Store
 
 CLEAN_COLUMNS = ["sample_id", "server_id", "counter_id", "instance", "collected_at", "value", "ingested_at", "day"]
+CLEAN_SCHEMA = ("sample_id long, server_id long, counter_id int, instance string, collected_at timestamp, value double, "
+                "ingested_at timestamp, day date")
 QUARANTINE_COLUMNS = ["sample_id", "server_id", "counter_id", "instance_name", "collected_at", "value", "ingested_at",
                       "reason"]
 
@@ -87,6 +89,11 @@ def ingest_samples(spark: SparkSession, landing: str, counters: DataFrame, clean
     return spark.read.parquet(clean_path).select(*CLEAN_COLUMNS)
 
 
+def stored_samples(spark: SparkSession, path: str) -> DataFrame:
+    """The clean readings below ``path`` stored so far."""
+    return stored(spark, f"{path}/clean", CLEAN_SCHEMA).select(*CLEAN_COLUMNS)
+
+
 def ingest_counter_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Runs the ingest job on a store's delivered samples into fresh tables and returns the clean table."""
     s = Store(spark, folder)

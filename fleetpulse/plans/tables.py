@@ -5,15 +5,18 @@ Plain Parquet folders are the tables.  A job may stop at any point and run again
 * a replaced table is written as a new version beside the old one, and counts only once Spark
   has marked it complete, so readers and reruns always find a whole table;
 * appended rows are those whose key is not stored yet;
+* tables derived from a day's rows are recomputed for the days that a load touches;
+* what must be compared with the row before it continues from each key's last stored row;
 * reads name their columns, so a folder that a stopped first write has left behind is an empty table.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 #: Versions that this process has written, oldest first, by table.
@@ -76,13 +79,19 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def append_new(spark: SparkSession, df: DataFrame, path: str, key: Sequence[str],
-               partition_by: Sequence[str] = ()) -> DataFrame:
+               partition_by: Sequence[str] = (), key_decides_partition: bool = False) -> DataFrame:
     """Append the rows of ``df`` whose ``key`` is not yet in the table; a rerun appends nothing.
 
+    With ``key_decides_partition`` (rows of one key always lie in one partition) only the
+    partitions that ``df`` touches are compared, so the work does not grow with the table.
     Returns the rows that were appended (checkpointed, so the same rows are
     written and returned).
     """
-    seen = stored(spark, path, df.schema).select(*key)
+    seen = stored(spark, path, df.schema)
+    if key_decides_partition:
+        df = df.checkpoint(eager=True)
+        seen = seen.filter(F.col(partition_by[0]).isin(values_of(df, partition_by[0])))
+    seen = seen.select(*key)
     new = df.join(seen, list(key), "left_anti").select(*df.columns).checkpoint(eager=True)
     w = new.write.mode("append")
     if partition_by:
@@ -95,3 +104,39 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     """Replace only the partitions present in ``df`` (dynamic partition overwrite); others stay."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
+
+
+def values_of(df: DataFrame, column: str) -> list:
+    """The distinct values of a column that has few, such as the days of a load."""
+    return [r[0] for r in df.select(column).distinct().collect()]
+
+
+def refresh_days(spark: SparkSession, load: DataFrame, key: Sequence[str], rows_path: str, path: str,
+                 derive: Callable[[DataFrame], DataFrame]) -> None:
+    """Add a load to the stored rows and recompute the table derived from them for the days it touches.
+
+    ``load`` has a ``day`` column, and so has what ``derive`` makes of all rows of some days.  Rows
+    that belong together may arrive in different loads; any grouping of loads gives the same table.
+    """
+    days = values_of(load, "day")
+    append_new(spark, load, rows_path, key, ["day"], key_decides_partition=True)
+    rows = stored(spark, rows_path, load.schema).filter(F.col("day").isin(days))
+    overwrite_partitions(derive(rows), path, ["day"])
+
+
+def continued(spark: SparkSession, load: DataFrame, last_path: str, keys: Sequence[str], at: str) -> DataFrame:
+    """The rows of a load together with the last row that earlier loads have left for each key.
+
+    Loads come in the order of ``at``: rows at or before a key's last row were loaded before and are left out.
+    """
+    last = current(spark, last_path, load.schema).select(*load.columns)
+    newer = load.join(last.select(*keys, F.col(at).alias("_last")), list(keys), "left").filter(
+        F.col("_last").isNull() | (F.col(at) > F.col("_last")))
+    return last.unionByName(newer.select(*load.columns))
+
+
+def remember_last(spark: SparkSession, rows: DataFrame, last_path: str, keys: Sequence[str], at: str) -> None:
+    """Keep each key's last row for the next load; called once the load's results are stored."""
+    rest = [c for c in rows.columns if c not in keys]
+    last = rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), at).alias("_r"))
+    replace_table(spark, last.select(*keys, *[F.col("_r")[c].alias(c) for c in rest]).select(*rows.columns), last_path)

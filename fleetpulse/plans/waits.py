@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from fleetpulse.functions import time as t
 from fleetpulse.operators.sequence import with_neighbour
 from fleetpulse.plans.samples import GAPS_SQL, gaps
-from fleetpulse.plans.tables import append_new
+from fleetpulse.plans.tables import append_new, continued, remember_last, stored
 from fleetpulse.session import new_work_dir
 from fleetpulse.sources.tables import Store
 
 TOTALS = [("waiting_tasks", "waiting_tasks"), ("wait_time_ms", "wait_ms"), ("signal_wait_time_ms", "signal_ms")]
 DELTA_COLUMNS = ["server_id", "wait_type", "interval_start", "interval_end", "waiting_tasks", "wait_ms", "signal_ms",
                  "restarted"]
+DELTA_SCHEMA = ("server_id long, wait_type string, interval_start timestamp, interval_end timestamp, waiting_tasks long, "
+                "wait_ms long, signal_ms long, restarted boolean, day date")
 
 
 def is_idle(wait_type: Column) -> Column:
@@ -50,12 +52,26 @@ def ingest_wait_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Runs the delta job into a fresh table and returns it."""
     path = new_work_dir(spark, "wait-deltas")
     append_wait_deltas(spark, Store(spark, folder).wait_snapshots, path)
-    return spark.read.parquet(path).select(*DELTA_COLUMNS)
+    return stored_wait_deltas(spark, path)
 
 
-def append_wait_deltas(spark: SparkSession, snapshots: DataFrame, path: str) -> DataFrame:
-    """Append intervals not yet in the delta table (key: server, wait type, interval end); rerun-safe."""
-    return append_new(spark, wait_deltas(snapshots), path, ["server_id", "wait_type", "interval_end"])
+def append_wait_deltas(spark: SparkSession, snapshots: DataFrame, path: str) -> None:
+    """Append the intervals that a load of snapshots completes, each once, whatever the loads' sizes.
+
+    ``path`` holds the ``deltas``, partitioned by day, and the ``last`` snapshot of every pair of
+    server and wait type, with which the next load continues.  Loads come in order of time.
+    """
+    keys = ["server_id", "wait_type"]
+    load = snapshots.select(*keys, "captured_at", "server_started_at", *[c for c, _ in TOTALS])
+    rows = continued(spark, load, f"{path}/last", keys, "captured_at").checkpoint()
+    deltas = wait_deltas(rows).withColumn("day", t.utc_date("interval_end"))
+    append_new(spark, deltas, f"{path}/deltas", [*keys, "interval_end"], ["day"], key_decides_partition=True)
+    remember_last(spark, rows, f"{path}/last", keys, "captured_at")
+
+
+def stored_wait_deltas(spark: SparkSession, path: str) -> DataFrame:
+    """The wait intervals stored so far."""
+    return stored(spark, f"{path}/deltas", DELTA_SCHEMA).select(*DELTA_COLUMNS)
 
 
 WAIT_DELTAS_SQL = """WITH s AS (
@@ -187,3 +203,40 @@ r AS (SELECT server_id, CAST(started_at AS DATE) AS day, count(*) AS n FROM ({RE
 SELECT d.server_id, d.day, coalesce(ov.s, 0.0) AS gap_seconds, 1 - coalesce(ov.s, 0.0) / 86400 AS availability,
        coalesce(r.n, 0) AS restarts
 FROM days d LEFT JOIN ov USING (server_id, day) LEFT JOIN r USING (server_id, day)"""
+
+
+def wait_deviations(deltas: DataFrame, split: str = "2026-03-23 00:00:00", limit: float = 3.0) -> DataFrame:
+    """Hourly waiting per wait type from ``split`` on, compared with the same hour of the week before it."""
+    keys = ["server_id", "wait_type"]
+    d = deltas.filter(~is_idle(F.col("wait_type"))).groupBy(*keys, t.hour_start("interval_end").alias("hour_start")).agg(
+        F.sum("wait_ms").alias("_wait"), F.sum(t.seconds_between("interval_end", "interval_start")).alias("_s"))
+    hours = d.filter(F.col("_s") > 0).select(
+        *keys, "hour_start", (F.col("_wait") / F.col("_s")).alias("wait_ms_per_s"),
+        t.iso_weekday("hour_start").alias("_day"), t.utc_hour_of_day("hour_start").alias("_hour"))
+    cut, v = t.utc_timestamp(split), F.col("wait_ms_per_s")
+    base = hours.filter(F.col("hour_start") < cut).groupBy(*keys, "_day", "_hour").agg(
+        F.avg(v).alias("base_mean"), F.stddev_samp(v).alias("base_sd"), F.count(v).alias("base_n"), (F.min(v) < F.max(v)).alias("_varies"))
+    j = hours.filter(F.col("hour_start") >= cut).join(base, [*keys, "_day", "_hour"], "left")
+    z = F.when(F.col("_varies"), (v - F.col("base_mean")) / F.col("base_sd"))
+    return j.withColumn("z", z).select(
+        *keys, "hour_start", "wait_ms_per_s", "base_mean", "base_sd", F.coalesce("base_n", F.lit(0)).cast("long").alias("base_n"),
+        "z", F.coalesce(F.col("z") > limit, F.lit(False)).alias("is_high"))
+
+
+def wait_baseline_deviations(spark: SparkSession, folder: str) -> DataFrame:
+    return wait_deviations(wait_deltas(Store(spark, folder).wait_snapshots))
+
+
+WAIT_BASELINE_SQL = f"""WITH d AS ({WAIT_DELTAS_SQL}),
+h AS (SELECT server_id, wait_type, date_trunc('hour', interval_end) AS hour_start,
+             sum(wait_ms) / (sum(epoch_us(interval_end) - epoch_us(interval_start)) / 1e6) AS v
+      FROM d WHERE NOT (wait_type LIKE '%\\_IDLE' ESCAPE '\\' OR wait_type LIKE 'IDLE\\_%' ESCAPE '\\')
+      GROUP BY ALL HAVING sum(epoch_us(interval_end) - epoch_us(interval_start)) > 0),
+b AS (SELECT server_id, wait_type, isodow(hour_start) AS dow, hour(hour_start) AS hod, avg(v) AS base_mean,
+             stddev_samp(v) AS base_sd, count(*) AS base_n, min(v) < max(v) AS varies
+      FROM h WHERE hour_start < TIMESTAMP '2026-03-23' GROUP BY ALL),
+z AS (SELECT h.*, b.base_mean, b.base_sd, coalesce(b.base_n, 0) AS base_n,
+             CASE WHEN b.varies THEN (h.v - b.base_mean) / b.base_sd END AS z
+      FROM h LEFT JOIN b ON b.server_id = h.server_id AND b.wait_type = h.wait_type AND b.dow = isodow(h.hour_start)
+                        AND b.hod = hour(h.hour_start) WHERE h.hour_start >= TIMESTAMP '2026-03-23')
+SELECT server_id, wait_type, hour_start, v AS wait_ms_per_s, base_mean, base_sd, base_n, z, coalesce(z > 3, false) AS is_high FROM z"""

@@ -80,6 +80,16 @@ MAINTENANCE_WINDOWS = _schema(
     ("window_id", _L), ("server_id", _L), ("starts_at", _TS), ("ends_at", _TS), ("reason", _S),
 )
 
+INDEX_USAGE = _schema(
+    ("server_id", _L), ("captured_at", _TS), ("server_started_at", _TS), ("database_name", _S), ("table_name", _S),
+    ("index_id", _I), ("index_name", _S), ("index_kind", _S), ("is_unique", T.BooleanType()), ("size_mb", _D),
+    ("seeks", _L), ("scans", _L), ("lookups", _L), ("updates", _L),
+)
+
+ALERT_ACKNOWLEDGEMENTS = _schema(
+    ("ack_id", _L), ("rule_id", _I), ("server_id", _L), ("acknowledged_at", _TS), ("acknowledged_by", _S),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "perf_counters": PERF_COUNTERS,
     "alert_rules": ALERT_RULES,
@@ -92,4 +102,6 @@ SCHEMAS: dict[str, T.StructType] = {
     "error_log": ERROR_LOG,
     "file_stats": FILE_STATS,
     "maintenance_windows": MAINTENANCE_WINDOWS,
+    "index_usage": INDEX_USAGE,
+    "alert_acknowledgements": ALERT_ACKNOWLEDGEMENTS,
 }

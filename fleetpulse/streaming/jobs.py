@@ -26,6 +26,7 @@ from fleetpulse.plans import alerts as al
 from fleetpulse.plans.errors import login_failures
 from fleetpulse.plans.samples import apply_rollup_load, record_new_readings, rollup_rows
 from fleetpulse.plans.tables import append_new, current, overwrite_partitions, replace_table, stored, was_replaced
+from fleetpulse.plans.waits import append_wait_deltas, stored_wait_deltas
 from fleetpulse.sources.tables import read_landing_stream
 
 SERIES = ["server_id", "counter_id", "instance"]
@@ -193,3 +194,21 @@ def start_login_bursts(spark: SparkSession, landing: str, folder: str, available
 
 def bursts_table(spark: SparkSession, folder: str) -> DataFrame:
     return current(spark, f"{folder}/bursts").select(*BURST_COLUMNS)
+
+
+# ---------------------------------------------------------------- wait deltas
+
+def start_wait_deltas(spark: SparkSession, landing: str, folder: str, available_now: bool = True,
+                      max_files_per_trigger: int | None = None) -> StreamJob:
+    """Wait intervals appended as snapshots land, in order of time; appended rows never change.
+
+    Each batch continues from every pair's last snapshot, however long ago it came.  That state is
+    replaced after the batch's intervals are stored: a batch that runs again after a stop finds
+    either the old state and its own intervals, which it skips, or the new state and nothing to do.
+    """
+    stream = read_landing_stream(spark, landing, "wait_snapshots", max_files_per_trigger)
+    return _start(stream, lambda batch, batch_id: append_wait_deltas(spark, batch, folder), folder, available_now, "wait_deltas")
+
+
+def wait_deltas_table(spark: SparkSession, folder: str) -> DataFrame:
+    return stored_wait_deltas(spark, folder)

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["perf_counters", "alert_rules", "server_inventory", "counter_samples", "wait_snapshots", "query_stats",
-          "session_snapshots", "job_runs", "error_log", "file_stats", "maintenance_windows"]
+          "session_snapshots", "job_runs", "error_log", "file_stats", "maintenance_windows", "index_usage", "alert_acknowledgements"]
 
 
 def data_root() -> str:
