@@ -217,16 +217,22 @@ def top_blocking_logins(spark: SparkSession, folder: str) -> DataFrame:
     return top_logins(chains(clean_sessions(Store(spark, folder).session_snapshots)))
 
 
-def blocking_impact(sessions: DataFrame, chain_rows: DataFrame) -> DataFrame:
-    """Time sessions spent blocked per server and UTC day, by the login at the head of their chains.
+def added_waits(sessions: DataFrame, chain_rows: DataFrame) -> DataFrame:
+    """Blocked sessions with ``added_s``, the time blocked that earlier captures have not shown yet.
 
     Captures repeat a long wait; each adds only what has passed since the session was last seen blocked.
     """
     at = [*CAPTURE, "session_id"]
     blocked = chain_rows.join(sessions.select(*at, "wait_time_ms"), at)
     nb = with_neighbour(blocked, ["server_id", "session_id"], ["captured_at"], [])
-    waited, since = F.col("wait_time_ms") / 1000.0, t.seconds_between("captured_at", "prev_captured_at")
-    per = nb.groupBy("server_id", t.utc_date("captured_at").alias("day"), "head_login").agg(F.sum(F.least(waited, since)).alias("blocked_s"))
+    since = t.seconds_between("captured_at", "prev_captured_at")
+    return nb.select(*chain_rows.columns, F.least(F.col("wait_time_ms") / 1000.0, since).alias("added_s"))
+
+
+def blocking_impact(sessions: DataFrame, chain_rows: DataFrame) -> DataFrame:
+    """Time sessions spent blocked per server and UTC day, by the login at the head of their chains."""
+    per = added_waits(sessions, chain_rows).groupBy("server_id", t.utc_date("captured_at").alias("day"), "head_login").agg(
+        F.sum("added_s").alias("blocked_s"))
     total = per.groupBy("server_id", "day").agg(F.sum("blocked_s").alias("total_blocked_s"))
     return per.join(total, ["server_id", "day"]).select(
         "server_id", "day", "head_login", "blocked_s", "total_blocked_s",

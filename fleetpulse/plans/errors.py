@@ -7,7 +7,7 @@ account in quotes and the client as ``[client a.b.c.d]``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import time as t
@@ -156,3 +156,33 @@ BURSTS_SQL = f"""WITH f AS (
 SELECT server_id, client, min(logged_at) AS burst_start, max(logged_at) AS burst_end, count(*) AS failures,
        list_sort(list_distinct(list(login))) AS logins
 FROM g GROUP BY server_id, client, b HAVING count(*) >= 10"""
+
+
+def pattern(text: Column) -> Column:
+    """The first line of a message with quoted and bracketed parts and words with digits replaced by ``?``."""
+    s = F.regexp_replace(F.substring_index(text, "\n", 1), r"'[^']*'", "?")
+    s = F.regexp_replace(s, r"\[[^\]]*\]", "?")
+    s = F.regexp_replace(s, r"(?<!\S)[^\s0-9]*+[0-9]\S*+", "?")
+    return F.trim(F.regexp_replace(F.lower(s), r"\s+", " "))
+
+
+def message_patterns(event_rows: DataFrame, new_since: str = "2026-03-23 00:00:00") -> DataFrame:
+    """Kinds of message in the fleet's logs, with where and when they were seen; ``is_new`` if not before ``new_since``."""
+    p = event_rows.withColumn("pattern", pattern(F.col("text")))
+    return p.groupBy("error_number", "pattern").agg(
+        F.count("*").alias("lines"), F.count_distinct("server_id").alias("servers"), F.max("severity").alias("max_severity"),
+        F.min("logged_at").alias("first_seen_at"), F.max("logged_at").alias("last_seen_at")).withColumn(
+        "is_new", F.col("first_seen_at") >= t.utc_timestamp(new_since))
+
+
+def new_log_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    return message_patterns(events(Store(spark, folder).error_log))
+
+
+PATTERNS_SQL = f"""WITH e AS ({EVENTS_SQL}),
+a AS (SELECT *, regexp_replace(split_part(text, chr(10), 1), '''[^'']*''', '?', 'g') AS a FROM e),
+b AS (SELECT *, regexp_replace(regexp_replace(a, '\\[[^\\]]*\\]', '?', 'g'), '\\S*[0-9]\\S*', '?', 'g') AS b FROM a),
+p AS (SELECT *, trim(regexp_replace(lower(b), '\\s+', ' ', 'g')) AS pattern FROM b)
+SELECT error_number, pattern, count(*) AS lines, count(DISTINCT server_id) AS servers, max(severity) AS max_severity,
+       min(logged_at) AS first_seen_at, max(logged_at) AS last_seen_at, min(logged_at) >= TIMESTAMP '2026-03-23' AS is_new
+FROM p GROUP BY error_number, pattern"""

@@ -1,18 +1,20 @@
 """Models over counter series: hourly forecasts, joint anomaly scores, level shifts and workload clusters.
 
 All of them start from the hourly rollup (one row per series and hour), so the
-model work grows with series x hours, not with raw readings, and every step is a
-Spark aggregate or window over that table.
+model work grows with series x hours, not with raw readings.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import time as t
+from fleetpulse.plans.alerts import observed_values
 from fleetpulse.plans.counters import BATCH_REQUESTS, CPU, hourly_rollup, rates, store_readings
 from fleetpulse.sources.tables import Store
 
@@ -57,35 +59,53 @@ def counter_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- joint anomaly score
 
-SCORED_COUNTERS = [(1, "cpu_busy_pct"), (2, "available_mb"), (3, "page_life_s"), (9, "user_connections"),
-                   (17, "grants_pending"), (18, "blocked_processes")]
-
-
-def anomaly_scores(readings: DataFrame) -> DataFrame:
-    """Score each server-hour by the root mean square of its counters' z-scores against that server's hours.
-
-    Features are the hourly means of the server-level gauges; each is standardised
-    by the server's own mean and standard deviation over all its hours, so a busy
-    server is judged against its own normal.  ``top_counter`` names the feature
-    with the largest deviation.
+#: Added to each counter's variance, so that counters that always move together can be told apart.
+RIDGE = 0.01
+
+
+def _unusual(hours: pd.DataFrame) -> pd.DataFrame:
+    """Score one server's hours by their distance from its usual combinations of values."""
+    table = hours.pivot(index="hour_start", columns="counter_id", values="v")
+    table = table.loc[:, table.std() > 0]
+    z = ((table - table.mean()) / table.std()).to_numpy()
+    seen = ~np.isnan(z)
+    filled = np.where(seen, z, 0.0)
+    together = filled.T @ filled / max(1, len(z) - 1)
+    together += np.diag(1 - np.diag(together) + RIDGE)
+    score, top, deviation = np.zeros(len(z)), np.zeros(len(z), int), np.zeros(len(z))
+    for pattern in np.unique(seen, axis=0):
+        own = (seen == pattern).all(1)
+        if pattern.any():
+            inverse = np.linalg.inv(together[np.ix_(pattern, pattern)])
+            pull = z[np.ix_(own, pattern)] @ inverse
+            apart = np.abs(pull) / np.sqrt(np.diag(inverse))
+            score[own] = np.sqrt((pull * z[np.ix_(own, pattern)]).sum(1) / pattern.sum())
+            top[own], deviation[own] = table.columns[pattern].to_numpy()[apart.argmax(1)], apart.max(1)
+    out = pd.DataFrame({"server_id": hours["server_id"].iloc[0], "hour_start": table.index, "score": score,
+                        "features": seen.sum(1), "top_counter_id": top, "top_deviation": deviation})
+    return out[out["features"] > 0]
+
+
+def anomaly_scores(observed: DataFrame) -> DataFrame:
+    """Score each server-hour by how unusual its counters are together, against that server's other hours.
+
+    Features are the hourly means of every counter that varies (rates for cumulative ones,
+    instances averaged).  The score is the Mahalanobis distance over the features read in that
+    hour, per feature: an hour in which two counters break their usual relation stands out even
+    if each alone is within its range.  ``top_counter_id`` deviates most from what the others let
+    expect, by ``top_deviation`` standard deviations.
+
+    Readings are aggregated before a server's hours meet in one task: some 9,000 rows a year and counter.
     """
-    ids = [c for c, _ in SCORED_COUNTERS]
-    r = readings.filter(F.col("counter_id").isin(ids)).withColumn("hour_start", t.hour_start("collected_at"))
-    h = r.groupBy("server_id", "hour_start", "counter_id").agg(F.avg("value").alias("v"))
-    stats = h.groupBy("server_id", "counter_id").agg(F.avg("v").alias("_mu"), F.stddev_samp("v").alias("_sd"))
-    z = h.join(stats, ["server_id", "counter_id"]).withColumn(
-        "z", F.when(F.col("_sd") > 0, (F.col("v") - F.col("_mu")) / F.col("_sd")))
-    names = F.create_map(*[x for c, n in SCORED_COUNTERS for x in (F.lit(c), F.lit(n))])
-    g = z.filter(F.col("z").isNotNull()).groupBy("server_id", "hour_start").agg(
-        F.sqrt(F.avg(F.col("z") * F.col("z"))).alias("score"), F.count(F.lit(1)).alias("features"),
-        F.max(F.struct(F.abs("z").alias("a"), F.col("counter_id"))).alias("_top"))
-    return g.select("server_id", "hour_start", "score", "features",
-                    F.element_at(names, F.col("_top.counter_id")).alias("top_counter"),
-                    F.col("_top.a").alias("top_abs_z"))
+    h = observed.groupBy("server_id", t.hour_start("collected_at").alias("hour_start"), "counter_id").agg(F.avg("observed").alias("v"))
+    return h.groupBy("server_id").applyInPandas(
+        _unusual, "server_id long, hour_start timestamp, score double, features int, top_counter_id int, top_deviation double")
 
 
 def multivariate_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return anomaly_scores(store_readings(Store(spark, folder), kinds=["gauge"]))
+    s = Store(spark, folder)
+    names = s.perf_counters.select(F.col("counter_id").alias("top_counter_id"), F.col("counter_name").alias("top_counter"))
+    return anomaly_scores(observed_values(store_readings(s))).join(names, "top_counter_id", "left")
 
 
 # ---------------------------------------------------------------- change points

@@ -20,7 +20,9 @@ from fleetpulse.operators.sequence import with_neighbour
 from fleetpulse.operators.stats import exact_percentiles_compressed
 from fleetpulse.plans.counters import hourly_rollup, own_readings, store_readings
 from fleetpulse.plans.sql import GAUGE_READINGS, READINGS
-from fleetpulse.plans.tables import append_new, current, overwrite_partitions, replace_table, stored
+from fleetpulse.plans.tables import (
+    append_new, current, drop_partitions, overwrite_partitions, replace_table, stored, values_of,
+)
 from fleetpulse.session import new_work_dir
 from fleetpulse.sources.schemas import COUNTER_SAMPLES
 from fleetpulse.sources.tables import Store
@@ -316,8 +318,8 @@ def purge_old_days(spark: SparkSession, clean_path: str, rollup_path: str, purge
     The hourly rollup of all days not purged before is refreshed first, then the new first day
     is recorded in one small write, so a stopped purge can run again.  Rollups of purged days
     stay as they are: a reading that arrives after its day was purged changes neither table.
-    No kept file is rewritten.  The partitions of purged days are no longer read and can be
-    deleted by the store's owner at any time.
+    No kept file is rewritten.  From then on purged days are no longer read, and their partitions
+    are dropped; those of a table made by an earlier process are left for the store's owner to delete.
     """
     before = kept_from(spark, purges_path)
     cutoff = datetime.datetime.fromisoformat(as_of).date() - datetime.timedelta(days=retention_days)
@@ -325,7 +327,9 @@ def purge_old_days(spark: SparkSession, clean_path: str, rollup_path: str, purge
     overwrite_partitions(hourly_rollup(clean).withColumn("day", t.utc_date("hour_start")), rollup_path, ["day"])
     if cutoff > before:
         replace_table(spark, spark.range(1).select(F.lit(cutoff).alias("kept_from")), purges_path)
-    return clean.filter(F.col("day") < F.lit(cutoff)).groupBy("day").agg(F.count(F.lit(1)).alias("rows_removed"))
+    removed = clean.filter(F.col("day") < F.lit(cutoff)).groupBy("day").agg(F.count(F.lit(1)).alias("rows_removed")).checkpoint()
+    drop_partitions(spark, clean_path, "day", values_of(removed, "day"))
+    return removed
 
 
 def retention_purge(spark: SparkSession, folder: str) -> DataFrame:

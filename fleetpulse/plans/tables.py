@@ -21,6 +21,8 @@ from pyspark.sql.types import StructType
 
 #: Versions that this process has written, oldest first, by table.
 _written: dict[str, list[str]] = defaultdict(list)
+#: Appended tables that this process has made.
+_made: set[str] = set()
 
 
 def _file_system(spark: SparkSession, path: str):
@@ -93,6 +95,8 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, key: Sequence[str]
         seen = seen.filter(F.col(partition_by[0]).isin(values_of(df, partition_by[0])))
     seen = seen.select(*key)
     new = df.join(seen, list(key), "left_anti").select(*df.columns).checkpoint(eager=True)
+    if not exists(spark, path):
+        _made.add(path)
     w = new.write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -100,6 +104,13 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, key: Sequence[str]
     return new
 
 
+def drop_partitions(spark: SparkSession, path: str, column: str, values: Sequence) -> None:
+    """Delete whole partitions of an appended table that this process has made; any other table is left as it is."""
+    for value in values if path in _made else ():
+        p, fs = _file_system(spark, f"{path}/{column}={value}")
+        fs.delete(p, True)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions present in ``df`` (dynamic partition overwrite); others stay."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 from fleetpulse.plans import models as m
+from fleetpulse.plans.alerts import observed_values
 
 T0 = dt.datetime(2026, 3, 2, 0, 0, 0)
 READING = "sample_id long, server_id long, counter_id int, instance string, collected_at timestamp, value double, kind string"
@@ -40,8 +41,20 @@ def test_anomaly_score_points_at_outlier_hour(spark):
             vals[60] = 500.0
         rows += _hourly(spark, vals, counter=cid, start_id=cid * 1000)
     df = spark.createDataFrame(rows, READING)
-    top = m.anomaly_scores(df).orderBy("score", ascending=False).first()
-    assert top.hour_start == T0 + dt.timedelta(hours=60) and top.top_counter == "available_mb"
+    top = m.anomaly_scores(observed_values(df)).orderBy("score", ascending=False).first()
+    assert top.hour_start == T0 + dt.timedelta(hours=60) and top.top_counter_id == 2
+
+
+def test_broken_relation_of_two_counters_ranks_first(spark):
+    rnd = random.Random(6)
+    load = [rnd.gauss(50, 10) for _ in range(200)]
+    other = [100 + 3 * v + rnd.gauss(0, 1) for v in load]
+    load[120], other[120] = 62.0, 100 + 3 * 40.0  # both well within their range, but not together
+    rows = [(c * 1000 + i, 1, c, "", T0 + dt.timedelta(hours=i), v, "gauge")
+            for c, values in ((41, load), (42, other), (43, [5.0] * 200)) for i, v in enumerate(values) if (c, i) != (42, 7)]
+    got = m.anomaly_scores(observed_values(spark.createDataFrame(rows, READING))).orderBy("score", ascending=False).collect()
+    assert got[0].hour_start == T0 + dt.timedelta(hours=120) and got[0].score > 2 * got[1].score
+    assert {r.hour_start: r.features for r in got}[T0 + dt.timedelta(hours=7)] == 1 and len(got) == 200
 
 
 def test_every_server_gets_a_cluster(spark):
