@@ -3,8 +3,10 @@
 Spaces become marks that belong to the word after them, and no piece reaches from one word
 into the next, so a text's pieces are those of its marked words in a row.  Each worker
 gathers the words it has not met, sorts them and walks them like the branches of a trie:
-the best segmentation of a prefix is found once and reused by all words that begin with it.
-The best segmentation is the one with the highest sum of the model's scores.
+the segmentation of a prefix is found once and reused by all words that begin with it.
+
+The model was made by merging pairs, so a text's pieces are those that its merges leave, not
+those with the best sum of scores.  The last piece of every prefix is enough to find them.
 """
 
 from __future__ import annotations
@@ -47,33 +49,59 @@ class PieceModel:
                        if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))}
         if any(MARK in p.lstrip(MARK) for p in self.scores):
             raise ValueError("the model has pieces that reach over the end of a word")
-        self.longest = max(map(len, self.scores))
-        self.lowest = min(s for s, _ in self.scores.values()) - 10
+        self.tails = {p[k:] for p in self.scores for k in range(len(p))}
+        self.stands: dict[tuple[str, str], bool] = {}
         self.texts = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else
                       b"" if model.is_control(i) else p.replace(MARK, " ").encode() for i, p in enumerate(pieces)]
         self.max_words, self.known = max_words, {}
 
+    def _merged(self, text: str) -> list[str]:
+        """The pieces of a short text by the model's merges: the best-scored neighbours join first, the leftmost of equals."""
+        parts, scores = list(text), self.scores
+        while len(parts) > 1:
+            joined = [a + b for a, b in zip(parts, parts[1:])]
+            score, at = max((scores[p][0], -k) if p in scores else (-np.inf, -k) for k, p in enumerate(joined))
+            if score == -np.inf:
+                break
+            parts[-at:2 - at] = [joined[-at]]
+        return parts
+
+    def _stands(self, before: str, piece: str) -> bool:
+        """Whether the merges leave ``piece`` whole and apart from the piece before it (none: empty)."""
+        known = self.stands.get((before, piece))
+        if known is None:
+            if len(self.stands) > 4 * self.max_words:
+                self.stands.clear()
+            known = self.stands[before, piece] = self._merged(before + piece) == ([before, piece] if before else [piece])
+        return known
+
     def _learn(self, words: list[str]) -> None:
-        """Segment sorted words depth first; ``best`` holds score and ids of each prefix of the current one."""
-        best: list[tuple[float, bytes]] = [(0.0, b"")]
-        scores, longest, before = self.scores, self.longest, ""
+        """Segment sorted words depth first; ``ends`` holds the last piece of each prefix of the current one, its ids and its start.
+
+        One piece fits at the end of each prefix: the one that the merges keep apart from the piece before it.
+        """
+        ends: list[tuple[str, bytes, int]] = [("", b"", 0)]
+        scores, tails, before = self.scores, self.tails, ""
         for word in words:
             marked = word.replace(" ", MARK)
-            del best[len(os.path.commonprefix((before, marked))) + 1:]
-            for end in range(len(best), len(marked) + 1):
-                top, ids = -np.inf, b""
-                for start in range(max(0, end - longest), end):
-                    piece = scores.get(marked[start:end])
-                    if piece and best[start][0] + piece[0] > top:
-                        top, ids = best[start][0] + piece[0], best[start][1] + piece[1]
-                last = marked[end - 1]
-                if last not in scores and best[end - 1][0] + self.lowest > top:
-                    raw = last.encode("utf-8", "replace")
-                    top = best[end - 1][0] + self.lowest
-                    ids = best[end - 1][1] + (b"".join(self.bytes[b] for b in raw) if self.bytes else self.unknown)
-                best.append((top, ids))
+            del ends[len(os.path.commonprefix((before, marked))) + 1:]
+            for end in range(len(ends), len(marked) + 1):
+                start, found = end - 1, None
+                while start >= 0 and (piece := marked[start:end]) in tails:
+                    if piece in scores and self._stands(ends[start][0], piece):
+                        found = (piece, scores[piece][1], start)
+                        break
+                    start -= 1
+                if found is None:  # no piece holds this character
+                    raw = marked[end - 1].encode("utf-8", "replace")
+                    found = ("", b"".join(self.bytes[b] for b in raw) if self.bytes else self.unknown, end - 1)
+                ends.append(found)
+            ids, at = [], len(marked)
+            while at:
+                ids.append(ends[at][1])
+                at = ends[at][2]
             before = marked
-            self.known[word] = best[-1][1]
+            self.known[word] = b"".join(reversed(ids))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text; null and empty texts have none."""

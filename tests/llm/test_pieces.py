@@ -1,27 +1,21 @@
-from functools import cache
+import random
 
 import numpy as np
+from sentencepiece import SentencePieceProcessor
 
-from fleetpulse.llm.pieces import MARK, PieceModel, pieces_of
+from fleetpulse.llm.pieces import PieceModel, pieces_of
 from fleetpulse.llm.tokens import tokenizer_file
 from tests.llm.conftest import ODD
 
 PATH = tokenizer_file("piece_bpe_32k.model")
 
 
-def test_scores_are_the_best_of_all_segmentations():
-    model = PieceModel(PATH)
-    value = {int.from_bytes(i, "little"): s for s, i in model.scores.values()}
-
-    @cache
-    def best(word):
-        if not word:
-            return 0.0
-        return max(model.scores[word[:k]][0] + best(word[k:]) for k in range(1, len(word) + 1) if word[:k] in model.scores)
-
-    words = ["the", "thing", "things", "thinking", "segmentation", "segment", "unrelated", "herest", "a"]
-    for word, ids in zip(words, model.encode(words)):
-        assert sum(value[i] for i in np.frombuffer(ids, "<u4").tolist()) == best(MARK + word)
+def test_ids_equal_those_of_the_library():
+    rng, library = random.Random(5), SentencePieceProcessor(model_file=PATH)
+    parts = ["the", "ing", "un", "a", "aa", "tion", " ", "  ", "é", "🙂", "\n", "ß", "12", "東京", "ክ", "'s", "--", "er"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(1, 40))) for _ in range(400)] + ["a" * 500, "", "segmentation segments"]
+    got = PieceModel(PATH, max_words=50).encode(texts)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == library.encode(texts)
 
 
 def test_texts_read_back(spark, odd_documents):
