@@ -83,7 +83,8 @@ def resampled(docs: DataFrame, target: DataFrame, percent: int = 10, least_words
                                 "n_features": [len(f) for _, f in found],
                                 "weight": [int(gain[np.array(f, np.int64) % buckets].sum()) for _, f in found]})
 
-    weighed = docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(weigh, "doc_id long, n_words long, n_features long, weight long")
+    weighed = saved(docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
+        weigh, "doc_id long, n_words long, n_features long, weight long"), "weighed-documents")
     chance = F.conv(F.substring(F.sha2(F.concat(F.lit(f"{seed}:"), F.col("doc_id").cast("string")), 256), 1, 8), 16, 10).cast("double")
     noise = F.floor(-1000 * F.log(-F.log((chance + 0.5) / 4294967296.0)))
     order = [F.col("may").desc(), F.col("score").desc(), F.col("doc_id"), F.col("n_features"), F.col("weight")]
