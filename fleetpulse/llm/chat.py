@@ -33,8 +33,10 @@ def restored(text: Column) -> Column:
 def _climb(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     """Tables that lead from ``id`` to its ancestor 1, 2, 4, ... steps up, and each message's ``total`` score and ``depth``."""
     up = saved(messages.select("id", "parent", F.col("score").alias("total"), F.lit(1).alias("depth")), "replies")
-    jumps = []
+    jumps, rounds = [], up.count().bit_length()
     while not up.where("parent is not null").isEmpty():
+        if len(jumps) > rounds:
+            raise ValueError("some messages answer each other in a circle")
         jumps.append(up.where("parent is not null").select("id", "parent"))
         above = up.select(F.col("id").alias("parent"), F.col("parent").alias("next"),
                           F.col("total").alias("more"), F.col("depth").alias("further"))
@@ -49,8 +51,8 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
 
     Expects ``tree``, ``id`` (unique, not null), ``parent`` (null for a root) and ``score``; a
     null score counts as 0.  A path's score is the mean of its messages'; ties go to the
-    smaller leaf id.  A message whose parent does not exist starts a path.  Replies must not
-    form cycles.
+    smaller leaf id.  A message whose parent does not exist starts a path.  Replies that form a
+    circle are an error.
     """
     known = messages.select(F.col("id").alias("parent"), F.lit(True).alias("known"))
     own = saved(messages.select("tree", "id", "parent", F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"))

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.tables import documents, marked, saved, whole_groups
+from fleetpulse.llm.tables import documents, free_name, marked, saved, whole_groups
 from fleetpulse.llm.words import Joined
 
 GRAM, PIECE = 48, 1 << 19
@@ -206,9 +206,9 @@ def without_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True)
     corpus, in the same document included (``keep_first``: occurs earlier).  ``n_spans`` counts
     the removed stretches.  Null texts read as empty.  An id is expected to name one text: rows
     that repeat it with the same text all lose what the text repeats elsewhere.  So do rows
-    without an id, which come first.
+    without an id, which come first.  If ``docs`` has a column ``repeats``, the new one gets another name; it is always the last.
     """
-    names = docs.columns
+    names, out = docs.columns, free_name(docs, "repeats")
     cut = F.pandas_udf(_without, "kept binary, n_removed long, n_spans long")
     none = lambda c: F.coalesce(c, F.array().cast("array<bigint>"))
     unnamed = F.lit(-(2**63)) + F.pmod(F.xxhash64("text"), F.lit(2**62))  # before other ids, one for each text
@@ -219,8 +219,8 @@ def without_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True)
     whole = F.struct(raw.alias("kept"), F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"))
     touched = (rows.where("_touched").withColumn("_doc", doc)
                .join(places.select(F.col("doc").alias("_doc"), F.col("start").alias("_start"), F.col("stop").alias("_stop")), "_doc", "left")
-               .select(*names, cut(raw, none("_start"), none("_stop")).alias("repeats")))
-    return rows.where("not _touched").select(*names, whole.alias("repeats")).union(touched)
+               .select(*names, cut(raw, none("_start"), none("_stop")).alias(out)))
+    return rows.where("not _touched").select(*names, whole.alias(out)).union(touched)
 
 
 def keep_first_copies(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -228,10 +228,12 @@ def keep_first_copies(docs: DataFrame, length: int = 200) -> DataFrame:
 
     Where a cut splits a character, what is left of it goes too, and so do replacement characters.
     """
-    kept = F.col("repeats.kept")
+    cut = without_repeats(docs, length)
+    repeats = F.col(cut.columns[-1])
+    kept = repeats["kept"]
     rest = F.translate(F.make_valid_utf8(kept.cast("string")), "\ufffd", "")
-    changed = F.col("repeats.n_removed") > 0
-    return (without_repeats(docs, length).where(~changed | (F.octet_length(kept) > 0))
+    changed = repeats["n_removed"] > 0
+    return (cut.where(~changed | (F.octet_length(kept) > 0))
             .withColumn("text", F.when(changed, rest).otherwise(F.col("text"))).select(*docs.columns))
 
 

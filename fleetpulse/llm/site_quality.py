@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.llm.boosting import Forest, fit
 from fleetpulse.llm.quality_rules import LOWERING, labelled_sample, measure
-from fleetpulse.llm.tables import documents, saved
+from fleetpulse.llm.tables import documents, free_name, saved
 from fleetpulse.llm.words import Texts, batches
 
 BUCKETS = 1 << 18
@@ -126,8 +126,10 @@ def with_site_quality(docs: DataFrame, evidence: Evidence, host: str = "source",
 
     ``host`` and ``path`` name the columns that say where a document comes from; nulls are a
     site of their own.  ``weight`` is how much the neighbours' odds count.  Null and empty
-    texts are judged like any other.
+    texts are judged like any other.  If ``docs`` has a column ``site_quality``, the new one gets
+    another name; it is always the last.
     """
+    out = free_name(docs, "site_quality")
     key = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
     own = own_quality(evidence)(F.col("text"))
     sites = saved(docs.select(key(host).alias("_host"), key(path).alias("_path"), own.alias("p")).groupBy("_host", "_path")
@@ -148,13 +150,14 @@ def with_site_quality(docs: DataFrame, evidence: Evidence, host: str = "source",
     names = docs.columns
     return (docs.withColumns({"_own": own, "_host": key(host), "_path": key(path)})
             .join(pairs.select("_host", "_path", F.struct("n", "total", "host_n", "host_total").alias("_site")), ["_host", "_path"])
-            .withColumn("site_quality", F.struct(p.alias("own"), site.alias("site"), score.alias("score"), (score >= least).alias("kept")))
-            .select(*names, "site_quality"))
+            .withColumn(out, F.struct(p.alias("own"), site.alias("site"), score.alias("score"), (score >= least).alias("kept")))
+            .select(*names, out))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass, with all their columns as they were."""
-    return with_site_quality(docs, train(docs, labels)).where("site_quality.kept").drop("site_quality")
+    judged = with_site_quality(docs, train(docs, labels))
+    return judged.where(F.col(judged.columns[-1])["kept"]).select(*docs.columns)
 
 
 def classified_documents(spark: SparkSession, folder: str) -> DataFrame:

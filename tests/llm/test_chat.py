@@ -1,6 +1,7 @@
 import hashlib
 from itertools import groupby
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.chat import best_paths, format_conversations, formatted_digests, learned_text, turns_of
@@ -41,3 +42,9 @@ def test_best_branches_of_a_tree(spark):
                                              learned_text(F.col("formatted"), F.col("loss_spans")).alias("learned"))
     got = {(r["tree"], r["branch"]): ([t["text"] for t in r["turns"]], r["learned"]) for r in out.collect()}
     assert got == {("t", 1): (["q", "b", "d"], "b"), ("t", 2): (["q", "b", "e"], "b"), ("u", 1): (["x"], "")}
+
+
+def test_replies_in_a_circle_are_an_error(spark):
+    rows = [("t", "a", "b", 0.0), ("t", "b", "a", 0.0), ("t", "c", None, 0.0)]
+    with pytest.raises(ValueError, match="circle"):
+        best_paths(spark.createDataFrame(rows, "tree string, id string, parent string, score double"))

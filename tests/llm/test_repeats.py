@@ -97,3 +97,11 @@ def test_first_copy_stays(spark):
     docs = spark.createDataFrame([(1, "one " + passage), (2, "two " + passage), (3, passage), (4, None)], "doc_id long, text string")
     assert {tuple(r) for r in keep_first_copies(docs).collect()} == {(1, "one " + passage), (2, "two"), (4, None)}  # the space is shared too
     assert keep_first_copies(docs.limit(0)).count() == 0
+
+
+def test_own_column_named_repeats_stays(spark):
+    text = "".join(random.Random(1).choices("abcdefgh", k=300))  # invented
+    df = spark.createDataFrame([(1, text, "x"), (2, "more " + text, "y"), (3, "short", None)], "doc_id long, text string, repeats string")
+    kept = keep_first_copies(df)
+    assert kept.columns == df.columns
+    assert {tuple(r) for r in kept.collect()} == {(1, text, "x"), (2, "more ", "y"), (3, "short", None)}
