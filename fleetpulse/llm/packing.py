@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.llm.tables import documents, numbered, saved
 from fleetpulse.llm.tokens import encoder, tokenizer_file
+from fleetpulse.llm.words import give_back
 
 CLASSES, MOST_PARTS = 128, 4
 
@@ -202,6 +203,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id:
                     rows.append((doc_id, k, at // 4, len(own) // 4, zlib.crc32(own)))
             out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
             yield out.astype({"doc_id": "Int64"})
+            give_back()
 
     return docs.select("doc_id", "text").mapInPandas(
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long")

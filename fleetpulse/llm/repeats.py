@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.tables import documents, free_name, marked, saved, whole_groups
-from fleetpulse.llm.words import Joined
+from fleetpulse.llm.words import Joined, give_back
 
 GRAM, PIECE = 48, 1 << 19
 CROWD = 1_000  # different runs of one anchor that one task compares
@@ -71,6 +71,7 @@ def _find_runs(length: int):
                         pieces, size = [], 0
             if pieces:
                 yield out(pieces)
+            give_back()
     return find
 
 

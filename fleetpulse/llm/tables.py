@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetpulse.llm.words import give_back
 from fleetpulse.session import new_work_dir
 
 
@@ -63,6 +64,7 @@ def whole_groups(parts: Iterator[pd.DataFrame], key: list[str], least: int) -> I
             n = len(held[0])
     if n:
         yield pd.concat(held, ignore_index=True)
+    give_back()
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,9 +7,11 @@ hashed without a Python loop.  Words are runs of bytes other than space and tab
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 _rng = np.random.default_rng(20240229)
 _BYTE = _rng.integers(1, 2**63, 256, np.uint64) | np.uint64(1)
@@ -35,6 +37,14 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def give_back() -> None:
+    """Return freed memory to the system; a worker would otherwise hold it through all later stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # GNU's C library has it
+    if trim:
+        trim(0)
+
+
 def batches(texts, size: int = 1 << 19) -> Iterator[tuple[int, list[bytes]]]:
     """Cut texts (null: empty) into runs of about ``size`` bytes: ``(first index, encoded texts)``."""
     first, own, n = 0, [], 0
@@ -46,6 +56,7 @@ def batches(texts, size: int = 1 << 19) -> Iterator[tuple[int, list[bytes]]]:
             first, own, n = k + 1, [], 0
     if own:
         yield first, own
+    give_back()
 
 
 class Joined:
