@@ -94,7 +94,7 @@ def suffix_ranks(data: np.ndarray, length: int, at: np.ndarray) -> np.ndarray:
     return dense((rank[at] << np.uint64(32)) | rank[at + length - known])
 
 
-def _repeated_starts(length: int, keep_first: bool, size: int = 5_000):
+def _repeated_starts(length: int, keep_first: bool, size: int = 1_000):
     """Compare the texts of runs that share an anchor; yields ``doc``, ``start`` and ``stop`` of what is repeated."""
     def compare(p: pd.DataFrame) -> pd.DataFrame:
         p = p.drop_duplicates(["doc", "low"]).sort_values(["doc", "low"])  # positions follow the texts' order

@@ -50,17 +50,23 @@ def marked(ids: DataFrame, slots: int = 1 << 20):
 
 
 def whole_groups(parts: Iterator[pd.DataFrame], key: list[str], least: int) -> Iterator[pd.DataFrame]:
-    """Join the batches of a partition sorted by ``key`` into tables of ``least`` rows or more that cut no group."""
+    """Cut the batches of a partition sorted by ``key`` anew, into tables of about ``least`` rows that cut no group.
+
+    A table ends with the first group that fills it, so its size follows the largest group and not the batches.
+    """
     held, n = [], 0
     for part in parts:
         held.append(part)
         n += len(part)
         if n >= least:
             rows = pd.concat(held, ignore_index=True)
-            last = (rows[key] == rows[key].iloc[-1]).all(axis=1)  # its other rows may still come
-            if not last.all():
-                yield rows[~last]
-            held = [rows[last]]
+            keys = rows[key].to_numpy()
+            begins = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+            first = 0
+            while (k := np.searchsorted(begins, first + least)) < len(begins):
+                yield rows.iloc[first:begins[k]]
+                first = begins[k]
+            held = [rows.iloc[first:]]  # more rows of its last group may come
             n = len(held[0])
     if n:
         yield pd.concat(held, ignore_index=True)
