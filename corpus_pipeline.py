@@ -15,27 +15,37 @@ from fleetpulse.llm.tables import documents, saved
 from fleetpulse.llm.tokens import tokenizer_file
 
 
+def _small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python workers 4 MB at a time (Spark's own limit is 64): a worker holds each batch several times over."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 def _labels(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/labels.parquet")
 
 
 def classify(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    _small_batches(spark)
     return site_quality.keep_good(docs, _labels(spark, folder))
 
 
 def apply_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    _small_batches(spark)
     return quality_rules.keep_good(docs, _labels(spark, folder))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    _small_batches(spark)
     return near_copies.first_of_each_group(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    _small_batches(spark)
     return repeats.keep_first_copies(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    _small_batches(spark)
     # Workers still hold memory of the stages before, so they remember fewer words here.
     return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), max_words=150_000)
 
