@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.tables import documents, numbered, saved
-from fleetpulse.llm.tokens import encoder, tokenizer_file
+from fleetpulse.llm.tokens import encoder, forget, tokenizer_file
 from fleetpulse.llm.words import give_back
 
 CLASSES, MOST_PARTS = 128, 4
@@ -184,12 +184,13 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1,
-                 max_words: int = 400_000) -> DataFrame:
+                 max_words: int = 400_000, keep_words: bool = True) -> DataFrame:
     """Ids of each whole text and an end id, cut into pieces of at most ``capacity``.
 
     One row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it),
     ``length`` and ``ids_crc32``.  A null or empty text is one piece that holds the end id alone.
     ``max_words`` bounds the words each worker remembers: fewer take less memory and more time.
+    Without ``keep_words``, workers forget them after each task and leave the memory to later jobs.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -204,14 +205,20 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id:
             out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
             yield out.astype({"doc_id": "Int64"})
             give_back()
+        if not keep_words:
+            del encode
+            forget()
+            give_back()
 
     return docs.select("doc_id", "text").mapInPandas(
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, max_words: int = 400_000) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, max_words: int = 400_000,
+                   keep_words: bool = True) -> DataFrame:
     """Tokenize whole texts and pack their pieces."""
-    return pack(saved(token_pieces(docs, tokenizer, capacity, max_words=max_words), "pieces"), capacity)
+    pieces = token_pieces(docs, tokenizer, capacity, max_words=max_words, keep_words=keep_words)
+    return pack(saved(pieces, "pieces"), capacity)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

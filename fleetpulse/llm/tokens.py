@@ -102,6 +102,11 @@ def encoder(path: str, max_words: int = 400_000) -> WordEncoder:
     return _ENCODERS[path]
 
 
+def forget() -> None:
+    """Free the encoders of this worker process; the next text loads its tokenizer anew."""
+    _ENCODERS.clear()
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file; the folder defaults to the one TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

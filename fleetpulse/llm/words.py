@@ -8,6 +8,7 @@ hashed without a Python loop.  Words are runs of bytes other than space and tab
 from __future__ import annotations
 
 import ctypes
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +18,8 @@ _rng = np.random.default_rng(20240229)
 _BYTE = _rng.integers(1, 2**63, 256, np.uint64) | np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BACK = np.uint64(pow(int(_BASE), -1, 2**64))
+#: Weighted sums modulo 2**64 are equal for some regular texts of a thousand bytes and more; stretches from here on are digested.
+LONG = 512
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -75,7 +78,10 @@ class Joined:
             n = len(self.bytes)
             self._sums = np.zeros(n + 1, np.uint64)
             np.cumsum(_BYTE[self.bytes] * _powers(_BASE, n), dtype=np.uint64, out=self._sums[1:])
-        return mix((self._sums[end] - self._sums[start]) * _powers(_BACK, len(self.bytes) + 1)[start] + (end - start).astype(np.uint64))
+        h = mix((self._sums[end] - self._sums[start]) * _powers(_BACK, len(self.bytes) + 1)[start] + (end - start).astype(np.uint64))
+        for k in np.flatnonzero(end - start >= LONG):
+            h[k] = int.from_bytes(hashlib.blake2b(self.bytes[start[k]:end[k]], digest_size=8).digest(), "little")
+        return h
 
 
 class Texts(Joined):
