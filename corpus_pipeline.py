@@ -46,8 +46,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     _small_batches(spark)
-    # Workers still hold memory of the stages before, so they remember fewer words here.
-    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), max_words=150_000)
+    # Workers still hold memory of the stages before and serve later runs, so they remember fewer words, and none for long.
+    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), max_words=150_000, keep_words=False)
 
 
 STAGES = [("quality classifier", classify), ("quality rules", apply_rules), ("near copies", drop_near_copies),
