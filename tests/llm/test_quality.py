@@ -90,6 +90,12 @@ def test_awkward_rows_and_empty_tables(spark, odd_documents):
     verdict = quality_rules.verdict(quality_rules.train(odd_documents, labels))
     rows = odd_documents.select("text", verdict(F.col("text")).alias("v")).select("text", "v.*").collect()
     assert all([r[c] for c in COUNTS] == brute(r["text"] or "") for r in rows)
+    words = lambda a, b: " ".join(f"w{k}" for k in range(a, b))
+    edges = {words(0, 49): True, words(0, 50): False,  # too few words, just enough
+             f"{words(0, 25)} {words(0, 25)} {words(25, 75)}": False,  # half of the words are in repeated phrases
+             f"{words(0, 26)} {words(0, 26)} {words(26, 74)}": True}
+    judged = spark.createDataFrame(list(edges.items()), "text string, failed boolean").select("failed", verdict(F.col("text")).alias("v"))
+    assert all(r["failed"] == r["v"]["base_failed"] for r in judged.collect())
     assert len(rows) == odd_documents.count() and not any(r["kept"] for r in rows if not (r["text"] or "").strip())
     evidence = site_quality.train(odd_documents, labels)
     assert site_quality.with_site_quality(odd_documents, evidence).count() == len(rows)
