@@ -4,7 +4,8 @@ Documents are ordered by a hash of their text, then by a hash of their id.  Boun
 between shards are found by counting: each round sums the exact bytes between candidate
 keys, keeps the interval in which a boundary must lie and splits it further, until the
 boundary is as close to its target as asked.  Only counts reach the driver (a few hundred
-per boundary and round); documents move once, to the shard they belong to.
+per boundary and round); documents move once, to the shard they belong to, and are sorted
+there: a shard's slots, and the files it is written to, follow the order.
 
 Copies of a text are neighbours in this order and stay in one shard, unless the copies
 alone are larger than a stated share of a shard; then the ids divide them.
@@ -12,10 +13,10 @@ alone are larger than a stated share of a shard; then the ids divide them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.tables import documents, free_name, numbered, saved
+from fleetpulse.llm.tables import documents, free_name, saved
 
 KEY_BITS, STEP_BITS = 63, 9
 
@@ -89,8 +90,14 @@ def _shard(cuts: list[tuple[int, int]], text: Column, doc: Column) -> Column:
     return sum(passed, F.lit(0))
 
 
+def _sorted(rows: DataFrame, order: list[str]) -> DataFrame:
+    """Move rows to where they belong in ``order`` and sort them there; a shard may span several tasks."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+
+
 def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
-    """Give each document a ``shard`` and a ``slot`` in it, numbered without gaps from 0.
+    """Give each document a ``shard`` and a ``slot``, its place in the sorted shard, without gaps from 0.
 
     Expects ``doc_id`` and ``text``; other columns are left out.  ``size`` is the text's bytes
     plus one, so empty and null texts take part with size 1.  Repeated rows are numbered
@@ -99,17 +106,26 @@ def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     raw = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     keys = saved(docs.select("doc_id", F.crc32(raw).alias("text_crc32"), *_keys()), "shard-keys")
     placed = keys.withColumn("shard", _shard(boundaries(keys, shards), F.col("text_key"), F.col("id_key")))
-    return numbered(placed, ["shard"], ["text_key", "id_key"], "slot")
+    rows = saved(_sorted(placed, ["shard", "text_key", "id_key"]).withColumn("_at", F.monotonically_increasing_id()), "sorted-shards")
+    task = F.shiftright("_at", 33).alias("_task")  # ids rise by one within a task and start anew in the next
+    before = Window.partitionBy("shard").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    runs = rows.groupBy("shard", task).agg(F.min("_at").alias("_first"), F.count("*").alias("_rows")).select(
+        "shard", "_task", (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
+    return rows.select("*", task).join(F.broadcast(runs), ["shard", "_task"]).select(
+        *keys.columns, "shard", (F.col("_at") + F.col("_shift")).alias("slot"))
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = 16) -> None:
     """Write the documents themselves, with all rows and columns, into one folder per shard: ``path/shard=0`` and so on.
 
+    A shard's files, by name, hold its documents in order.
+
     If the documents have a column ``shard``, the folders are named ``shard_=0`` and so on.
     """
     cuts, (_, text, doc) = boundaries(saved(docs.select(*_keys()), "shard-keys"), shards), _keys()
-    name = free_name(docs, "shard")
-    docs.withColumn(name, _shard(cuts, text, doc)).repartition(name, F.pmod(text.bitwiseXOR(doc), F.lit(64))).write.partitionBy(name).parquet(path)
+    name, by_text, by_id = (free_name(docs, c) for c in ("shard", "text_key", "id_key"))
+    placed = docs.withColumns({name: _shard(cuts, text, doc), by_text: text, by_id: doc})
+    _sorted(placed, [name, by_text, by_id]).drop(by_text, by_id).write.partitionBy(name).parquet(path)
 
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,8 @@
+import os
 import zlib
 from collections import defaultdict
 
-from fleetpulse.llm.sharding import shard_documents, write_shards
+from fleetpulse.llm.sharding import _keys, shard_documents, write_shards
 from fleetpulse.session import new_work_dir
 from tests.llm.conftest import ODD
 
@@ -43,3 +44,18 @@ def test_written_shards_hold_every_row_as_it_was(spark, odd_documents):
     assert back.columns[-1] == "shard_" and back.select("shard_").distinct().count() == 3
     rows = lambda df: sorted(map(str, df.select(*odd_documents.columns).collect()))
     assert rows(back) == rows(odd_documents)
+
+
+def test_shards_are_sorted(spark):
+    docs = spark.createDataFrame([(k, f"text {k % 150}") for k in range(200)], "doc_id long, text string")
+    in_shard = defaultdict(list)
+    for r in shard_documents(docs, 3).orderBy("shard", "slot").collect():
+        in_shard[r["shard"]].append((r["text_key"], r["id_key"]))
+    assert len(in_shard) == 3 and all(keys == sorted(keys) for keys in in_shard.values())
+
+    path = new_work_dir(spark, "sorted-shards")
+    write_shards(docs, path, 3)
+    _, text, doc = _keys()
+    for shard, keys in in_shard.items():
+        files = sorted(f"{path}/shard={shard}/{f}" for f in os.listdir(f"{path}/shard={shard}") if f.endswith(".parquet"))
+        assert [tuple(r) for f in files for r in spark.read.parquet(f).select(text, doc).collect()] == keys
