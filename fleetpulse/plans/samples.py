@@ -21,7 +21,7 @@ from fleetpulse.operators.stats import exact_percentiles_compressed
 from fleetpulse.plans.counters import hourly_rollup, own_readings, store_readings
 from fleetpulse.plans.sql import GAUGE_READINGS, READINGS
 from fleetpulse.plans.tables import (
-    append_new, current, drop_partitions, overwrite_partitions, replace_table, stored, values_of,
+    append_new, current, drop_partitions, overwrite_partitions, perhaps_among, replace_table, stored, values_of,
 )
 from fleetpulse.session import new_work_dir
 from fleetpulse.sources.schemas import COUNTER_SAMPLES
@@ -353,8 +353,11 @@ ROLLUP_SCHEMA = T.StructType([T.StructField(name, kind) for name, kind in zip(RO
 
 
 def rollup_rows(spark: SparkSession, rollup_path: str) -> DataFrame:
-    """The hourly rollup table; no rows before the first valid reading."""
-    return stored(spark, rollup_path, ROLLUP_SCHEMA).select(*ROLLUP_COLUMNS)
+    """The hourly rollup table, each bucket as the latest load left it; no rows before the first valid reading."""
+    rows = stored(spark, rollup_path, T.StructType([*ROLLUP_SCHEMA, T.StructField("load", T.IntegerType())]))
+    values = ROLLUP_COLUMNS[4:]
+    latest = rows.groupBy(*ROLLUP_COLUMNS[:4]).agg(F.max(F.struct("load", *values)).alias("_r"))
+    return latest.select(*ROLLUP_COLUMNS[:4], *[F.col("_r")[c].alias(c) for c in values])
 
 
 def record_new_readings(spark: SparkSession, load: DataFrame, load_id: int, counters: DataFrame,
@@ -362,35 +365,40 @@ def record_new_readings(spark: SparkSession, load: DataFrame, load_id: int, coun
     """Store the load's valid readings whose sample_id no earlier load counted, under ``load=<load_id>``.
 
     That partition is replaced, so recording the same load again writes the same
-    rows.  Returns the recorded rows (checkpointed).
+    rows.  Returns the recorded rows, as stored.
     """
-    new = clean_samples(load, counters).withColumn("load", F.lit(load_id))
+    new = clean_samples(load, counters).withColumn("load", F.lit(load_id)).checkpoint(eager=True)
     seen = stored(spark, readings_path, new.schema).filter(F.col("load") < load_id).select("sample_id")
-    frozen = new.join(seen, "sample_id", "left_anti").checkpoint(eager=True)
-    overwrite_partitions(frozen, readings_path, ["day", "load"])
-    return frozen
+    fresh = new.join(perhaps_among(seen, new, ["sample_id"]), "sample_id", "left_anti")
+    overwrite_partitions(fresh, readings_path, ["day", "load"])
+    return stored(spark, readings_path, new.schema).filter(F.col("load") == load_id)
 
 
-def refresh_rollup_days(spark: SparkSession, days: DataFrame, readings_path: str, rollup_path: str) -> None:
-    """Recompute the hourly rollup of the given days from the readings table and replace those day partitions."""
-    counted = spark.read.parquet(readings_path).join(days, "day", "left_semi")  # the days come from stored rows
-    hourly = hourly_rollup(counted).withColumn("day", t.utc_date("hour_start"))
-    overwrite_partitions(hourly.checkpoint(eager=True), rollup_path, ["day"])
+def refresh_rollup_hours(spark: SparkSession, new: DataFrame, load_id: int, readings_path: str, rollup_path: str) -> None:
+    """Recompute the hour buckets of newly recorded readings from all stored so far, as the load's rows of the rollup table.
+
+    Other buckets are not written again; of a bucket's rows the latest load's counts.  A load that runs
+    again leaves later loads' readings out and replaces its own rows by the same ones.
+    """
+    with_hour = lambda df: df.withColumn("hour_start", t.hour_start("collected_at"))
+    counted = spark.read.parquet(readings_path).filter(F.col("day").isin(values_of(new, "day")) & (F.col("load") <= load_id))
+    hours = hourly_rollup(perhaps_among(with_hour(counted), with_hour(new), [*rd.SERIES, "hour_start"]))
+    overwrite_partitions(hours.withColumns({"day": t.utc_date("hour_start"), "load": F.lit(load_id)}), rollup_path, ["day", "load"])
 
 
 def apply_rollup_load(spark: SparkSession, load: DataFrame, load_id: int, counters: DataFrame, readings_path: str,
                       rollup_path: str) -> int:
     """Merge one load of delivered samples into the hourly rollup; returns how many readings it added.
 
-    New readings are recorded first (:func:`record_new_readings`), then the days
+    New readings are recorded first (:func:`record_new_readings`), then the hours
     they touch are recomputed.  A stop anywhere is repaired by applying the same
     load again; reapplying a load changes nothing.
     """
     new = record_new_readings(spark, load, load_id, counters, readings_path)
-    touched = new.select("day").distinct().checkpoint(eager=True)
-    if touched.count():
-        refresh_rollup_days(spark, touched, readings_path, rollup_path)
-    return new.count()
+    added = new.count()
+    if added:
+        refresh_rollup_hours(spark, new, load_id, readings_path, rollup_path)
+    return added
 
 
 def daily_loads(samples: DataFrame) -> list:

@@ -80,6 +80,19 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(version)
 
 
+def perhaps_among(rows: DataFrame, load: DataFrame, key: Sequence[str], flags: int = 1 << 26) -> DataFrame:
+    """The ``rows`` whose ``key`` occurs in ``load``, and few others: those with the same flag, a hash of the key.
+
+    A join with the load then shuffles these instead of all stored rows.  The flags set by the load
+    are sent to every task, 64 in a number, so their size is bounded; with very many keys they hold back less.
+    """
+    flag = F.pmod(F.xxhash64(*key), F.lit(flags))
+    bit = "cast(_flag % 64 as int)"
+    flagged = lambda df: df.withColumn("_flag", flag).withColumn("_word", F.shiftright("_flag", 6))
+    words = flagged(load.select(*key)).groupBy("_word").agg(F.expr(f"bit_or(shiftleft(1L, {bit}))").alias("_set"))
+    return flagged(rows).join(F.broadcast(words), "_word").filter(f"shiftright(_set, {bit}) & 1 = 1").select(*rows.columns)
+
+
 def append_new(spark: SparkSession, df: DataFrame, path: str, key: Sequence[str],
                partition_by: Sequence[str] = (), key_decides_partition: bool = False) -> DataFrame:
     """Append the rows of ``df`` whose ``key`` is not yet in the table; a rerun appends nothing.

@@ -86,3 +86,19 @@ def test_mail_waits_until_its_hour_is_complete(spark):
         al.write_outbox(spark, messages, outbox, T0 + dt.timedelta(minutes=minutes))
     assert [r.alerts for r in spark.read.parquet(outbox).collect()] == [2]
     assert al.mark_sent(spark, outbox, f"{outbox}-sent") == 1 and al.mark_sent(spark, outbox, f"{outbox}-sent") == 0
+
+
+def test_load_writes_only_the_hours_it_touches(spark):
+    work = new_work_dir(spark, "touched-hours")
+    loads = [_sample(i, 60 * i, 1.0) for i in range(20)], [_sample(30, 5, 3.0), _sample(7, 60 * 7, 1.0)]
+    for i, rows in enumerate(loads):
+        sm.apply_rollup_load(spark, spark.createDataFrame(rows, COUNTER_SAMPLES), i, _counters(spark), f"{work}/readings", f"{work}/rollup")
+    assert [(r.hour_start, r.n) for r in spark.read.parquet(f"{work}/rollup").where("load = 1").collect()] == [(T0, 2)]
+    rollup = sm.rollup_rows(spark, f"{work}/rollup").collect()
+    assert len(rollup) == 20 and {r.mean_value for r in rollup if r.hour_start == T0} == {2.0}
+
+
+def test_few_stored_keys_are_compared_with_a_load(spark):
+    stored = spark.range(100_000).withColumnRenamed("id", "sample_id")
+    left = [r.sample_id for r in tb.perhaps_among(stored, stored.where("sample_id % 10000 = 63"), ["sample_id"]).collect()]
+    assert set(range(63, 100_000, 10_000)) <= set(left) and len(left) < 20
