@@ -188,3 +188,19 @@ def test_digits_after_any_letter_are_part_of_a_name(spark):
 
     df = spark.createDataFrame([("SELECT é1, 12 FROM t2",)], "q string")
     assert df.select(fingerprint(df.q)).first()[0] == "select é1, ? from t2"
+
+
+def test_sliding_windows_over_midnight_shuffle_readings_once(spark):
+    start = dt.datetime(2026, 3, 2, 22, 50)
+    times = [start + dt.timedelta(minutes=m) for m in (0, 3, 9, 31, 62, 70, 71, 95, 200, 261)]
+    rows = [(1, 2, "", at, float(i * i % 7)) for i, at in enumerate(times)]
+    readings = spark.createDataFrame(rows, "server_id long, counter_id int, instance string, collected_at timestamp, value double")
+    out = c.sliding_rollup(readings)
+    assert out._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    expected, quarter = [], dt.timedelta(minutes=15)
+    for k in range(-8, 30):
+        s = dt.datetime(2026, 3, 2, 23, 0) + k * quarter
+        inside = [r[4] for r in rows if s <= r[3] < s + 4 * quarter]
+        if inside:
+            expected.append((1, 2, "", s, s + 4 * quarter, len(inside), sum(inside) / len(inside), max(inside)))
+    assert sorted(tuple(r) for r in out.collect()) == expected
