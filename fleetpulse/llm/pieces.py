@@ -2,16 +2,11 @@
 
 Spaces become marks that belong to the word after them, and no piece reaches from one word
 into the next, so a text's pieces are those of its marked words in a row.  Each worker
-gathers the words it has not met, sorts them and walks them like the branches of a trie:
-the segmentation of a prefix is found once and reused by all words that begin with it.
-
-The model was made by merging pairs, so a text's pieces are those that its merges leave, not
-those with the best sum of scores.  The last piece of every prefix is enough to find them.
+remembers the words it has met and hands only new ones to the model, many at a time.
 """
 
 from __future__ import annotations
 
-import os
 import re
 
 import numpy as np
@@ -27,7 +22,7 @@ _WORDS = re.compile(" *[^ ]+| +$")
 
 
 class PieceModel:
-    """Pieces, scores and byte pieces of a model file.
+    """Pieces of a model file for whole texts.
 
     Characters that no piece holds are written as byte pieces, or as the unknown piece where
     the model has none.  ``max_words`` bounds the remembered words.
@@ -36,79 +31,31 @@ class PieceModel:
     def __init__(self, path: str, max_words: int = 400_000):
         from sentencepiece import SentencePieceProcessor
 
-        model = SentencePieceProcessor(model_file=path)
-        size = model.get_piece_size()
-        pieces, special = [model.id_to_piece(i) for i in range(size)], {}
-        own = lambda i: int(i).to_bytes(4, "little")
-        for i, piece in enumerate(pieces):
-            if model.is_byte(i):
-                special[int(piece[3:5], 16)] = own(i)
-        self.bytes = special
-        self.unknown = own(model.unk_id())
-        self.scores = {p: (model.get_score(i), own(i)) for i, p in enumerate(pieces)
-                       if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))}
-        if any(MARK in p.lstrip(MARK) for p in self.scores):
+        self.model = model = SentencePieceProcessor(model_file=path)
+        pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
+        if any(MARK in p.lstrip(MARK) for p in pieces):
             raise ValueError("the model has pieces that reach over the end of a word")
-        self.tails = {p[k:] for p in self.scores for k in range(len(p))}
-        self.stands: dict[tuple[str, str], bool] = {}
+        self.codes = [i.to_bytes(4, "little") for i in range(len(pieces))]
         self.texts = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else
                       b"" if model.is_control(i) else p.replace(MARK, " ").encode() for i, p in enumerate(pieces)]
+        self.last_space = self._bytes(model.encode("a ")[len(model.encode("a")):])
         self.max_words, self.known = max_words, {}
 
-    def _merged(self, text: str) -> list[str]:
-        """The pieces of a short text by the model's merges: the best-scored neighbours join first, the leftmost of equals."""
-        parts, scores = list(text), self.scores
-        while len(parts) > 1:
-            joined = [a + b for a, b in zip(parts, parts[1:])]
-            score, at = max((scores[p][0], -k) if p in scores else (-np.inf, -k) for k, p in enumerate(joined))
-            if score == -np.inf:
-                break
-            parts[-at:2 - at] = [joined[-at]]
-        return parts
-
-    def _stands(self, before: str, piece: str) -> bool:
-        """Whether the merges leave ``piece`` whole and apart from the piece before it (none: empty)."""
-        known = self.stands.get((before, piece))
-        if known is None:
-            if len(self.stands) > 4 * self.max_words:
-                self.stands.clear()
-            known = self.stands[before, piece] = self._merged(before + piece) == ([before, piece] if before else [piece])
-        return known
+    def _bytes(self, ids: list[int]) -> bytes:
+        return b"".join(map(self.codes.__getitem__, ids))
 
     def _learn(self, words: list[str]) -> None:
-        """Segment sorted words depth first; ``ends`` holds the last piece of each prefix of the current one, its ids and its start.
-
-        One piece fits at the end of each prefix: the one that the merges keep apart from the piece before it.
-        """
-        ends: list[tuple[str, bytes, int]] = [("", b"", 0)]
-        scores, tails, before = self.scores, self.tails, ""
-        for word in words:
-            marked = word.replace(" ", MARK)
-            del ends[len(os.path.commonprefix((before, marked))) + 1:]
-            for end in range(len(ends), len(marked) + 1):
-                start, found = end - 1, None
-                while start >= 0 and (piece := marked[start:end]) in tails:
-                    if piece in scores and self._stands(ends[start][0], piece):
-                        found = (piece, scores[piece][1], start)
-                        break
-                    start -= 1
-                if found is None:  # no piece holds this character
-                    raw = marked[end - 1].encode("utf-8", "replace")
-                    found = ("", b"".join(self.bytes[b] for b in raw) if self.bytes else self.unknown, end - 1)
-                ends.append(found)
-            ids, at = [], len(marked)
-            while at:
-                ids.append(ends[at][1])
-                at = ends[at][2]
-            before = marked
-            self.known[word] = b"".join(reversed(ids))
+        """Remember the ids of words that begin with a space; the model puts that one before each text itself."""
+        self.known.update(zip(words, map(self._bytes, self.model.encode([w[1:] for w in words], num_threads=1))))
+        if " " in self.known:  # a single space at the end of a text
+            self.known[" "] = self.last_space
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text; null and empty texts have none."""
         cut = [_WORDS.findall(" " + t) if t else [] for t in texts]
         if len(self.known) > self.max_words:
             self.known.clear()
-        self._learn(sorted(set().union(*cut).difference(self.known)))
+        self._learn(list(set().union(*cut).difference(self.known)))
         return [b"".join(map(self.known.__getitem__, words)) for words in cut]
 
     def decode(self, ids: bytes) -> str:

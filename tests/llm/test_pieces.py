@@ -18,6 +18,25 @@ def test_ids_equal_those_of_the_library():
     assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == library.encode(texts)
 
 
+def test_new_words_are_encoded_many_at_a_time():
+    calls = []
+
+    class Counted:
+        def __init__(self, model):
+            self.model = model
+
+        def encode(self, words, **options):
+            calls.append(len(words))
+            return self.model.encode(words, **options)
+
+    model = PieceModel(PATH)
+    model.model = Counted(model.model)
+    words = [f"word{k}" for k in range(1000)]
+    model.encode([" ".join(words), " ".join(reversed(words)), " "])
+    model.encode([" ".join(words)])
+    assert sum(calls) == 1001 and len(calls) <= 2  # the words, and the spaces of the last text
+
+
 def test_texts_read_back(spark, odd_documents):
     texts = ["", "  two  spaces ", "new\nline\ttab", "é🙂 ክ", "a" * 3000, " "]
     model = PieceModel(PATH, max_words=2)  # forgetting words changes nothing
