@@ -102,7 +102,8 @@ def start_counter_alerts(spark: SparkSession, landing: str, counters: DataFrame,
         if counted == 0 and was_replaced(spark, alerts_path):
             return
         touched = new.select(*SERIES).distinct()
-        history = stored(spark, readings_path, new.schema).join(touched, SERIES, "left_semi").join(kinds, "counter_id")
+        watched = al.under_rules(stored(spark, readings_path, new.schema), rules)
+        history = watched.join(touched, SERIES, "left_semi").join(kinds, "counter_id")
         fired = al.sustained_runs(al.rule_applications(history, rules))
         muted = al.muting(fired, windows, ("severity",))
         fresh = al.with_recipient(al.kept_alerts(muted, rules), rules).select(*ALERT_COLUMNS)
