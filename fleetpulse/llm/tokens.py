@@ -16,25 +16,38 @@ import numpy as np
 _CUT = re.compile(r"(?= (?=\S))")
 _LOOSE = re.compile(r" (?:\s|\Z)")
 _CONTROL = re.compile(r"[\x00-\x1f\x7f-\x9f]")
+_AFTER_SPACE = re.compile(r"\n(?<=\s\n)")
 #: How byte-level pre-tokenizers split when their file names no pattern.
 _BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-def _byte_letters() -> dict[int, int]:
+def _byte_letters() -> list[str]:
     """Byte-level vocabularies write a byte without a visible character as a letter from 256 on."""
     visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    rest = [b for b in range(256) if b not in visible]
-    return {b: 256 + k for k, b in enumerate(rest)}
+    rest = iter(range(256, 512))
+    return [chr(b if b in visible else next(rest)) for b in range(256)]
+
+
+class Recent(dict):
+    """Entries used of late.  A full store starts again empty; entries of the one ``before`` come back when they are used."""
+
+    def __init__(self):
+        super().__init__()
+        self.before: dict[str, bytes] = {}
+
+    def renew(self) -> None:
+        self.before = dict(self)
+        self.clear()
 
 
 class WordEncoder:
     """Encode texts to little-endian unsigned 32-bit ids, remembering words.
 
-    ``max_words`` bounds the memory: when the store is full it starts again empty,
-    which costs time and never changes a result.
+    ``max_words`` bounds the memory: words not used for long are forgotten, which costs
+    time when they return and never changes a result.
     """
 
-    def __init__(self, path: str, max_words: int = 400_000):
+    def __init__(self, path: str, max_words: int = 800_000):
         import json
 
         import regex
@@ -50,32 +63,36 @@ class WordEncoder:
         self.letters = _byte_letters()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.max_words = max_words
-        self.first: dict[str, bytes] = {}
-        self.later: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.first = Recent()
+        self.later = Recent()
+        self.pieces = Recent()
+
+    def _piece(self, piece: str) -> bytes:
+        ids = self.pieces.get(piece)
+        if ids is None:
+            ids = self.pieces.before.get(piece)
+            if ids is None:
+                seen = "".join(map(self.letters.__getitem__, piece.encode()))
+                ids = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(seen)])
+            self.pieces[piece] = ids
+        return ids
 
     def _new(self, word: str) -> bytes:
         if "<" in word and any(s in word for s in self.special) or _CONTROL.search(word.replace("\n", "")):
             return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        pieces, out = self.pieces, []
         if self.normalizer:
             word = word.lower() if word.isascii() and "\n" not in word else self.normalizer.normalize_str(word)
-        for piece in self.findall(word):
-            ids = pieces.get(piece)
-            if ids is None:
-                seen = piece.encode().decode("latin-1").translate(self.letters)
-                ids = pieces[piece] = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(seen)])
-            out.append(ids)
-        return b"".join(out)
-
-    def _of(self, known: dict[str, bytes], parts: list[str], lead: str) -> list[bytes]:
-        ids = list(map(known.get, parts))
-        if None in ids:
-            for k, (word, found) in enumerate(zip(parts, ids)):
-                if found is None:
-                    ids[k] = found = known.get(word) or self._new(lead + word)
-                    if len(word) < 64:
-                        known[word] = found
+        return b"".join(map(self._piece, self.findall(word)))
+
+    def _of(self, known: Recent, parts: list[str], lead: str) -> list[bytes]:
+        ids, k = list(map(known.get, parts)), -1
+        for _ in range(ids.count(None)):
+            k = ids.index(None, k + 1)
+            word = parts[k]
+            found = known.get(word) or known.before.get(word) or self._new(word if word[:1] == "\n" else lead + word)
+            ids[k] = found
+            if len(word) < 64:
+                known[word] = found
         return ids
 
     def encode(self, text: str | None) -> bytes:
@@ -83,10 +100,12 @@ class WordEncoder:
         if not text:
             return b""
         for store in (self.first, self.later, self.pieces):
-            if len(store) > self.max_words:
-                store.clear()
+            if 2 * len(store) > self.max_words:
+                store.renew()
         if _LOOSE.search(text):
             return b"".join(self._of(self.first, _CUT.split(text), ""))
+        if "\n" in text and not _AFTER_SPACE.search(text):
+            text = text.replace("\n", " \n")  # the last word of a line and the first of the next are two
         head, *rest = text.split(" ")
         return b"".join(self._of(self.first, [head], "") + self._of(self.later, rest, " "))
 
@@ -94,7 +113,7 @@ class WordEncoder:
 _ENCODERS: dict[str, WordEncoder] = {}
 
 
-def encoder(path: str, max_words: int = 400_000) -> WordEncoder:
+def encoder(path: str, max_words: int = 800_000) -> WordEncoder:
     """The encoder of this worker process for a tokenizer file, kept between tasks."""
     if path not in _ENCODERS:
         _ENCODERS[path] = WordEncoder(path)

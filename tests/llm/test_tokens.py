@@ -7,7 +7,7 @@ from fleetpulse.llm.tokens import WordEncoder, tokenizer_file
 # Invented texts with awkward spacing, marks and control strings.
 TEXTS = ["", "  ", "a   b", " a\n  b ", "x \n\n y", "it's  'll", "<|endoftext|> a <|endoftext|>b", "é é ́x",
          "ΑΣ ΑΣ. Σ", "\t\tq \r\n z", "a\x1c b", "a b c  ", "日本語 テスト🙂 🙂🙂", "a" * 3000, "Ab1 12,3 $$$ Å",
-         "<|startoftext|>x <|startoftext|>"]
+         "<|startoftext|>x <|startoftext|>", "Été, ÉCOLE! ß?\nÀb\nc", "\na\n", "a\n\n\nb\u00a0\nc\n d", "x.\n\ty it\n's", "e\n\u0301 İ, Ÿ;"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -17,3 +17,13 @@ def test_ids_equal_those_of_the_library(name):
     for text in TEXTS * 2:
         assert np.frombuffer(fast.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
     assert fast.encode(None) == b""
+
+
+def test_words_in_use_are_not_encoded_again(monkeypatch):
+    fast, met = WordEncoder(tokenizer_file("byte_bpe_50k.json"), max_words=40), []
+    new = fast._new
+    monkeypatch.setattr(fast, "_new", lambda word: met.append(word) or new(word))
+    for k in range(200):
+        fast.encode(f"x common\nline{k} common")
+    assert met.count(" common") == 1 and met.count(" x") == 0 and met.count("x") == 1
+    assert len(fast.later) + len(fast.later.before) <= 44
