@@ -184,7 +184,7 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1,
-                 max_words: int = 400_000, keep_words: bool = True) -> DataFrame:
+                 max_words: int = 800_000, keep_words: bool = True) -> DataFrame:
     """Ids of each whole text and an end id, cut into pieces of at most ``capacity``.
 
     One row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it),
@@ -214,7 +214,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id:
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, max_words: int = 400_000,
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, max_words: int = 800_000,
                    keep_words: bool = True) -> DataFrame:
     """Tokenize whole texts and pack their pieces."""
     pieces = token_pieces(docs, tokenizer, capacity, max_words=max_words, keep_words=keep_words)

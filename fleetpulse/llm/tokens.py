@@ -17,8 +17,12 @@ _CUT = re.compile(r"(?= (?=\S))")
 _LOOSE = re.compile(r" (?:\s|\Z)")
 _CONTROL = re.compile(r"[\x00-\x1f\x7f-\x9f]")
 _AFTER_SPACE = re.compile(r"\n(?<=\s\n)")
+#: Most words: letters, perhaps with a space or line break before and a mark after them.
+_PLAIN = re.compile("[ \n]?([A-Za-zÀ-ÖØ-öø-ÿ]+)([,.;:!?]?)")
 #: How byte-level pre-tokenizers split when their file names no pattern.
 _BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Pieces of letters alone; white space is dropped.
+_NO_SPACES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
 def _byte_letters() -> list[str]:
@@ -59,7 +63,9 @@ class WordEncoder:
         with open(path, encoding="utf-8") as f:
             steps = json.load(f)["pre_tokenizer"]
         patterns = [s["pattern"]["Regex"] for s in steps.get("pretokenizers", []) if s["type"] == "Split"]
-        self.findall = regex.compile(patterns[0] if patterns else _BYTE_LEVEL).findall
+        pattern = patterns[0] if patterns else _BYTE_LEVEL
+        self.findall = regex.compile(pattern).findall
+        self.letters_apart = pattern == _NO_SPACES
         self.letters = _byte_letters()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.max_words = max_words
@@ -78,6 +84,10 @@ class WordEncoder:
         return ids
 
     def _new(self, word: str) -> bytes:
+        if self.letters_apart and (plain := _PLAIN.fullmatch(word)):
+            letters, mark = plain.groups()
+            ids = self._piece(letters.lower() if self.normalizer else letters)
+            return ids + self._piece(mark) if mark else ids
         if "<" in word and any(s in word for s in self.special) or _CONTROL.search(word.replace("\n", "")):
             return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         if self.normalizer:

@@ -27,3 +27,11 @@ def test_words_in_use_are_not_encoded_again(monkeypatch):
         fast.encode(f"x common\nline{k} common")
     assert met.count(" common") == 1 and met.count(" x") == 0 and met.count("x") == 1
     assert len(fast.later) + len(fast.later.before) <= 44
+
+
+def test_plain_words_need_no_pattern(monkeypatch):
+    path = tokenizer_file("word_bpe_49k.json")
+    plain, fast = Tokenizer.from_file(path), WordEncoder(path)
+    monkeypatch.setattr(fast, "findall", None)
+    text = "Été, un mot.\nÀ plus! ÅNGSTRÖM straße"
+    assert np.frombuffer(fast.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
