@@ -367,22 +367,32 @@ def record_new_readings(spark: SparkSession, load: DataFrame, load_id: int, coun
     That partition is replaced, so recording the same load again writes the same
     rows.  Returns the recorded rows, as stored.
     """
-    new = clean_samples(load, counters).withColumn("load", F.lit(load_id)).checkpoint(eager=True)
+    new = clean_samples(load, counters).withColumn("load", F.lit(load_id))
     seen = stored(spark, readings_path, new.schema).filter(F.col("load") < load_id).select("sample_id")
-    fresh = new.join(perhaps_among(seen, new, ["sample_id"]), "sample_id", "left_anti")
+    fresh = new.join(perhaps_among(seen, load, ["sample_id"]), "sample_id", "left_anti")
     overwrite_partitions(fresh, readings_path, ["day", "load"])
     return stored(spark, readings_path, new.schema).filter(F.col("load") == load_id)
 
 
-def refresh_rollup_hours(spark: SparkSession, new: DataFrame, load_id: int, readings_path: str, rollup_path: str) -> None:
-    """Recompute the hour buckets of newly recorded readings from all stored so far, as the load's rows of the rollup table.
+def refresh_rollup_hours(spark: SparkSession, new: DataFrame, load_id: int, rollup_path: str) -> None:
+    """Merge newly recorded readings into their hour buckets, as the load's rows of the rollup table.
 
-    Other buckets are not written again; of a bucket's rows the latest load's counts.  A load that runs
-    again leaves later loads' readings out and replaces its own rows by the same ones.
+    A bucket continues from what the latest earlier load left, so stored readings are not read again.  Other
+    buckets are not written again; of a bucket's rows the latest load's counts.  A load that runs again leaves
+    later loads' rows out and replaces its own rows by the same ones.
     """
-    with_hour = lambda df: df.withColumn("hour_start", t.hour_start("collected_at"))
-    counted = spark.read.parquet(readings_path).filter(F.col("day").isin(values_of(new, "day")) & (F.col("load") <= load_id))
-    hours = hourly_rollup(perhaps_among(with_hour(counted), with_hour(new), [*rd.SERIES, "hour_start"]))
+    key, values = ROLLUP_COLUMNS[:4], ROLLUP_COLUMNS[4:]
+    schema = T.StructType([*ROLLUP_SCHEMA, T.StructField("load", T.IntegerType()), T.StructField("day", T.DateType())])
+    earlier = stored(spark, rollup_path, schema).filter((F.col("load") < load_id) & F.col("day").isin(values_of(new, "day")))
+    both = hourly_rollup(new).withColumn("load", F.lit(load_id)).unionByName(earlier.drop("day"))
+    own = F.col("load") == load_id
+    row = lambda which, columns: F.max(F.when(which, F.struct(*columns)))
+    b = both.groupBy(*key).agg(row(own, values).alias("a"), row(~own, ["load", *values]).alias("b")).filter("a is not null")
+    n = F.col("a.n") + F.coalesce("b.n", F.lit(0))
+    mean = F.when(F.col("b").isNull(), F.col("a.mean_value")).otherwise(
+        F.col("a.mean_value") * (F.col("a.n") / n) + F.col("b.mean_value") * (F.col("b.n") / n))
+    hours = b.select(*key, n.alias("n"), F.least("a.min_value", "b.min_value").alias("min_value"),
+                     F.greatest("a.max_value", "b.max_value").alias("max_value"), mean.alias("mean_value"))
     overwrite_partitions(hours.withColumns({"day": t.utc_date("hour_start"), "load": F.lit(load_id)}), rollup_path, ["day", "load"])
 
 
@@ -391,13 +401,13 @@ def apply_rollup_load(spark: SparkSession, load: DataFrame, load_id: int, counte
     """Merge one load of delivered samples into the hourly rollup; returns how many readings it added.
 
     New readings are recorded first (:func:`record_new_readings`), then the hours
-    they touch are recomputed.  A stop anywhere is repaired by applying the same
+    they touch are brought up to date.  A stop anywhere is repaired by applying the same
     load again; reapplying a load changes nothing.
     """
     new = record_new_readings(spark, load, load_id, counters, readings_path)
     added = new.count()
     if added:
-        refresh_rollup_hours(spark, new, load_id, readings_path, rollup_path)
+        refresh_rollup_hours(spark, new, load_id, rollup_path)
     return added
 
 

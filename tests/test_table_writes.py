@@ -102,3 +102,12 @@ def test_few_stored_keys_are_compared_with_a_load(spark):
     stored = spark.range(100_000).withColumnRenamed("id", "sample_id")
     left = [r.sample_id for r in tb.perhaps_among(stored, stored.where("sample_id % 10000 = 63"), ["sample_id"]).collect()]
     assert set(range(63, 100_000, 10_000)) <= set(left) and len(left) < 20
+
+
+def test_hours_continue_from_their_last_rows_without_stored_readings(spark):
+    path = f"{new_work_dir(spark, 'continued-hours')}/rollup"
+    columns = "server_id long, counter_id int, instance string, collected_at timestamp, value double, day date"
+    for load in (0, 1, 1, 0):  # loads that run again change nothing
+        new = [(1, 1, "", T0, v, T0.date()) for v in ([1.0, 2.0], [6.0])[load]]
+        sm.refresh_rollup_hours(spark, spark.createDataFrame(new, columns), load, path)
+    assert [tuple(r)[4:] for r in sm.rollup_rows(spark, path).collect()] == [(3, 1.0, 6.0, 3.0)]
