@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.llm.tables import documents, free_name, marked, saved, whole_groups
 from fleetpulse.llm.words import Joined, give_back
+from fleetpulse.plans.tables import perhaps_among
 
 GRAM, PIECE = 48, 1 << 19
 CROWD = 1_000  # different runs of one anchor that one task compares
@@ -154,6 +155,8 @@ def _repeated_in_crowds(texts: DataFrame, length: int, keep_first: bool) -> Data
 def repeated_places(docs: DataFrame, length: int = 200, keep_first: bool = True) -> DataFrame:
     """Where ``docs`` (``doc``, binary ``text``) repeat ``length`` bytes: one row per document, with arrays ``start`` and ``stop``."""
     found = saved(docs.mapInPandas(_find_runs(length), "doc long, low long, high long, anchor long, content long"), "runs")
+    met = saved(found.groupBy("anchor").count().where("count > 1").select("anchor"), "shared-anchors")
+    found = perhaps_among(found, met, ["anchor"])  # most anchors occur once; their runs need no shuffle
     kinds = found.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(F.struct("doc", "low", "high")).alias("first"))
     shared = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("n").alias("runs")).where("runs > 1")
     known = saved(kinds.join(shared.select("anchor", "kinds"), "anchor"), "shared-runs")
