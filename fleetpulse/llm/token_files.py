@@ -109,7 +109,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 levels = [x if isinstance(x, dict) else x.asDict() for x in b.levels]
                 n = np.asarray(b.lengths, np.int64)
                 at = np.cumsum(n) - n
-                crc = [zlib.crc32(read_ids(levels, int(s), int(s + k)).tobytes()) for s, k in zip(at, n)]
+                ids = read_ids(levels, 0, int(b.n_ids))
+                crc = [zlib.crc32(ids[s:s + k]) for s, k in zip(at.tolist(), n.tolist())]
                 yield pd.DataFrame({"part": b.part, "block": b.block, "at": at, "n_tokens": n, "ids_crc32": crc,
                                     "doc_id": pd.array([None if pd.isna(x) else int(x) for x in b.doc_ids], "Int64")})
 

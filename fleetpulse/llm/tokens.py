@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 
 import numpy as np
 
@@ -65,7 +66,7 @@ class WordEncoder:
         patterns = [s["pattern"]["Regex"] for s in steps.get("pretokenizers", []) if s["type"] == "Split"]
         pattern = patterns[0] if patterns else _BYTE_LEVEL
         self.findall = regex.compile(pattern).findall
-        self.letters_apart = pattern == _NO_SPACES
+        self.letters_apart, self.byte_level = pattern == _NO_SPACES, pattern == _BYTE_LEVEL and not self.normalizer
         self.letters = _byte_letters()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.max_words = max_words
@@ -73,13 +74,16 @@ class WordEncoder:
         self.later = Recent()
         self.pieces = Recent()
 
+    def _ids(self, piece: str) -> bytes:
+        seen = "".join(map(self.letters.__getitem__, piece.encode()))
+        return b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(seen)])
+
     def _piece(self, piece: str) -> bytes:
         ids = self.pieces.get(piece)
         if ids is None:
             ids = self.pieces.before.get(piece)
             if ids is None:
-                seen = "".join(map(self.letters.__getitem__, piece.encode()))
-                ids = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(seen)])
+                ids = self._ids(piece)
             self.pieces[piece] = ids
         return ids
 
@@ -88,21 +92,31 @@ class WordEncoder:
             letters, mark = plain.groups()
             ids = self._piece(letters.lower() if self.normalizer else letters)
             return ids + self._piece(mark) if mark else ids
+        if self.byte_level and word.removeprefix(" ").isalpha():
+            return self._ids(word)
         if "<" in word and any(s in word for s in self.special) or _CONTROL.search(word.replace("\n", "")):
             return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         if self.normalizer:
             word = word.lower() if word.isascii() and "\n" not in word else self.normalizer.normalize_str(word)
         return b"".join(map(self._piece, self.findall(word)))
 
+    def _find(self, known: Recent, word: str, lead: str) -> bytes:
+        found = known.get(word) or known.before.get(word)
+        if not found:
+            bare = word.rstrip(string.punctuation) if self.byte_level and "<" not in word else word
+            if bare != word and bare[-1:].isalpha():  # the pattern cuts between the last letter and the marks
+                found = self._find(known, bare, lead) + self._piece(word[len(bare):])
+            else:
+                found = self._new(word if word[:1] == "\n" else lead + word)
+        if len(word) < 64:
+            known[word] = found
+        return found
+
     def _of(self, known: Recent, parts: list[str], lead: str) -> list[bytes]:
         ids, k = list(map(known.get, parts)), -1
         for _ in range(ids.count(None)):
             k = ids.index(None, k + 1)
-            word = parts[k]
-            found = known.get(word) or known.before.get(word) or self._new(word if word[:1] == "\n" else lead + word)
-            ids[k] = found
-            if len(word) < 64:
-                known[word] = found
+            ids[k] = self._find(known, parts[k], lead)
         return ids
 
     def encode(self, text: str | None) -> bytes:
