@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -374,16 +375,19 @@ def record_new_readings(spark: SparkSession, load: DataFrame, load_id: int, coun
     return stored(spark, readings_path, new.schema).filter(F.col("load") == load_id)
 
 
-def refresh_rollup_hours(spark: SparkSession, new: DataFrame, load_id: int, rollup_path: str) -> None:
-    """Merge newly recorded readings into their hour buckets, as the load's rows of the rollup table.
+def refresh_rollup_hours(spark: SparkSession, new: DataFrame, load_id: int, rollup_path: str) -> int:
+    """Merge newly recorded readings into their hour buckets, as the load's rows of the rollup table; returns their number.
 
     A bucket continues from what the latest earlier load left, so stored readings are not read again.  Other
     buckets are not written again; of a bucket's rows the latest load's counts.  A load that runs again leaves
     later loads' rows out and replaces its own rows by the same ones.
     """
+    per_day = dict(new.groupBy("day").count().collect())
+    if not per_day:
+        return 0
     key, values = ROLLUP_COLUMNS[:4], ROLLUP_COLUMNS[4:]
     schema = T.StructType([*ROLLUP_SCHEMA, T.StructField("load", T.IntegerType()), T.StructField("day", T.DateType())])
-    earlier = stored(spark, rollup_path, schema).filter((F.col("load") < load_id) & F.col("day").isin(values_of(new, "day")))
+    earlier = stored(spark, rollup_path, schema).filter((F.col("load") < load_id) & F.col("day").isin([*per_day]))
     both = hourly_rollup(new).withColumn("load", F.lit(load_id)).unionByName(earlier.drop("day"))
     own = F.col("load") == load_id
     row = lambda which, columns: F.max(F.when(which, F.struct(*columns)))
@@ -394,6 +398,7 @@ def refresh_rollup_hours(spark: SparkSession, new: DataFrame, load_id: int, roll
     hours = b.select(*key, n.alias("n"), F.least("a.min_value", "b.min_value").alias("min_value"),
                      F.greatest("a.max_value", "b.max_value").alias("max_value"), mean.alias("mean_value"))
     overwrite_partitions(hours.withColumns({"day": t.utc_date("hour_start"), "load": F.lit(load_id)}), rollup_path, ["day", "load"])
+    return sum(per_day.values())
 
 
 def apply_rollup_load(spark: SparkSession, load: DataFrame, load_id: int, counters: DataFrame, readings_path: str,
@@ -402,13 +407,15 @@ def apply_rollup_load(spark: SparkSession, load: DataFrame, load_id: int, counte
 
     New readings are recorded first (:func:`record_new_readings`), then the hours
     they touch are brought up to date.  A stop anywhere is repaired by applying the same
-    load again; reapplying a load changes nothing.
+    load again; reapplying a load changes nothing.  What was delivered is read once, and kept on
+    the executors' disks while it is compared with stored readings.
     """
-    new = record_new_readings(spark, load, load_id, counters, readings_path)
-    added = new.count()
-    if added:
-        refresh_rollup_hours(spark, new, load_id, rollup_path)
-    return added
+    load = load.persist(StorageLevel.DISK_ONLY)
+    try:
+        new = record_new_readings(spark, load, load_id, counters, readings_path)
+    finally:
+        load.unpersist()
+    return refresh_rollup_hours(spark, new, load_id, rollup_path)
 
 
 def daily_loads(samples: DataFrame) -> list:

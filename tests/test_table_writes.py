@@ -98,6 +98,23 @@ def test_load_writes_only_the_hours_it_touches(spark):
     assert len(rollup) == 20 and {r.mean_value for r in rollup if r.hour_start == T0} == {2.0}
 
 
+def test_a_load_is_read_once_whatever_rows_it_holds(spark):
+    work = new_work_dir(spark, "read-once")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    loads = ([_sample(1, 0, 1.0), _sample(2, 1, None), _sample(3, 2, 3.0), _sample(3, 2, 3.0)],
+             [_sample(3, 2, 3.0), _sample(4, 3, 5.0), _sample(5, 4, float("nan"))], [])
+    for i, (rows, added) in enumerate(zip(loads, (2, 1, 0))):
+        load = spark.createDataFrame(spark.sparkContext.parallelize(rows, 1).map(counted), COUNTER_SAMPLES)
+        assert sm.apply_rollup_load(spark, load, i, _counters(spark), f"{work}/readings", f"{work}/rollup") == added
+    assert read.value == 7
+    assert [tuple(r)[4:] for r in sm.rollup_rows(spark, f"{work}/rollup").collect()] == [(3, 1.0, 5.0, 3.0)]
+
+
 def test_few_stored_keys_are_compared_with_a_load(spark):
     stored = spark.range(100_000).withColumnRenamed("id", "sample_id")
     left = [r.sample_id for r in tb.perhaps_among(stored, stored.where("sample_id % 10000 = 63"), ["sample_id"]).collect()]
