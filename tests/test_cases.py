@@ -134,6 +134,20 @@ def test_sustained_run_ends_at_missing_breach(spark):
     assert al.sustained_runs(al.rule_applications(readings(spark, rows), rules3)).count() == 0
 
 
+def test_breaches_alone_give_the_same_runs_once_readings_are_numbered(spark):
+    # two series over two days, with equal times, a run across midnight and a rule without a threshold
+    rows = [(100 * server + i, server, 1, "", T0 + dt.timedelta(hours=20 + i // 2), 95.0 if i % 7 else 10.0, "gauge")
+            for server in (1, 2) for i in range(24)]
+    rules = _rules(spark, [(1, 1, None, None, ">", 90.0, 60, 0, "critical", "a@x", True),
+                           (2, 1, 2, None, "<=", 10.0, 0, 0, "warning", "a@x", True),
+                           (3, 1, None, None, ">", None, 0, 0, "info", "a@x", True)])
+    observed = al.observed_values(readings(spark, rows))
+    numbered = running_total(observed, al.SERIES, ["collected_at", "sample_id"], F.lit(1), "_position")
+    runs = lambda df, *position: sorted(map(tuple, al.sustained_runs(df, *position).collect()))
+    found = runs(al.with_applicable_rules(numbered, rules).filter("breach"), "_position")
+    assert found == runs(al.with_applicable_rules(observed, rules)) and {r[0] for r in found} == {1, 2}
+
+
 def test_error_header_and_text_pairing(spark):
     # made-up error-log lines
     rows = [(1, 1, T0, "spid5", "Error 1205 (severity 13, state 51)"), (2, 1, T0, "spid5", "Transaction was deadlocked."),
