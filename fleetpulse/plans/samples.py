@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +21,7 @@ from fleetpulse.operators.stats import exact_percentiles_compressed
 from fleetpulse.plans.counters import hourly_rollup, own_readings, store_readings
 from fleetpulse.plans.sql import GAUGE_READINGS, READINGS
 from fleetpulse.plans.tables import (
-    append_new, current, drop_partitions, overwrite_partitions, perhaps_among, replace_table, stored, values_of,
+    append_new, current, drop_partitions, kept_on_disk, overwrite_partitions, perhaps_among, replace_table, stored, values_of,
 )
 from fleetpulse.session import new_work_dir
 from fleetpulse.sources.schemas import COUNTER_SAMPLES
@@ -410,11 +409,8 @@ def apply_rollup_load(spark: SparkSession, load: DataFrame, load_id: int, counte
     load again; reapplying a load changes nothing.  What was delivered is read once, and kept on
     the executors' disks while it is compared with stored readings.
     """
-    load = load.persist(StorageLevel.DISK_ONLY)
-    try:
-        new = record_new_readings(spark, load, load_id, counters, readings_path)
-    finally:
-        load.unpersist()
+    with kept_on_disk(load) as rows:
+        new = record_new_readings(spark, rows, load_id, counters, readings_path)
     return refresh_rollup_hours(spark, new, load_id, rollup_path)
 
 

@@ -13,8 +13,10 @@ Plain Parquet folders are the tables.  A job may stop at any point and run again
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -93,6 +95,20 @@ def perhaps_among(rows: DataFrame, load: DataFrame, key: Sequence[str], flags: i
     return flagged(rows).join(F.broadcast(words), "_word").filter(f"shiftright(_set, {bit}) & 1 = 1").select(*rows.columns)
 
 
+@contextmanager
+def kept_on_disk(df: DataFrame) -> Iterator[DataFrame]:
+    """``df``, worked out once for all its uses inside the block; until then its rows stay on the executors' disks.
+
+    The rows are stored at once: uses that run at the same time would otherwise each work them out on their own executors.
+    """
+    kept = df.persist(StorageLevel.DISK_ONLY)
+    try:
+        kept.count()
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def append_new(spark: SparkSession, df: DataFrame, path: str, key: Sequence[str],
                partition_by: Sequence[str] = (), key_decides_partition: bool = False) -> DataFrame:
     """Append the rows of ``df`` whose ``key`` is not yet in the table; a rerun appends nothing.

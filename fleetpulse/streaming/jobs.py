@@ -25,7 +25,7 @@ from fleetpulse.operators.sequence import gap_groups, running_total, with_neighb
 from fleetpulse.plans import alerts as al
 from fleetpulse.plans.errors import login_failures
 from fleetpulse.plans.samples import apply_rollup_load, record_new_readings, rollup_rows
-from fleetpulse.plans.tables import append_new, current, overwrite_partitions, replace_table, stored, was_replaced
+from fleetpulse.plans.tables import append_new, current, kept_on_disk, overwrite_partitions, replace_table, stored, was_replaced
 from fleetpulse.plans.waits import append_wait_deltas, stored_wait_deltas
 from fleetpulse.sources.tables import read_landing_stream
 
@@ -89,26 +89,28 @@ def start_counter_alerts(spark: SparkSession, landing: str, counters: DataFrame,
     """The alert job: breaches of enabled rules, sustain, maintenance muting and cooldown, as an ``alerts`` table.
 
     Each batch stores its new readings, then recomputes the alert chain for the
-    series those readings belong to and replaces those series' alerts.
+    series those readings belong to and replaces those series' alerts.  The delivered
+    rows and the stored readings of these series are each read once.
     """
     stream = read_landing_stream(spark, landing, "counter_samples", max_files_per_trigger)
     kinds = rd.catalog_kinds(counters).select("counter_id", "kind")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         readings_path, alerts_path = f"{folder}/readings", f"{folder}/alerts"
-        new = record_new_readings(spark, batch, batch_id, counters, readings_path)
-        counted = new.count()
-        _batch_report(spark, batch, batch_id, counters, counted, folder)
+        with kept_on_disk(batch) as rows:
+            new = record_new_readings(spark, rows, batch_id, counters, readings_path)
+            touched = new.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("readings")).checkpoint()
+            counted = touched.agg(F.sum("readings")).first()[0] or 0
+            _batch_report(spark, rows, batch_id, counters, counted, folder)
         if counted == 0 and was_replaced(spark, alerts_path):
             return
-        touched = new.select(*SERIES).distinct()
         watched = al.under_rules(stored(spark, readings_path, new.schema), rules)
-        history = watched.join(touched, SERIES, "left_semi").join(kinds, "counter_id")
-        fired = al.sustained_runs(al.rule_applications(history, rules))
-        muted = al.muting(fired, windows, ("severity",))
-        fresh = al.with_recipient(al.kept_alerts(muted, rules), rules).select(*ALERT_COLUMNS)
-        kept = current(spark, alerts_path, fresh.schema).join(touched, SERIES, "left_anti").select(*ALERT_COLUMNS)
-        replace_table(spark, kept.unionByName(fresh), alerts_path)
+        with kept_on_disk(watched.join(touched, SERIES, "left_semi").join(kinds, "counter_id")) as history:
+            fired = al.sustained_runs(al.rule_applications(history, rules))
+            muted = al.muting(fired, windows, ("severity",))
+            fresh = al.with_recipient(al.kept_alerts(muted, rules), rules).select(*ALERT_COLUMNS)
+            kept = current(spark, alerts_path, fresh.schema).join(touched, SERIES, "left_anti").select(*ALERT_COLUMNS)
+            replace_table(spark, kept.unionByName(fresh), alerts_path)
 
     return _start(stream, handle, folder, available_now, "counter_alerts")
 

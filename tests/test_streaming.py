@@ -11,6 +11,7 @@ from fleetpulse.plans import counters as c
 from fleetpulse.plans import samples as sm
 from fleetpulse.sources.schemas import COUNTER_SAMPLES, ERROR_LOG
 from fleetpulse.streaming import jobs
+from tests.test_cases import _rules
 
 T0 = dt.datetime(2026, 3, 2, 0, 0, 0)
 COUNTERS = [(1, "Processor", "cpu", "gauge", "percent", "server", None),
@@ -83,6 +84,28 @@ def test_counter_alert_stream_equals_batch_chain(spark):
     assert len(got) == 2
 
 
+def test_alert_stream_reads_stored_readings_once_per_batch(spark, monkeypatch):
+    work = tempfile.mkdtemp(prefix="stream-once-")
+    landing, folder = os.path.join(work, "landing"), os.path.join(work, "job")
+    rules = _rules(spark, [(1, 1, None, None, ">", 90.0, 20, 60, "critical", "ops@x.example", True)])
+    windows = spark.createDataFrame([], "window_id long, server_id long, starts_at timestamp, ends_at timestamp, reason string")
+    kept, applications = [], al.rule_applications
+
+    def seen(readings, rules):
+        kept.append(readings.storageLevel.useDisk)
+        return applications(readings, rules)
+
+    monkeypatch.setattr(al, "rule_applications", seen)
+    for part in ([_sample(1, 0, 95.0), _sample(1, 0, 95.0), _sample(3, 10, None)], [_sample(2, 30, 96.0), _sample(1, 0, 95.0)]):
+        _land(spark, landing, part, COUNTER_SAMPLES)
+    job = jobs.start_counter_alerts(spark, landing, _counters(spark), rules, windows, folder, max_files_per_trigger=1)
+    job.query.awaitTermination()
+    assert kept == [True, True]
+    assert [r.fired_at for r in jobs.alerts_table(spark, folder).collect()] == [T0 + dt.timedelta(minutes=30)]
+    report = {r.batch_id: (r.rows, r.invalid, r.redelivered, r.counted) for r in job.table(spark, "batches").collect()}
+    assert report == {0: (3, 1, 1, 1), 1: (2, 0, 1, 1)}
+
+
 def test_heartbeat_late_row_splits_silence(spark):
     work = tempfile.mkdtemp(prefix="stream-heartbeat-")
     landing, folder = os.path.join(work, "landing"), os.path.join(work, "job")
